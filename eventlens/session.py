@@ -68,3 +68,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to Python workers by value rather than by name.
+
+    Pandas UDFs and stateful functions defined in this package then run on
+    executors that do not have the package installed. Deployments that install
+    it on executors (or pass it with ``--py-files``) lose nothing by this.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
