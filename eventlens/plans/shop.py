@@ -246,3 +246,29 @@ def shop_log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns of the log in order with their types, and the total row count."""
     return profiling.schema_profile(_logs(spark, tables_dir)).select(
         "position", "column_name", "data_type", "row_count")
+
+
+def approx_category_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users reached per category."""
+    from eventlens.operators.mining import approx_category_reach as reach
+    return reach(_logs(spark, tables_dir))
+
+
+def approx_top_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most frequent pairs by a distributed threshold top-k."""
+    from eventlens.operators.mining import approx_top_pairs as top
+    return top(_logs(spark, tables_dir), k=20)
+
+
+def co_purchase_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products grouped into clusters of the bought-together graph (pairs bought twice or more)."""
+    from eventlens.operators.mining import co_purchase_components as components
+    return components(basket.market_basket(_logs(spark, tables_dir)))
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product sets bought together in at least 0.2% of session baskets (and twice)."""
+    from eventlens.operators.mining import frequent_itemsets as itemsets
+    return itemsets(_logs(spark, tables_dir))
+
+
