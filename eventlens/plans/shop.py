@@ -272,3 +272,28 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itemsets(_logs(spark, tables_dir))
 
 
+
+
+def cart_conversion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each held-out carted product is bought in its session; model saved."""
+    import logging
+
+    from eventlens.operators.models import train_cart_conversion
+    from eventlens.session import new_run_dir
+
+    _, scored, auc = train_cart_conversion(_logs(spark, tables_dir),
+                                           f"{new_run_dir(spark, 'cart_conversion_model')}/model")
+    logging.getLogger(__name__).info("cart conversion held-out AUC %.4f", auc)
+    return scored
+
+
+def category_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five categories per user, new to the user, from implicit ALS over category affinity."""
+    from eventlens.operators.models import recommend_categories
+    return recommend_categories(_logs(spark, tables_dir), k=5)
+
+
+def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users clustered into six segments by their category affinity shares."""
+    from eventlens.operators.models import user_segments as segments
+    return segments(_logs(spark, tables_dir), k=6)
