@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.sources.tables import spread_small_input
+
 STRING_FIELDS = ["type", "player_id", "question_id", "timestamp"]
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-INTEGER_TOKEN = r"^-?[0-9]+$"
 # Event time text: 'YYYY-MM-DDTHH:MM:SS' with an optional fraction of up to six digits, read as UTC.
 EVENT_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
@@ -46,15 +47,17 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
 
     Invalid records keep null in every field column and a reason in ``error``;
     valid records have a null ``error`` and ``score_delta`` 0 when absent.
+
+    The text is parsed once per record. The decoded fields come out of a
+    one-row generator, which keeps later filters on ``valid`` above it: pushed
+    below, such a filter would repeat the parse for every field it checks.
     """
-    parsed = raw.withColumn("_payload", F.expr(f"try_parse_json({value_col})")).withColumn(
-        "_tokens", F.from_json(F.col(value_col), "struct<score_delta:string,response_time_ms:string>"))
+    parsed = spread_small_input(raw).withColumn("_payload", F.expr(f"try_parse_json({value_col})"))
 
     def int_ok(name: str, null_ok: bool) -> Column:
         present = _field(name).isNotNull()
         is_null = _kind(name) == "VOID"
-        whole = _kind(name).isin(*INTEGER_TYPES) & F.col(f"_tokens.{name}").rlike(INTEGER_TOKEN)
-        return ~present | (is_null if null_ok else F.lit(False)) | whole
+        return ~present | (is_null if null_ok else F.lit(False)) | _kind(name).isin(*INTEGER_TYPES)
 
     def typed_ok(name: str, kind: str) -> Column:
         return _field(name).isNull() | _kind(name).isin("VOID", kind)
@@ -67,27 +70,24 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
         error = error.when(~typed_ok(name, "STRING"), F.lit(f"{name} is not a string"))
     error = error.when(~typed_ok("correct", "BOOLEAN"), F.lit("correct is not a boolean")) \
         .when(~int_ok("response_time_ms", null_ok=True), F.lit("response_time_ms is not an integer"))
-
-    flagged = parsed.withColumn("error", error)
-    ok = F.col("error").isNull()
+    ok = error.isNull()
 
     def get(name: str, sql_type: str) -> Column:
         return F.when(ok, F.expr(f"variant_get(_payload, '$.{name}', '{sql_type}')"))
 
-    out = flagged.select(
-        *[c for c in raw.columns],
+    fields = F.struct(
         ok.alias("valid"),
         get("type", "string").alias("type"),
         get("player_id", "string").alias("player_id"),
         get("question_id", "string").alias("question_id"),
         get("correct", "boolean").alias("correct"),
         get("response_time_ms", "bigint").alias("response_time_ms"),
-        F.when(ok, F.coalesce(F.expr("variant_get(_payload, '$.score_delta', 'bigint')"), F.lit(0).cast("bigint")))
-        .alias("score_delta"),
+        F.when(ok, F.coalesce(F.expr("variant_get(_payload, '$.score_delta', 'bigint')"),
+                              F.lit(0).cast("bigint"))).alias("score_delta"),
         F.when(ok, parse_event_time(F.expr("variant_get(_payload, '$.timestamp', 'string')"))).alias("event_time"),
-        "error",
+        error.alias("error"),
     )
-    return out
+    return parsed.select(*raw.columns, F.inline(F.array(fields)))
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.category import category_of
+from eventlens.sources.tables import spread_small_input
 
 # Defect names, in the order they are tested.
 METADATA_ISSUES = ["null_metadata", "invalid_json", "no_category", "non_string_category",
@@ -20,7 +21,7 @@ METADATA_ISSUES = ["null_metadata", "invalid_json", "no_category", "non_string_c
 
 def with_metadata_issue(logs: DataFrame) -> DataFrame:
     """Add ``issue``: the first defect of the row's product metadata, or null."""
-    parsed = logs.withColumn("_meta", F.expr("try_parse_json(product_metadata)"))
+    parsed = spread_small_input(logs).withColumn("_meta", F.expr("try_parse_json(product_metadata)"))
     cat = F.expr("variant_get(_meta, '$.category', 'variant')")
     cat_text = F.expr("variant_get(_meta, '$.category', 'string')")
     issue = (F.when(F.col("product_metadata").isNull(), F.lit("null_metadata"))
@@ -30,7 +31,8 @@ def with_metadata_issue(logs: DataFrame) -> DataFrame:
              .when(F.schema_of_variant(cat) != "STRING", F.lit("non_string_category"))
              .when(cat_text == "", F.lit("empty_category"))
              .when(category_of(F.col("product_metadata")) != cat_text, F.lit("pattern_mismatch")))
-    return parsed.withColumn("issue", issue).drop("_meta")
+    # the one-row generator keeps filters on ``issue`` from re-parsing the text per check
+    return parsed.select(*logs.columns, F.inline(F.array(F.struct(issue.alias("issue")))))
 
 
 def metadata_issue_counts(flagged: DataFrame) -> DataFrame:

@@ -28,3 +28,18 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer splits than cores before CPU-heavy parsing.
+
+    A real dataset arrives as many files and is left alone; a table stored as a
+    single small file (one split) would otherwise parse on one core. Only the
+    split count is inspected; no data is read.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
