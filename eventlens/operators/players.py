@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.ids import hashed_uuid
+
 RECENT_TTL_SECONDS = 3600
 PLAYER_NOT_FOUND = "Player not found"
 
@@ -30,13 +32,9 @@ def lookup_players(players: DataFrame, ids: DataFrame, strict: bool = False) ->
 def new_player_id(key) -> F.Column:
     """A UUID-shaped id derived from a request key, so a rerun gives the same id.
 
-    Built from SHA-256 of a namespaced key with the version nibble set to 8,
-    which random (version 4) ids never carry.
+    The version nibble is 8, which random (version 4) ids never carry.
     """
-    h = F.sha2(F.concat(F.lit("eventlens-player:"), key.cast("string")), 256)
-    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4),
-                       F.concat(F.lit("8"), F.substring(h, 14, 3)),
-                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+    return hashed_uuid(key, "eventlens-player")
 
 
 def register_players(signups: DataFrame, players: DataFrame | None = None) -> DataFrame:

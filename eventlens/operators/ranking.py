@@ -56,6 +56,11 @@ def full_leaderboard(scores: DataFrame) -> DataFrame:
     return ranked.select("player_id", F.col("rank").cast("bigint"), "score")
 
 
+def top_scores(scores: DataFrame, n: int = 10) -> DataFrame:
+    """``player_id, score`` of the leaderboard's head; ``n <= 0`` as in :func:`leaderboard`."""
+    return leaderboard(scores, top=n).select("player_id", "score")
+
+
 def leaderboard(scores: DataFrame, top: int = 10) -> DataFrame:
     """The leaderboard's first rows, ranked from 1.
 

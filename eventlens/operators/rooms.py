@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.ids import assign_ids
+
 ROOM_TTL_SECONDS = 7200
 WAITING = "waiting"
 
@@ -30,8 +32,15 @@ def expires(ts: Column, ttl_seconds: int) -> Column:
     return ts + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ttl_seconds))
 
 
-def create_rooms(creates: DataFrame, ttl_seconds: int = ROOM_TTL_SECONDS) -> DataFrame:
-    """One waiting room per request, with its host, a count of 1 and an expiry time."""
+def create_rooms(creates: DataFrame, ttl_seconds: int = ROOM_TTL_SECONDS,
+                 id_key: str | None = None) -> DataFrame:
+    """One waiting room per request, with its host, a count of 1 and an expiry time.
+
+    Requests without a ``room_id`` column get 8-character ids, hashed from
+    ``id_key`` when given (repeatable) or random otherwise.
+    """
+    if "room_id" not in creates.columns:
+        creates = assign_ids(creates, "room_id", key=id_key, length=8, namespace="eventlens-room")
     return creates.select(
         "room_id", "host_player_id", F.lit(WAITING).alias("status"),
         F.lit(1).cast("bigint").alias("player_count"), "created_at",
@@ -87,6 +96,13 @@ def live_rooms(creates: DataFrame, as_of, ttl_seconds: int = ROOM_TTL_SECONDS) -
                          expires(F.col("c.created_at"), ttl_seconds).alias("expires_at"))
 
 
+def live_as_of(df: DataFrame, ts_col: str, ttl_seconds: int, as_of) -> DataFrame:
+    """Rows still alive at ``as_of``: ``ts <= as_of < ts + ttl`` (half-open lifetime)."""
+    at = F.lit(as_of).cast("timestamp")
+    ts = F.col(ts_col)
+    return df.where((ts <= at) & (at < expires(ts, ttl_seconds)))
+
+
 def room_id_collisions(creates: DataFrame) -> DataFrame:
     """Room ids created at two or more distinct times."""
     return (creates.groupBy("room_id").agg(

@@ -235,3 +235,46 @@ def test_encode_restamps_and_drops_nulls(spark):
     from eventlens.functions.game_json import encode_events
     out = json.loads(encode_events(df, emitted_at=stamp).first()["value"])
     assert out == {"type": "answer", "x": {"y": [1, 2]}, "timestamp": "2025-04-01T12:34:56.789012"}
+
+
+def test_category_steps_compose(shop_log):
+    from eventlens.functions.category import default_category, extract_category
+    a = [r["category"] for r in default_category(extract_category(shop_log)).orderBy("timestamp").collect()]
+    b = [r["category"] for r in shop_log.withColumn("c", category_of(F.col("product_metadata")))
+         .orderBy("timestamp").select(F.col("c").alias("category")).collect()]
+    assert a == b
+
+
+def test_assign_ids(spark):
+    from eventlens.functions.ids import assign_ids
+    df = spark.createDataFrame([(1,), (2,)], "k bigint")
+    rnd = assign_ids(df, "id").collect()
+    assert len({r["id"] for r in rnd}) == 2 and all(len(r["id"]) == 36 for r in rnd)
+    keyed = [r["id"] for r in assign_ids(df, "id", key="k", length=8).orderBy("k").collect()]
+    assert keyed == [r["id"] for r in assign_ids(df, "id", key="k", length=8).orderBy("k").collect()]
+    assert all(len(i) == 8 for i in keyed)
+    made = rooms.create_rooms(spark.createDataFrame([("h", T0)], "host_player_id string, created_at timestamp"))
+    row = made.first()
+    assert len(row["room_id"]) == 8 and row["status"] == "waiting" and row["player_count"] == 1
+
+
+def test_live_as_of_half_open(spark):
+    df = spark.createDataFrame([(T0,)], "created_at timestamp")
+    assert rooms.live_as_of(df, "created_at", 3600, T0).count() == 1
+    assert rooms.live_as_of(df, "created_at", 3600, T0 + timedelta(seconds=3599)).count() == 1
+    assert rooms.live_as_of(df, "created_at", 3600, T0 + timedelta(seconds=3600)).count() == 0
+    assert rooms.live_as_of(df, "created_at", 3600, T0 - timedelta(seconds=1)).count() == 0
+
+
+def test_text_topic_round_trip(spark):
+    from eventlens.sources.topics import publish_events, read_event_stream
+    from eventlens.streaming.runner import run_to_end
+    folder = tempfile.mkdtemp(prefix="topic-")
+    payloads = spark.createDataFrame([(v,) for v, _ in PAYLOADS if v is not None], "value string")
+    publish_events(payloads, "text", f"{folder}/topic")
+    stream = read_event_stream(spark, "text", path=f"{folder}/topic")
+    q = stream.writeStream.format("memory").queryName("topic_round_trip").option(
+        "checkpointLocation", f"{folder}/ck").trigger(availableNow=True).start()
+    run_to_end(q)
+    got = sorted(r["value"] for r in spark.sql("SELECT value FROM topic_round_trip").collect())
+    assert got == sorted(v for v, _ in PAYLOADS if v is not None and "\n" not in v)
