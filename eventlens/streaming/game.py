@@ -124,7 +124,7 @@ def leaderboard_stream(writes: DataFrame, scores_table: str, top_table: str, che
 
 
 def room_admission_stream(joins: DataFrame, creates: DataFrame, path: str, checkpoint: str,
-                          ttl_seconds: int = ROOM_TTL_SECONDS, **trigger):
+                          ttl_seconds: int = ROOM_TTL_SECONDS, watermark: str | None = None, **trigger):
     """Admit joins while creations and joins arrive on two streams.
 
     A stream-stream inner join on room id and the room's lifetime keeps pending
@@ -132,8 +132,16 @@ def room_admission_stream(joins: DataFrame, creates: DataFrame, path: str, check
     creation is admitted when the creation arrives. Every join request is also
     recorded as seen; the accepted flag of a request is true once any match
     has been emitted for it.
+
+    Without ``watermark`` every row counts however late, and the join state
+    keeps all rows. With a delay such as ``"6 hours"``, rows later than that
+    are dropped and Spark evicts creations whose lifetime has passed the
+    joins' watermark, bounding the state.
     """
     c = creates.select(F.col("room_id").alias("c_room_id"), "created_at")
+    if watermark:
+        joins = joins.withWatermark("joined_at", watermark)
+        c = c.withWatermark("created_at", watermark)
     live = ((F.col("room_id") == F.col("c_room_id")) & (F.col("created_at") <= F.col("joined_at"))
             & (F.col("joined_at") < expires(F.col("created_at"), ttl_seconds)))
     matched = joins.join(c, live, "inner").select("seq", "room_id", "player_id", "joined_at",

@@ -136,3 +136,14 @@ def test_feed_stream_forwards_updates(spark, sf001, work):
     src = SplitSource(spark, f"{sf001}/channel_messages.parquet", parts=3)
     _two_runs(src, lambda s: game_streams.feed_stream(s, f"{work}/f", f"{work}/ck"))
     _same(spark.read.parquet(f"{work}/f"), game.leaderboard_update_feed_batch(spark, sf001))
+
+
+def test_room_admission_with_watermark_keeps_in_order_results(spark, sf001, work):
+    joins = SplitSource(spark, f"{sf001}/room_joins.parquet", parts=1, seed=1)
+    creates = SplitSource(spark, f"{sf001}/room_creates.parquet", parts=1, seed=2)
+    joins.deliver(joins.files)
+    creates.deliver(creates.files)
+    run_to_end(game_streams.room_admission_stream(joins.stream(), creates.stream(), f"{work}/a", f"{work}/ck",
+                                                  watermark="30 days"))
+    got = game_streams.read_room_admission(spark, f"{work}/a")
+    _same(got, game.admit_room_joins(spark, sf001))
