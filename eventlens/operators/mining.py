@@ -25,22 +25,31 @@ def approx_category_reach(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy("category").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
 
 
-def _local_top(local_k: int):
+def _local_top(local_k: int, compact_rows: int = 2_000_000):
+    """Per-partition pair sums, merged batch by batch; yields the heaviest ``local_k``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        frames = [b[["item1", "item2", "weight"]] for b in batches]
-        if not frames:
+        totals = None
+        pending, pending_rows = [], 0
+        for b in batches:
+            pending.append(b.groupby(["item1", "item2"])["weight"].sum())
+            pending_rows += len(pending[-1])
+            if pending_rows >= compact_rows:
+                merged = pd.concat(pending if totals is None else [totals, *pending])
+                totals = merged.groupby(level=[0, 1]).sum()
+                pending, pending_rows = [], 0
+        if pending:
+            merged = pd.concat(pending if totals is None else [totals, *pending])
+            totals = merged.groupby(level=[0, 1]).sum()
+        if totals is None or totals.empty:
             return
-        counts = pd.concat(frames, ignore_index=True).groupby(["item1", "item2"], as_index=False)["weight"].sum()
-        if counts.empty:
-            return
-        counts = counts.sort_values("weight", ascending=False, kind="stable")
-        head = counts.head(local_k)
-        tau = int(counts["weight"].iloc[local_k]) if len(counts) > local_k else 0
-        yield pd.DataFrame({"item1": head["item1"], "item2": head["item2"],
-                            "local_count": head["weight"].astype("int64"), "part": part, "tau": tau})
+        ordered = totals.sort_values(ascending=False, kind="stable")
+        head = ordered.head(local_k)
+        tau = int(ordered.iloc[local_k]) if len(ordered) > local_k else 0
+        yield pd.DataFrame({"item1": head.index.get_level_values(0), "item2": head.index.get_level_values(1),
+                            "local_count": head.to_numpy(dtype="int64"), "part": part, "tau": tau})
     return run
 
 
