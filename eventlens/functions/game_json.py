@@ -70,7 +70,8 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
         error = error.when(~typed_ok(name, "STRING"), F.lit(f"{name} is not a string"))
     error = error.when(~typed_ok("correct", "BOOLEAN"), F.lit("correct is not a boolean")) \
         .when(~int_ok("response_time_ms", null_ok=True), F.lit("response_time_ms is not an integer"))
-    ok = error.isNull()
+    checked = parsed.withColumn("_error", error)
+    ok = F.col("_error").isNull()
 
     def get(name: str, sql_type: str) -> Column:
         return F.when(ok, F.expr(f"variant_get(_payload, '$.{name}', '{sql_type}')"))
@@ -85,9 +86,9 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(ok, F.coalesce(F.expr("variant_get(_payload, '$.score_delta', 'bigint')"),
                               F.lit(0).cast("bigint"))).alias("score_delta"),
         F.when(ok, parse_event_time(F.expr("variant_get(_payload, '$.timestamp', 'string')"))).alias("event_time"),
-        error.alias("error"),
+        F.col("_error").alias("error"),
     )
-    return parsed.select(*raw.columns, F.inline(F.array(fields)))
+    return checked.select(*raw.columns, F.inline(F.array(fields)))
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:

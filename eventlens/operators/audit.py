@@ -32,7 +32,8 @@ def with_metadata_issue(logs: DataFrame) -> DataFrame:
              .when(cat_text == "", F.lit("empty_category"))
              .when(category_of(F.col("product_metadata")) != cat_text, F.lit("pattern_mismatch")))
     # the one-row generator keeps filters on ``issue`` from re-parsing the text per check
-    return parsed.select(*logs.columns, F.inline(F.array(F.struct(issue.alias("issue")))))
+    checked = parsed.withColumn("_issue", issue)
+    return checked.select(*logs.columns, F.inline(F.array(F.struct(F.col("_issue").alias("issue")))))
 
 
 def metadata_issue_counts(flagged: DataFrame) -> DataFrame:
