@@ -51,3 +51,31 @@ def label_discounts(abandoned: DataFrame, affinity: DataFrame) -> DataFrame:
     high = F.col("user_id").isNotNull() & (F.col("category") == F.col("top_category"))
     return joined.select("session_id", "user_id", "product_id", "category",
                          F.when(high, F.lit(HIGH_DISCOUNT)).otherwise(F.lit(STANDARD_REMINDER)).alias("label"))
+
+
+def referrer_group(ref):
+    """Traffic source of a session: the five named channels, ``partner`` links, else ``other``."""
+    named = ref.isin("direct", "search", "email", "social", "ads")
+    return F.when(named, ref).when(ref.startswith("http"), F.lit("partner")).otherwise(F.lit("other"))
+
+
+def conversion_by_referrer(logs: DataFrame) -> DataFrame:
+    """Cart-to-purchase conversion per traffic source.
+
+    A cart is a distinct (session, product) with a row of event type exactly
+    ``cart`` (both non-null); it converts when the same session and product
+    has a ``purchase`` row. Its source is the greatest referrer on its cart
+    rows (the referrer is fixed within a session).
+    """
+    et = F.col("event_type")
+    rows = logs.where(F.col("session_id").isNotNull() & F.col("product_id").isNotNull()
+                      & et.isin("cart", "purchase"))
+    per_cart = rows.groupBy("session_id", "product_id").agg(
+        F.max(F.when(et == "cart", F.lit(True))).alias("carted"),
+        F.max(F.when(et == "purchase", F.lit(True))).alias("bought"),
+        F.max(F.when(et == "cart", F.col("referrer"))).alias("referrer"))
+    carted = per_cart.where(F.col("carted")).withColumn("referrer_group", referrer_group(F.col("referrer")))
+    return carted.groupBy("referrer_group").agg(
+        F.count(F.lit(1)).alias("carts"),
+        F.count_if(F.col("bought").isNotNull()).cast("bigint").alias("converted"),
+    ).withColumn("conversion_rate", F.col("converted") / F.col("carts"))

@@ -297,3 +297,23 @@ def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users clustered into six segments by their category affinity shares."""
     from eventlens.operators.models import user_segments as segments
     return segments(_logs(spark, tables_dir), k=6)
+
+
+def referrer_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of carted products bought in the same session, per traffic source."""
+    return carts.conversion_by_referrer(_logs(spark, tables_dir))
+
+
+REFERRER_CONVERSION_SQL = """
+WITH c AS (
+  SELECT session_id, product_id,
+         bool_or(event_type = 'cart') AS carted, bool_or(event_type = 'purchase') AS bought,
+         max(CASE WHEN event_type = 'cart' THEN referrer END) AS referrer
+  FROM shop_events
+  WHERE session_id IS NOT NULL AND product_id IS NOT NULL AND event_type IN ('cart', 'purchase')
+  GROUP BY session_id, product_id)
+SELECT CASE WHEN referrer IN ('direct', 'search', 'email', 'social', 'ads') THEN referrer
+            WHEN starts_with(referrer, 'http') THEN 'partner' ELSE 'other' END AS referrer_group,
+       count(*) AS carts, CAST(count(*) FILTER (WHERE bought) AS BIGINT) AS converted,
+       count(*) FILTER (WHERE bought) / count(*) AS conversion_rate
+FROM c WHERE carted GROUP BY 1"""

@@ -23,6 +23,7 @@ CASES = [
     ("category_funnel", shop.category_funnel, shop.CATEGORY_FUNNEL_SQL),
     ("bought_with", shop.bought_with, shop.BOUGHT_WITH_SQL),
     ("pair_association_rules", shop.pair_association_rules, shop.PAIR_ASSOCIATION_RULES_SQL),
+    ("referrer_conversion", shop.referrer_conversion, shop.REFERRER_CONVERSION_SQL),
 ]
 
 
