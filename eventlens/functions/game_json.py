@@ -36,6 +36,15 @@ def _kind(name: str) -> Column:
     return F.schema_of_variant(_field(name))
 
 
+def single_json_value(text: Column) -> Column:
+    """True when the text holds exactly one JSON value and nothing after it.
+
+    The variant parser stops after the first value; wrapping the text in an
+    array and counting its elements also rejects trailing text.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def parse_event_time(text: Column) -> Column:
     """Instant of a zone-less ISO text read as UTC, or null if it does not fit."""
     parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"))
@@ -64,6 +73,7 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
 
     error = F.when(F.col(value_col).isNull(), F.lit("null payload")) \
         .when(F.col("_payload").isNull(), F.lit("not JSON or repeated key")) \
+        .when(~single_json_value(F.col(value_col)), F.lit("text after the JSON value")) \
         .when(~F.schema_of_variant(F.col("_payload")).startswith("OBJECT"), F.lit("not a JSON object")) \
         .when(~int_ok("score_delta", null_ok=False), F.lit("score_delta is not an integer"))
     for name in STRING_FIELDS:

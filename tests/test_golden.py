@@ -145,6 +145,8 @@ PAYLOADS = [
     ('{"player_id":"player_1","score_delta":5,"score_delta":6}', False),
     ('{"player_id":7,"score_delta":5}', False),
     ('[1]', False),
+    ('{"score_delta":5} x', False),
+    ('{"score_delta":5} {"score_delta":6}', False),
     ('{bad', False),
     ('', False),
     (None, False),
@@ -152,10 +154,11 @@ PAYLOADS = [
 
 
 def test_decode_flags_bad_payloads(spark):
-    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(PAYLOADS)], "offset bigint, value string")
+    cases = PAYLOADS + [('  {"score_delta":5}  ', True)]
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "offset bigint, value string")
     got = {r["offset"]: r for r in decode_events(df).collect()}
-    for i, (_, ok) in enumerate(PAYLOADS):
-        assert got[i]["valid"] == ok, PAYLOADS[i]
+    for i, (_, ok) in enumerate(cases):
+        assert got[i]["valid"] == ok, cases[i]
         assert (got[i]["error"] is None) == ok
 
 
