@@ -34,6 +34,8 @@ PAIR_DELTA_SCHEMA = "item1 string, item2 string, frequency bigint"
 SESSION_STATE_SCHEMA = "products array<string>, counts array<bigint>"
 # Upper bound on (new product, product) cells handled at once for one session.
 PAIR_SLICE_CELLS = 2_000_000
+# Sessions with at most this many (new product, product) cells take the dictionary path.
+SMALL_SESSION_CELLS = 4_096
 
 
 def category_counts_stream(events: DataFrame, table: str, checkpoint: str, **trigger):
@@ -64,33 +66,51 @@ def _session_pair_increments(key, batches: Iterator[pd.DataFrame], state) -> Ite
     grows by ``d_p*o_q + o_p*d_q + d_p*d_q``. Seen from each new product p
     towards every other product q, ``d_p*o_q`` covers the first two terms and
     ``d_p*d_q`` is taken only when p < q. Work is new products times all
-    products, done in slices so a large session never builds one huge frame.
+    products: small sessions use plain dictionaries, large ones numpy slices
+    so a big session never builds one huge frame.
     """
-    new = pd.concat(list(batches), ignore_index=True)["product_id"].value_counts()
-    old = pd.Series(dtype="int64")
-    if state.exists:
-        products, counts = state.get
-        old = pd.Series(list(counts), index=list(products), dtype="int64")
-    allp = old.index.union(new.index).sort_values()
-    o = old.reindex(allp, fill_value=0).to_numpy(dtype=np.int64)
-    d = new.reindex(allp, fill_value=0).to_numpy(dtype=np.int64)
-    state.update((list(allp), (o + d).tolist()))
-    names = allp.to_numpy(dtype=object)
+    new: dict = {}
+    for batch in batches:
+        for product, n in batch["product_id"].value_counts().items():
+            new[product] = new.get(product, 0) + int(n)
+    old = dict(zip(*state.get)) if state.exists else {}
+    total = dict(old)
+    for product, n in new.items():
+        total[product] = total.get(product, 0) + n
+    state.update((list(total), [int(v) for v in total.values()]))
+    if len(total) < 2:
+        return
+    if len(new) * len(total) <= SMALL_SESSION_CELLS:
+        inc: dict = {}
+        for p, d in new.items():
+            for q, o in old.items():
+                if q != p and o:
+                    k = (p, q) if p < q else (q, p)
+                    inc[k] = inc.get(k, 0) + d * o
+            for q, dq in new.items():
+                if p < q:
+                    inc[(p, q)] = inc.get((p, q), 0) + d * dq
+        if inc:
+            keys = list(inc)
+            yield pd.DataFrame({"item1": [k[0] for k in keys], "item2": [k[1] for k in keys],
+                                "frequency": np.fromiter(inc.values(), dtype=np.int64, count=len(inc))})
+        return
+    names = np.array(sorted(total), dtype=object)
+    o = np.array([old.get(n, 0) for n in names], dtype=np.int64)
+    d = np.array([new.get(n, 0) for n in names], dtype=np.int64)
     fresh = np.flatnonzero(d)
     width = len(names)
-    if width < 2 or len(fresh) == 0:
-        return
     step = max(1, PAIR_SLICE_CELLS // width)
     cols = np.arange(width)
     for lo in range(0, len(fresh), step):
         a = np.repeat(fresh[lo:lo + step], width)
         b = np.tile(cols, len(fresh[lo:lo + step]))
-        inc = d[a] * o[b] + np.where(a < b, d[a] * d[b], 0)
-        keep = (a != b) & (inc > 0)
-        a, b, inc = a[keep], b[keep], inc[keep]
+        inc_v = d[a] * o[b] + np.where(a < b, d[a] * d[b], 0)
+        keep = (a != b) & (inc_v > 0)
+        a, b, inc_v = a[keep], b[keep], inc_v[keep]
         first, second = np.minimum(a, b), np.maximum(a, b)
-        if len(inc):
-            yield pd.DataFrame({"item1": names[first], "item2": names[second], "frequency": inc})
+        if len(inc_v):
+            yield pd.DataFrame({"item1": names[first], "item2": names[second], "frequency": inc_v})
 
 
 def market_basket_stream(events: DataFrame, table: str, checkpoint: str, **trigger):

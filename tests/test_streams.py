@@ -147,3 +147,45 @@ def test_room_admission_with_watermark_keeps_in_order_results(spark, sf001, work
                                                   watermark="30 days"))
     got = game_streams.read_room_admission(spark, f"{work}/a")
     _same(got, game.admit_room_joins(spark, sf001))
+
+
+class _State:
+    """Stand-in for Spark's per-key state handle, for calling the state function directly."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+@pytest.mark.parametrize("small_cells", [0, 10_000])
+def test_session_increments_add_up_to_pair_counts(monkeypatch, small_cells):
+    import random
+
+    import pandas as pd
+
+    monkeypatch.setattr(shop_streams, "SMALL_SESSION_CELLS", small_cells)
+    monkeypatch.setattr(shop_streams, "PAIR_SLICE_CELLS", 7)
+    rng = random.Random(5)
+    items = [rng.choice("ABCDEFGH") for _ in range(60)]
+    state, totals = _State(), {}
+    for lo in range(0, 60, 13):
+        batch = pd.DataFrame({"session_id": "s", "product_id": items[lo:lo + 13]})
+        for frame in shop_streams._session_pair_increments(("s",), iter([batch]), state):
+            for a, b, f in frame.itertuples(index=False):
+                totals[(a, b)] = totals.get((a, b), 0) + f
+    want = {}
+    for i, a in enumerate(items):
+        for b in items:
+            if a < b:
+                want[(a, b)] = want.get((a, b), 0) + 1
+    assert totals == want
