@@ -93,7 +93,7 @@ def streaming_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = game_streams.leaderboard_stream(stream_table(spark, tables_dir, "score_writes"),
                                         f"{run}/scores", f"{run}/top", f"{run}/checkpoint")
     run_to_end(q)
-    return keyed_tables.read_current(spark, f"{run}/top")
+    return keyed_tables.latest_batch(spark, f"{run}/top")
 
 
 def streaming_room_admission(spark: SparkSession, tables_dir: str) -> DataFrame:

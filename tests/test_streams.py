@@ -61,7 +61,9 @@ def work():
 def test_category_counts_stream_equals_batch(spark, sf001, work):
     src = SplitSource(spark, f"{sf001}/shop_events.parquet")
     _two_runs(src, lambda s: shop_streams.category_counts_stream(s, f"{work}/t", f"{work}/ck"))
-    assert len(keyed_tables.committed_batches(spark, f"{work}/t")) >= 4
+    versions = (keyed_tables.committed_batches(spark, f"{work}/t", "snapshot")
+                + keyed_tables.committed_batches(spark, f"{work}/t", "delta"))
+    assert len(versions) >= 4
     _same(keyed_tables.read_current(spark, f"{work}/t"), shop.category_distribution(spark, sf001))
 
 
@@ -116,7 +118,7 @@ def test_hourly_stats_stream_equals_batch(spark, sf001, work):
 def test_leaderboard_stream_equals_top_ten(spark, sf001, work):
     src = SplitSource(spark, f"{sf001}/score_writes.parquet")
     _two_runs(src, lambda s: game_streams.leaderboard_stream(s, f"{work}/s", f"{work}/top", f"{work}/ck"))
-    _same(keyed_tables.read_current(spark, f"{work}/top"), game.leaderboard(spark, sf001))
+    _same(keyed_tables.latest_batch(spark, f"{work}/top"), game.leaderboard(spark, sf001))
 
 
 def test_room_admission_stream_equals_batch(spark, sf001, work):
