@@ -98,18 +98,20 @@ def audit_metadata_job(logs: DataFrame, out_dir: str) -> DataFrame:
 
 
 def register_players_job(signups: DataFrame, players_store: str, recent_store: str,
-                         ttl_seconds: int = players.RECENT_TTL_SECONDS) -> DataFrame:
+                         ttl_seconds: int = players.RECENT_TTL_SECONDS,
+                         existing: DataFrame | None = None) -> DataFrame:
     """Append new players to the store and write their recent-player entries.
 
     Ids derive from the request id, so a rerun gives the same ids; players
-    already in the store are not appended twice.
+    already in the store are not appended twice. ``existing`` players, when
+    given, are checked for id clashes as well.
     """
     spark = signups.sparkSession
     try:
         stored = spark.read.parquet(players_store)
     except Exception:  # an empty store has no files yet
         stored = spark.createDataFrame([], "player_id string, username string, total_score bigint")
-    made = players.register_players(signups).checkpoint(eager=True)
+    made = players.register_players(signups, existing).checkpoint(eager=True)
     fresh = made.join(stored.select("player_id"), "player_id", "left_anti")
     fresh.select("player_id", "username", "total_score").write.mode("append").parquet(players_store)
     ttl = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ttl_seconds))
@@ -182,3 +184,31 @@ def shop_log_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile the stored log: sample rows logged; columns, types and row count returned."""
     return profile_log_job(read_table(spark, tables_dir, "shop_events")).select(
         "position", "column_name", "data_type", "row_count")
+
+
+def publish_events_job(encoded: DataFrame, topic_path: str) -> DataFrame:
+    """Append encoded payloads to a text topic folder (one UTF-8 line each, no key).
+
+    The encoded rows are checkpointed first, so the published text and the
+    returned rows come from one evaluation of the emit time.
+    """
+    from eventlens.sources.topics import publish_events
+
+    fixed = encoded.checkpoint(eager=True)
+    publish_events(fixed, "text", topic_path)
+    return fixed
+
+
+def game_event_publish_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish valid game events with the fixed emit time; return offsets and payloads."""
+    from eventlens.plans.game import game_event_publish
+
+    return publish_events_job(game_event_publish(spark, tables_dir),
+                              f"{new_run_dir(spark, 'game_event_publish')}/topic")
+
+
+def player_registration_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register every sign-up into a fresh player store with recent-player entries."""
+    run = new_run_dir(spark, "player_registration")
+    return register_players_job(read_table(spark, tables_dir, "signups"), f"{run}/players",
+                                f"{run}/recent_players", existing=read_table(spark, tables_dir, "players"))
