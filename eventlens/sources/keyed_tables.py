@@ -162,7 +162,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(path, batch_id, "batches"))
 
 
-def latest_batch(spark: SparkSession, path: str) -> DataFrame | None:
-    """Rows of the newest complete folder written by :func:`write_batch`."""
-    ids = committed_batches(spark, path, "batches")
+def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the newest complete :func:`write_batch` folder (with id below ``before``)."""
+    ids = [i for i in committed_batches(spark, path, "batches") if before is None or i < before]
     return spark.read.parquet(version_path(path, ids[-1], "batches")) if ids else None

@@ -4,7 +4,6 @@ import os
 from datetime import datetime, timedelta, timezone
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.models import cart_examples, recommend_categories, train_cart_conversion, user_segments
