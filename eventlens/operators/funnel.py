@@ -27,3 +27,26 @@ def category_funnel(logs: DataFrame) -> DataFrame:
     ).distinct()
     aggs = [F.count_if(F.col("step") == s).cast("bigint").alias(f"{s}_sessions") for s in FUNNEL_STEPS]
     return triples.groupBy("category").agg(*aggs)
+
+
+def session_funnel_timing(logs: DataFrame) -> DataFrame:
+    """Per session: first view, cart and purchase times and the seconds between them.
+
+    Event types count only when exactly ``view``, ``cart`` or ``purchase``.
+    The gaps are null when a step is missing or came before the earlier step
+    (a purchase without a prior cart is not a cart-to-purchase gap).
+    A per-session minimum aggregates map-side, so a very long session costs one
+    partial row per task before the shuffle.
+    """
+    et = F.col("event_type")
+    firsts = (logs.where(F.col("session_id").isNotNull())
+              .groupBy("session_id").agg(*[F.min(F.when(et == s, F.col("timestamp"))).alias(f"first_{s}")
+                                           for s in FUNNEL_STEPS]))
+
+    def gap(a: str, b: str):
+        secs = (F.unix_micros(F.col(b)) - F.unix_micros(F.col(a))) / F.lit(1_000_000.0)
+        return F.when(F.col(b) >= F.col(a), secs)
+
+    return firsts.select("session_id", "first_view", "first_cart", "first_purchase",
+                         gap("first_view", "first_cart").alias("view_to_cart_seconds"),
+                         gap("first_cart", "first_purchase").alias("cart_to_purchase_seconds"))

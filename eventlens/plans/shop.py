@@ -317,3 +317,24 @@ SELECT CASE WHEN referrer IN ('direct', 'search', 'email', 'social', 'ads') THEN
        count(*) AS carts, CAST(count(*) FILTER (WHERE bought) AS BIGINT) AS converted,
        count(*) FILTER (WHERE bought) / count(*) AS conversion_rate
 FROM c WHERE carted GROUP BY 1"""
+
+
+def session_funnel_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds from first view to first cart to first purchase, per session."""
+    from eventlens.operators.funnel import session_funnel_timing as timing
+    return timing(_logs(spark, tables_dir))
+
+
+SESSION_FUNNEL_TIMING_SQL = """
+WITH f AS (
+  SELECT session_id,
+         min(CASE WHEN event_type = 'view' THEN timestamp END) AS first_view,
+         min(CASE WHEN event_type = 'cart' THEN timestamp END) AS first_cart,
+         min(CASE WHEN event_type = 'purchase' THEN timestamp END) AS first_purchase
+  FROM shop_events WHERE session_id IS NOT NULL GROUP BY session_id)
+SELECT session_id, first_view, first_cart, first_purchase,
+       CASE WHEN first_cart >= first_view THEN (epoch_us(first_cart) - epoch_us(first_view)) / 1000000.0 END
+         AS view_to_cart_seconds,
+       CASE WHEN first_purchase >= first_cart THEN (epoch_us(first_purchase) - epoch_us(first_cart)) / 1000000.0 END
+         AS cart_to_purchase_seconds
+FROM f"""

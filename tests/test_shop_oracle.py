@@ -24,6 +24,7 @@ CASES = [
     ("bought_with", shop.bought_with, shop.BOUGHT_WITH_SQL),
     ("pair_association_rules", shop.pair_association_rules, shop.PAIR_ASSOCIATION_RULES_SQL),
     ("referrer_conversion", shop.referrer_conversion, shop.REFERRER_CONVERSION_SQL),
+    ("session_funnel_timing", shop.session_funnel_timing, shop.SESSION_FUNNEL_TIMING_SQL),
 ]
 
 
