@@ -7,7 +7,7 @@ and a payload sent twice counts twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,3 +62,52 @@ def approx_response_time_quantiles(events: DataFrame, accuracy: int = 10_000) ->
     return (answers.groupBy("question_id").agg(F.count(F.lit(1)).alias("answers"), q.alias("q"))
             .select("question_id", "answers", F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99")))
+
+
+HOUR_MICROS = 3_600_000_000
+
+
+def answer_streaks(events: DataFrame, slice_micros: int = HOUR_MICROS) -> DataFrame:
+    """Per player: longest run of consecutive correct answers in event-time order.
+
+    Answers are valid records of type exactly ``answer`` with a player and an
+    event time, ordered by event time then offset; ``correct`` true continues a
+    run, anything else ends it. Runs are found inside (player, hour) slices
+    with windows, so a very active player is spread over many tasks; each
+    slice is then summarised (leading run, trailing run, longest inner run,
+    whether every answer was correct) and the slices of a player are folded in
+    time order. The folded list is one entry per active hour, bounded by the
+    time span rather than by the number of answers.
+    """
+    answers = events.where(F.col("valid") & (F.col("type") == "answer") & F.col("player_id").isNotNull()
+                           & F.col("event_time").isNotNull())
+    ok = F.coalesce(F.col("correct"), F.lit(False))
+    rows = answers.select("player_id", "event_time", "offset", ok.alias("ok"),
+                          F.floor(F.unix_micros("event_time") / F.lit(slice_micros)).alias("slice"))
+    upto = Window.partitionBy("player_id", "slice").orderBy("event_time", "offset") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("run", F.sum((~F.col("ok")).cast("int")).over(upto))
+    runs = rows.groupBy("player_id", "slice", "run").agg(
+        F.count_if(F.col("ok")).alias("length"), F.count(F.lit(1)).alias("rows"))
+    slices = runs.groupBy("player_id", "slice").agg(
+        F.max(F.when(F.col("run") == 0, F.col("length"))).alias("lead"),
+        F.max_by("length", "run").alias("trail"),
+        F.max("length").alias("inner"),
+        (F.max("run") == 0).alias("all_ok"),
+        F.sum("rows").alias("answers"),
+        F.sum("length").alias("correct"))
+    slices = slices.withColumn("lead", F.coalesce(F.col("lead"), F.lit(0)))
+    per_player = slices.groupBy("player_id").agg(
+        F.array_sort(F.collect_list(F.struct("slice", "lead", "trail", "inner", "all_ok"))).alias("parts"),
+        F.sum("answers").alias("answers"), F.sum("correct").alias("correct_answers"))
+    zero = F.struct(F.lit(0).cast("bigint").alias("best"), F.lit(0).cast("bigint").alias("current"))
+
+    def step(acc, s):
+        carried = acc["current"] + s["lead"]
+        best = F.greatest(acc["best"], carried, s["inner"])
+        return F.when(s["all_ok"], F.struct(best.alias("best"), carried.alias("current"))) \
+            .otherwise(F.struct(best.alias("best"), s["trail"].cast("bigint").alias("current")))
+
+    folded = F.aggregate("parts", zero, step)
+    return per_player.select("player_id", F.greatest(folded["best"], folded["current"]).alias("longest_streak"),
+                             F.col("answers").cast("bigint"), F.col("correct_answers").cast("bigint"))

@@ -48,6 +48,11 @@ def hourly_answer_stats_batch(spark: SparkSession, tables_dir: str) -> DataFrame
     return game.hourly_answer_stats(decoded_messages(spark, tables_dir))
 
 
+def player_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of consecutive correct answers per player, in event-time order."""
+    return game.answer_streaks(decoded_messages(spark, tables_dir))
+
+
 def approx_daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct players per UTC day, within about 1% relative error."""
     return game.approx_daily_active_players(decoded_messages(spark, tables_dir))

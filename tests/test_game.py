@@ -143,3 +143,35 @@ def test_response_quantiles_within_rank_error(spark, tables):
             lo = vals.index(got[q][col]) + 1
             hi = n - vals[::-1].index(got[q][col])
             assert lo <= target + slack and hi >= target - slack, (q, col)
+
+
+def test_streaks_match_python(spark, tables):
+    per = defaultdict(list)
+    for offset, value in _messages(tables):
+        ok, f = decode(value)
+        if ok and f["type"] == "answer" and f["player_id"] is not None and f["event_time"] is not None:
+            per[f["player_id"]].append((f["event_time"], offset, f["correct"] is True))
+    want = {}
+    for p, items in per.items():
+        items.sort()
+        best = cur = 0
+        for _, _, good in items:
+            cur = cur + 1 if good else 0
+            best = max(best, cur)
+        want[p] = (best, len(items), sum(1 for i in items if i[2]))
+    got = {r["player_id"]: (r["longest_streak"], r["answers"], r["correct_answers"])
+           for r in game.player_streaks(spark, tables).collect()}
+    assert got == want
+
+
+def test_streaks_across_slices(spark):
+    from datetime import datetime, timedelta, timezone
+    from eventlens.operators.game import answer_streaks
+    t0 = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    marks = [1, 1, 0, 1, 1, 1, 1, 0, 1]
+    rows = [(i, True, "answer", "p", m == 1, t0 + timedelta(minutes=25 * i)) for i, m in enumerate(marks)]
+    df = spark.createDataFrame(rows, "offset bigint, valid boolean, type string, player_id string, "
+                                     "correct boolean, event_time timestamp")
+    for width in (60_000_000, 3_600_000_000, 86_400_000_000):
+        r = answer_streaks(df, slice_micros=width).first()
+        assert (r["longest_streak"], r["answers"], r["correct_answers"]) == (4, 9, 7)
