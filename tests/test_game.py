@@ -175,3 +175,25 @@ def test_streaks_across_slices(spark):
     for width in (60_000_000, 3_600_000_000, 86_400_000_000):
         r = answer_streaks(df, slice_micros=width).first()
         assert (r["longest_streak"], r["answers"], r["correct_answers"]) == (4, 9, 7)
+
+
+def test_hourly_stats_match_python(spark, tables):
+    acc = defaultdict(lambda: [0, 0, 0, 0, set()])
+    for _, value in _messages(tables):
+        ok, f = decode(value)
+        if ok and f["event_time"] is not None:
+            hour = f["event_time"].replace(minute=0, second=0, microsecond=0)
+            a = acc[hour]
+            a[0] += 1
+            a[1] += f["type"] == "answer"
+            a[2] += f["correct"] is True
+            a[3] += f["score_delta"]
+            if f["player_id"] is not None:
+                a[4].add(f["player_id"])
+    got = {}
+    for r in game.hourly_answer_stats_batch(spark, tables).collect():
+        start = r["window_start"].replace(tzinfo=None)
+        got[start] = (r["messages"], r["answers"], r["correct_answers"], r["score_total"], r["players"])
+        assert (r["window_end"] - r["window_start"]).total_seconds() == 3600
+    want = {h.replace(tzinfo=None): (a[0], a[1], a[2], a[3], len(a[4])) for h, a in acc.items()}
+    assert got == want
