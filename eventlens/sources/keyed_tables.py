@@ -11,7 +11,8 @@ update. A folder counts once its ``_SUCCESS`` marker exists.
 
 Two kinds of table exist: ``upsert`` (a changed row replaces the key's row)
 and ``add`` (a batch's rows are increments summed into the key's values). The
-kind, keys and value columns are kept in ``<path>/_table.json``. Keys may be
+kind, keys and value columns are kept as one JSON line in
+``<path>/_table.json``. Keys may be
 null: a null key is one key.
 """
 
@@ -36,28 +37,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = _jvm(spark).java.io.BufferedReader(_jvm(spark).java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
 def committed_batches(spark: SparkSession, path: str, kind: str = "snapshot") -> list[int]:
     """Batch ids of complete ``snapshot`` or ``delta`` folders, ascending."""
     fs, root = _fs(spark, f"{path.rstrip('/')}/{kind}")
@@ -77,10 +56,15 @@ def version_path(path: str, batch_id: int, kind: str = "snapshot") -> str:
     return f"{path.rstrip('/')}/{kind}/{BATCH_COLUMN}={batch_id}"
 
 
+def _meta_path(path: str) -> str:
+    return f"{path.rstrip('/')}/_table.json"
+
+
 def _describe(spark: SparkSession, path: str, mode: str, keys: list[str], values: list[str] | None) -> None:
-    meta = f"{path.rstrip('/')}/_table.json"
-    if _read_text(spark, meta) is None:
-        _write_text(spark, meta, json.dumps({"mode": mode, "keys": keys, "values": values}))
+    fs, p = _fs(spark, _meta_path(path))
+    if not fs.exists(p):
+        text = json.dumps({"mode": mode, "keys": keys, "values": values})
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(_meta_path(path))
 
 
 def _resolve(spark: SparkSession, path: str, schema, upto: int | None, meta: dict) -> DataFrame | None:
@@ -111,8 +95,10 @@ def _resolve(spark: SparkSession, path: str, schema, upto: int | None, meta: dic
 
 
 def _meta(spark: SparkSession, path: str) -> dict | None:
-    text = _read_text(spark, f"{path.rstrip('/')}/_table.json")
-    return json.loads(text) if text else None
+    fs, p = _fs(spark, _meta_path(path))
+    if not fs.exists(p):
+        return None
+    return json.loads(spark.read.text(_meta_path(path)).first()["value"])
 
 
 def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
