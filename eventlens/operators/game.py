@@ -111,3 +111,21 @@ def answer_streaks(events: DataFrame, slice_micros: int = HOUR_MICROS) -> DataFr
     folded = F.aggregate("parts", zero, step)
     return per_player.select("player_id", F.greatest(folded["best"], folded["current"]).alias("longest_streak"),
                              F.col("answers").cast("bigint"), F.col("correct_answers").cast("bigint"))
+
+
+def score_mismatches(scores: DataFrame, totals: DataFrame) -> DataFrame:
+    """Players whose latest leaderboard score differs from their total over the game topic.
+
+    ``scores`` has ``player_id, score`` (latest leaderboard write), ``totals``
+    has ``player_id, total_score``. A player present on one side only counts as
+    a mismatch, with null on the other side; the null player key of the topic
+    totals is left out, as it names no player.
+    """
+    left = scores.select("player_id", F.col("score").alias("leaderboard_score"))
+    right = totals.where(F.col("player_id").isNotNull()).select(
+        "player_id", F.col("total_score").alias("topic_total"))
+    both = left.join(right, "player_id", "full_outer")
+    differs = ~F.col("leaderboard_score").eqNullSafe(F.col("topic_total").cast("double"))
+    return both.where(differs).select(
+        "player_id", "leaderboard_score", "topic_total",
+        (F.col("leaderboard_score") - F.col("topic_total")).alias("difference"))

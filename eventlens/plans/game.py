@@ -53,6 +53,11 @@ def player_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return game.answer_streaks(decoded_messages(spark, tables_dir))
 
 
+def stale_leaderboard_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players whose leaderboard score disagrees with their all-time topic total."""
+    return game.score_mismatches(current_scores(spark, tables_dir), player_totals(spark, tables_dir))
+
+
 def approx_daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct players per UTC day, within about 1% relative error."""
     return game.approx_daily_active_players(decoded_messages(spark, tables_dir))

@@ -197,3 +197,23 @@ def test_hourly_stats_match_python(spark, tables):
         assert (r["window_end"] - r["window_start"]).total_seconds() == 3600
     want = {h.replace(tzinfo=None): (a[0], a[1], a[2], a[3], len(a[4])) for h, a in acc.items()}
     assert got == want
+
+
+def test_stale_scores_match_python(spark, tables):
+    totals = defaultdict(int)
+    for _, value in _messages(tables):
+        ok, f = decode(value)
+        if ok and f["player_id"] is not None:
+            totals[f["player_id"]] += f["score_delta"]
+    latest = {}
+    for seq, pid, score in sorted(duckdb.sql(
+            f"SELECT seq, player_id, score FROM '{tables}/score_writes.parquet'").fetchall()):
+        latest[pid] = score
+    want = {}
+    for pid in set(totals) | set(latest):
+        a, b = latest.get(pid), totals.get(pid)
+        if a is None or b is None or a != float(b):
+            want[pid] = (a, b)
+    got = {r["player_id"]: (r["leaderboard_score"], r["topic_total"])
+           for r in game.stale_leaderboard_scores(spark, tables).collect()}
+    assert got == want
