@@ -48,11 +48,11 @@ def create_rooms(creates: DataFrame, ttl_seconds: int = ROOM_TTL_SECONDS,
 
 
 def admit_room_joins(joins: DataFrame, creates: DataFrame,
-                     ttl_seconds: int = ROOM_TTL_SECONDS, request_key: str = "seq") -> DataFrame:
+                     ttl_seconds: int = ROOM_TTL_SECONDS) -> DataFrame:
     """Each join request with ``accepted`` and ``room_created_at`` (the creation it joined).
 
-    ``request_key`` must identify a request uniquely. Matches are reduced per
-    request rather than per join key, so adaptive execution remains free to
+    Matches are reduced per request (its own columns, not the time bucket), so
+    the reduction needs its own shuffle and adaptive execution stays free to
     split a hot room's side of the join across tasks.
     """
     births = (creates.select("room_id", "created_at").distinct()
@@ -63,9 +63,7 @@ def admit_room_joins(joins: DataFrame, creates: DataFrame,
             & (F.col("joined_at") < expires(F.col("created_at"), ttl_seconds)))
     matched = asks.join(births, ["room_id", "_b"], "left").withColumn(
         "created_at", F.when(live, F.col("created_at")))
-    others = [c for c in joins.columns if c != request_key]
-    reduced = matched.groupBy(request_key).agg(
-        *[F.first(c).alias(c) for c in others], F.max("created_at").alias("room_created_at"))
+    reduced = matched.groupBy(*joins.columns).agg(F.max("created_at").alias("room_created_at"))
     return (reduced.withColumn("accepted", F.col("room_created_at").isNotNull())
             .select(*joins.columns, "accepted", "room_created_at"))
 
