@@ -45,6 +45,11 @@ def single_json_value(text: Column) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
+def is_object_text(text: Column) -> Column:
+    """For text already known to hold one JSON value: true when that value is an object."""
+    return text.rlike(r"^[ \t\r\n]*\{")
+
+
 def parse_event_time(text: Column) -> Column:
     """Instant of a zone-less ISO text read as UTC, or null if it does not fit."""
     parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"))
@@ -74,7 +79,7 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
     error = F.when(F.col(value_col).isNull(), F.lit("null payload")) \
         .when(F.col("_payload").isNull(), F.lit("not JSON or repeated key")) \
         .when(~single_json_value(F.col(value_col)), F.lit("text after the JSON value")) \
-        .when(~F.schema_of_variant(F.col("_payload")).startswith("OBJECT"), F.lit("not a JSON object")) \
+        .when(~is_object_text(F.col(value_col)), F.lit("not a JSON object")) \
         .when(~int_ok("score_delta", null_ok=False), F.lit("score_delta is not an integer"))
     for name in STRING_FIELDS:
         error = error.when(~typed_ok(name, "STRING"), F.lit(f"{name} is not a string"))

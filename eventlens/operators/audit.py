@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.category import category_of
-from eventlens.functions.game_json import single_json_value
+from eventlens.functions.game_json import is_object_text, single_json_value
 from eventlens.sources.tables import spread_small_input
 
 # Defect names, in the order they are tested.
@@ -26,8 +26,8 @@ def with_metadata_issue(logs: DataFrame) -> DataFrame:
     cat = F.expr("variant_get(_meta, '$.category', 'variant')")
     cat_text = F.expr("variant_get(_meta, '$.category', 'string')")
     issue = (F.when(F.col("product_metadata").isNull(), F.lit("null_metadata"))
-             .when(F.col("_meta").isNull() | ~F.expr("schema_of_variant(_meta)").startswith("OBJECT")
-                   | ~single_json_value(F.col("product_metadata")), F.lit("invalid_json"))
+             .when(F.col("_meta").isNull() | ~single_json_value(F.col("product_metadata"))
+                   | ~is_object_text(F.col("product_metadata")), F.lit("invalid_json"))
              .when(cat.isNull(), F.lit("no_category"))
              .when(F.schema_of_variant(cat) != "STRING", F.lit("non_string_category"))
              .when(cat_text == "", F.lit("empty_category"))
