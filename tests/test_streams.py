@@ -210,3 +210,34 @@ def test_leaderboard_buffer_survives_drops(spark, work):
         everything = spark.createDataFrame([r for b in batches[:n + 1] for r in b], schema)
         want = ranking.leaderboard(ranking.current_scores(everything), top=10)
         _same(keyed_tables.latest_batch(spark, f"{work}/top"), want)
+
+
+def _forget_last_commit(checkpoint):
+    """Make the checkpoint look like the process died after the sink wrote its last batch."""
+    commits = sorted((int(n), n) for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit())
+    os.remove(os.path.join(checkpoint, "commits", commits[-1][1]))
+    crc = os.path.join(checkpoint, "commits", f".{commits[-1][1]}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+@pytest.mark.parametrize("job", ["counts", "basket", "totals", "archive"])
+def test_replayed_batch_counts_once(spark, sf001, work, job):
+    table = "game_messages" if job in ("totals", "archive") else "shop_events"
+    src = SplitSource(spark, f"{sf001}/{table}.parquet", parts=4, seed=11)
+    start = {
+        "counts": lambda s: shop_streams.category_counts_stream(s, f"{work}/t", f"{work}/ck"),
+        "basket": lambda s: shop_streams.market_basket_stream(s, f"{work}/t", f"{work}/ck"),
+        "totals": lambda s: game_streams.totals_stream(s, f"{work}/t", f"{work}/ck"),
+        "archive": lambda s: game_streams.archive_stream(s, f"{work}/t", f"{work}/ck"),
+    }[job]
+    src.deliver(src.files)
+    run_to_end(start(src.stream()))
+    _forget_last_commit(f"{work}/ck")
+    run_to_end(start(src.stream()))
+    if job == "archive":
+        got = spark.read.parquet(f"{work}/t").select("offset")
+        assert got.count() == got.distinct().count() == spark.read.parquet(f"{sf001}/game_messages.parquet").count()
+        return
+    want = {"counts": shop.category_distribution, "basket": shop.market_basket, "totals": game.player_totals}[job]
+    _same(keyed_tables.read_current(spark, f"{work}/t"), want(spark, sf001))
