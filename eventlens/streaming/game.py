@@ -5,7 +5,9 @@ checkpoint records what each micro-batch covered, and every sink is either
 Spark's file sink (exactly-once through its commit log) or a batch-id keyed
 write that a replay overwrites. No watermark is set where the results must
 count records however late they arrive; such state grows with the number of
-keys (players, hours, rooms), not with the number of records.
+keys (players, hours, (hour, player) pairs), not with the number of records.
+Two-stream room admission is the exception: it keeps join requests and
+creations unless given a watermark.
 """
 
 from __future__ import annotations
