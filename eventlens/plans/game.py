@@ -1,7 +1,7 @@
 """Quiz-game jobs over the stored topic, player, leaderboard and room tables.
 
 Each function takes a session and the folder holding the tables and returns a
-lazy DataFrame. Reference SQL for DuckDB sits beside a job where the result can
+lazy DataFrame. A plain SQL statement of the result, run in DuckDB by the tests, sits beside a job where it can
 be stated in plain SQL.
 """
 

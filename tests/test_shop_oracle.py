@@ -1,4 +1,4 @@
-"""Shop jobs against their reference SQL, run in DuckDB over the same tables."""
+"""Shop jobs against plain SQL statements of their results, run in DuckDB over the same tables."""
 
 import pytest
 
