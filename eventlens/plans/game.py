@@ -1,8 +1,8 @@
 """Quiz-game jobs over the stored topic, player, leaderboard and room tables.
 
 Each function takes a session and the folder holding the tables and returns a
-lazy DataFrame. A plain SQL statement of the result, run in DuckDB by the tests, sits beside a job where it can
-be stated in plain SQL.
+lazy DataFrame. Where a job's result can be stated in plain SQL, the statement
+sits beside it as ``*_SQL``; the tests run it in DuckDB and compare.
 """
 
 from __future__ import annotations
