@@ -203,3 +203,13 @@ def user_segments(logs: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(vectors)
     return model.transform(vectors).select("user_id", F.col("segment").cast("int"), "top_category",
                                            F.col("total_affinity").cast("bigint"))
+
+
+def score_carts(logs: DataFrame, model_path: str) -> DataFrame:
+    """Score every carted (session, product) of ``logs`` with a saved conversion model."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+
+    model = PipelineModel.load(model_path)
+    return model.transform(cart_examples(logs)).select(
+        "session_id", "product_id", vector_to_array("probability")[1].alias("probability"))

@@ -28,6 +28,10 @@ def test_cart_model_quality_on_held_out(spark):
     assert all(0.0 <= r["probability"] <= 1.0 for r in rows)
     assert auc >= 0.62
     assert os.path.exists(os.path.join(out, "stages"))
+    from eventlens.operators.models import score_carts
+    small = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "shop_events")
+    rescored = score_carts(small, out).collect()
+    assert rescored and all(0.0 <= r["probability"] <= 1.0 for r in rescored)
 
 
 def test_features_ignore_later_rows(spark):
