@@ -153,8 +153,10 @@ def recommend_categories(logs: DataFrame, k: int = 5, rank: int = 10, seed: int
 
     Affinity scores act as implicit feedback. Users get dense integer ids by a
     distributed ranking (no driver-side index), categories by StringIndexer
-    (their number is bounded by the catalogue). Recommendations over-fetch by
-    the user's engaged count, then engaged categories are removed.
+    (their number is bounded by the catalogue). Each user's list is fetched
+    ``k`` plus the largest number of categories any user engaged with, so after
+    engaged categories are removed every user still has ``k`` candidates when
+    that many unengaged categories exist.
     """
     from pyspark.ml.feature import StringIndexer
     from pyspark.ml.recommendation import ALS
@@ -167,7 +169,9 @@ def recommend_categories(logs: DataFrame, k: int = 5, rank: int = 10, seed: int
               maxIter=10, regParam=0.05, alpha=1.0, seed=seed, coldStartStrategy="drop")
     model = als.fit(rated.select("uid", "cid", F.col("affinity_score").cast("float")))
     n_cats = len(indexer.labels)
-    recs = model.recommendForAllUsers(min(n_cats, k + 20)).select("uid", F.explode("recommendations").alias("r"))
+    most_engaged = rated.groupBy("uid").count().agg(F.max("count")).first()[0] or 0
+    recs = model.recommendForAllUsers(min(n_cats, k + most_engaged)).select(
+        "uid", F.explode("recommendations").alias("r"))
     recs = recs.select("uid", F.col("r.cid").alias("cid"), F.col("r.rating").alias("score"))
     fresh = recs.join(rated.select("uid", "cid"), ["uid", "cid"], "left_anti")
     labels = logs.sparkSession.createDataFrame(list(enumerate(indexer.labels)), "cid int, category string")

@@ -61,8 +61,13 @@ def test_recommendations_are_new_categories(spark):
     recs = recommend_categories(logs, k=5)
     engaged = user_affinity(logs).select("user_id", "category")
     assert recs.join(engaged, ["user_id", "category"]).count() == 0
-    per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.max("rank").alias("r")).collect()
-    assert per_user and all(1 <= p["n"] <= 5 and p["r"] == p["n"] for p in per_user)
+    per_user = {p["user_id"]: (p["n"], p["r"]) for p in
+                recs.groupBy("user_id").agg(F.count("*").alias("n"), F.max("rank").alias("r")).collect()}
+    n_categories = engaged.select("category").distinct().count()
+    for row in engaged.groupBy("user_id").count().collect():
+        expected = min(5, n_categories - row["count"])
+        if expected > 0:
+            assert per_user[row["user_id"]] == (expected, expected)
 
 
 def test_every_user_gets_one_segment(spark):
