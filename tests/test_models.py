@@ -59,7 +59,7 @@ def test_recommendations_are_new_categories(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     logs = read_table(spark, tables, "shop_events")
     recs = recommend_categories(logs, k=5)
-    engaged = user_affinity(logs).select("user_id", "category")
+    engaged = user_affinity(logs).where("user_id IS NOT NULL").select("user_id", "category")
     assert recs.join(engaged, ["user_id", "category"]).count() == 0
     per_user = {p["user_id"]: (p["n"], p["r"]) for p in
                 recs.groupBy("user_id").agg(F.count("*").alias("n"), F.max("rank").alias("r")).collect()}
