@@ -281,3 +281,13 @@ def test_text_topic_round_trip(spark):
     run_to_end(q)
     got = sorted(r["value"] for r in spark.sql("SELECT value FROM topic_round_trip").collect())
     assert got == sorted(v for v, _ in PAYLOADS if v is not None and "\n" not in v)
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    import os
+    from eventlens.__main__ import available_jobs, main
+    assert "shop.market_basket" in available_jobs() and "streams.game_totals_stream" in available_jobs()
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = str(tmp_path / "pairs")
+    assert main(["run", "shop.top_pairs", "--tables", tables, "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["rank", "item1", "item2", "frequency"]
