@@ -39,7 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     found = available_jobs()
     if args.command == "list":
         for name, fn in sorted(found.items()):
-            print(f"{name}\t{(fn.__doc__ or '').strip().splitlines()[0]}")
+            summary = (fn.__doc__ or "").strip().splitlines()
+            print(f"{name}\t{summary[0] if summary else ''}")
         return 0
     if args.job not in found:
         parser.error(f"unknown job {args.job!r}; see 'list'")

@@ -23,6 +23,7 @@ PUBLISH_EMIT_TIME = datetime(2025, 4, 1, 12, 34, 56, 789012, tzinfo=timezone.utc
 
 
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored topic record with its decoded event columns (all input columns kept)."""
     return decode_events(read_table(spark, tables_dir, "game_messages"))
 
 
