@@ -217,3 +217,9 @@ def test_stale_scores_match_python(spark, tables):
     got = {r["player_id"]: (r["leaderboard_score"], r["topic_total"])
            for r in game.stale_leaderboard_scores(spark, tables).collect()}
     assert got == want
+
+
+def test_answers_sum_to_valid_records(spark, tables):
+    from pyspark.sql import functions as F
+    valid = game.decode_game_events(spark, tables).where("valid").count()
+    assert game.player_totals(spark, tables).agg(F.sum("answers")).first()[0] == valid
