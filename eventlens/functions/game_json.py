@@ -45,6 +45,17 @@ def single_json_value(text: Column) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
+def duplicate_keys_parse(spark) -> bool:
+    """Whether the session's JSON variant parser keeps repeated keys (last value wins)."""
+    return spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false").lower() == "true"
+
+
+def distinct_top_level_keys(text: Column) -> Column:
+    """True when no key repeats at the top level of a JSON object text."""
+    keys = F.json_object_keys(text)
+    return F.coalesce(F.size(F.array_distinct(keys)) == F.size(keys), F.lit(False))
+
+
 def is_object_text(text: Column) -> Column:
     """For text already known to hold one JSON value: true when that value is an object."""
     return text.rlike(r"^[ \t\r\n]*\{")
@@ -65,6 +76,12 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
     The text is parsed once per record. The decoded fields come out of a
     one-row generator, which keeps later filters on ``valid`` above it: pushed
     below, such a filter would repeat the parse for every field it checks.
+
+    Only a key repeated at the top level makes a record invalid. Sessions
+    built by :func:`eventlens.session.build_session` let the variant parser
+    keep repeated keys, and top-level repeats are then found from the object's
+    key list; with the parser's default setting, repeats at any depth fail
+    the parse and the record is flagged.
     """
     parsed = spread_small_input(raw).withColumn("_payload", F.expr(f"try_parse_json({value_col})"))
 
@@ -79,7 +96,10 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
     error = F.when(F.col(value_col).isNull(), F.lit("null payload")) \
         .when(F.col("_payload").isNull(), F.lit("not JSON or repeated key")) \
         .when(~single_json_value(F.col(value_col)), F.lit("text after the JSON value")) \
-        .when(~is_object_text(F.col(value_col)), F.lit("not a JSON object")) \
+        .when(~is_object_text(F.col(value_col)), F.lit("not a JSON object"))
+    if duplicate_keys_parse(raw.sparkSession):
+        error = error.when(~distinct_top_level_keys(F.col(value_col)), F.lit("repeated top-level key"))
+    error = error \
         .when(~int_ok("score_delta", null_ok=False), F.lit("score_delta is not an integer"))
     for name in STRING_FIELDS:
         error = error.when(~typed_ok(name, "STRING"), F.lit(f"{name} is not a string"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.category import category_of
-from eventlens.functions.game_json import is_object_text, single_json_value
+from eventlens.functions.game_json import (duplicate_keys_parse, distinct_top_level_keys, is_object_text,
+                                           single_json_value)
 from eventlens.sources.tables import spread_small_input
 
 # Defect names, in the order they are tested.
@@ -23,11 +24,13 @@ METADATA_ISSUES = ["null_metadata", "invalid_json", "no_category", "non_string_c
 def with_metadata_issue(logs: DataFrame) -> DataFrame:
     """Add ``issue``: the first defect of the row's product metadata, or null."""
     parsed = spread_small_input(logs).withColumn("_meta", F.expr("try_parse_json(product_metadata)"))
+    top_keys_ok = (distinct_top_level_keys(F.col("product_metadata"))
+                   if duplicate_keys_parse(logs.sparkSession) else F.lit(True))
     cat = F.expr("variant_get(_meta, '$.category', 'variant')")
     cat_text = F.expr("variant_get(_meta, '$.category', 'string')")
     issue = (F.when(F.col("product_metadata").isNull(), F.lit("null_metadata"))
              .when(F.col("_meta").isNull() | ~single_json_value(F.col("product_metadata"))
-                   | ~is_object_text(F.col("product_metadata")), F.lit("invalid_json"))
+                   | ~is_object_text(F.col("product_metadata")) | ~top_keys_ok, F.lit("invalid_json"))
              .when(cat.isNull(), F.lit("no_category"))
              .when(F.schema_of_variant(cat) != "STRING", F.lit("non_string_category"))
              .when(cat_text == "", F.lit("empty_category"))

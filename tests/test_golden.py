@@ -154,7 +154,9 @@ PAYLOADS = [
 
 
 def test_decode_flags_bad_payloads(spark):
-    cases = PAYLOADS + [('  {"score_delta":5}  ', True)]
+    # a key repeated inside a nested value is allowed; only top-level repeats are invalid
+    cases = PAYLOADS + [('  {"score_delta":5}  ', True), ('{"player_id":"p","extra":{"k":1,"k":2}}', True),
+                        ('{"extra":{"k":1},"extra":{"k":2}}', False)]
     df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "offset bigint, value string")
     got = {r["offset"]: r for r in decode_events(df).collect()}
     for i, (_, ok) in enumerate(cases):
@@ -291,3 +293,12 @@ def test_command_line_runs_a_job(spark, tmp_path):
     out = str(tmp_path / "pairs")
     assert main(["run", "shop.top_pairs", "--tables", tables, "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["rank", "item1", "item2", "frequency"]
+
+
+def test_audit_allows_nested_repeats_only(spark):
+    from eventlens.operators.audit import with_metadata_issue
+    texts = ['{"x": {"category": "A", "category": "B"}, "category": "A"}',
+             '{"category": "A", "category": "A"}']
+    df = spark.createDataFrame([(t, "p") for t in texts], "product_metadata string, product_id string")
+    got = [r["issue"] for r in with_metadata_issue(df).collect()]
+    assert got == [None, "invalid_json"]
