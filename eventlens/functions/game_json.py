@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.sources.tables import spread_small_input
-
 STRING_FIELDS = ["type", "player_id", "question_id", "timestamp"]
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 # Event time text: 'YYYY-MM-DDTHH:MM:SS' with an optional fraction of up to six digits, read as UTC.
@@ -83,7 +81,7 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
     key list; with the parser's default setting, repeats at any depth fail
     the parse and the record is flagged.
     """
-    parsed = spread_small_input(raw).withColumn("_payload", F.expr(f"try_parse_json({value_col})"))
+    parsed = raw.withColumn("_payload", F.expr(f"try_parse_json({value_col})"))
 
     def int_ok(name: str, null_ok: bool) -> Column:
         present = _field(name).isNotNull()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.game_json import decode_events, encode_events, valid_events
 from eventlens.operators import game, players, ranking, rooms
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, read_table_for_parsing
 
 # Moment at which live rooms and the recent-player cache are reported.
 REPORT_AS_OF = datetime(2025, 3, 15, 12, 0, 0, tzinfo=timezone.utc)
@@ -24,7 +24,7 @@ PUBLISH_EMIT_TIME = datetime(2025, 4, 1, 12, 34, 56, 789012, tzinfo=timezone.utc
 
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored topic record with its decoded event columns (all input columns kept)."""
-    return decode_events(read_table(spark, tables_dir, "game_messages"))
+    return decode_events(read_table_for_parsing(spark, tables_dir, "game_messages"))
 
 
 def decode_game_events(spark: SparkSession, tables_dir: str) -> DataFrame:

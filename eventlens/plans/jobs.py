@@ -18,7 +18,7 @@ from eventlens.operators.audit import metadata_issue_counts, with_metadata_issue
 from eventlens.operators.ingest import accepted_events, rejected_records, type_event_log
 from eventlens.session import new_run_dir
 from eventlens.sources.csv_files import read_csv_result, read_event_log, write_csv
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, read_table_for_parsing
 
 log = logging.getLogger(__name__)
 
@@ -169,7 +169,7 @@ def cart_abandonment_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metadata_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine defective metadata rows; return rows and products per issue."""
-    return audit_metadata_job(read_table(spark, tables_dir, "shop_events"),
+    return audit_metadata_job(read_table_for_parsing(spark, tables_dir, "shop_events"),
                               new_run_dir(spark, "metadata_audit"))
 
 

@@ -15,7 +15,7 @@ from eventlens.functions.category import category_of
 from eventlens.functions.weights import weight_events
 from eventlens.operators import affinity, basket, carts, profiling
 from eventlens.operators.audit import metadata_issue_counts, with_metadata_issue
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, read_table_for_parsing
 
 SHOP_EVENTS = "shop_events"
 
@@ -239,7 +239,7 @@ def pair_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metadata_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and products per kind of product-metadata defect."""
-    return metadata_issue_counts(with_metadata_issue(_logs(spark, tables_dir)))
+    return metadata_issue_counts(with_metadata_issue(read_table_for_parsing(spark, tables_dir, SHOP_EVENTS)))
 
 
 def shop_log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_table_for_parsing(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read a stored table whose rows need CPU-heavy parsing, spread over the cores."""
+    return spread_small_input(read_table(spark, base_dir, name))
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored table as a file stream with the table's own schema.
@@ -31,11 +36,13 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
 
 
 def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer splits than cores before CPU-heavy parsing.
+    """Spread a table scan that yields fewer splits than cores before CPU-heavy parsing.
 
     A real dataset arrives as many files and is left alone; a table stored as a
-    single small file (one split) would otherwise parse on one core. Only the
-    split count is inspected; no data is read.
+    single small file (one split) would otherwise parse on one core. Meant for a
+    plain scan, such as :func:`read_table` returns: only its split count is
+    inspected and no data is read. (On a frame with shuffles, asking for the
+    split count would run those stages early.)
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming:
