@@ -61,9 +61,9 @@ def approx_top_pairs(logs: DataFrame, k: int = 20, local_k: int = 1000) -> DataF
     cut-off ``tau`` (the next local count). A pair never reported has a total
     of at most the sum of all cut-offs. Only reported pairs whose upper bound
     can still reach the k-th best lower bound are counted exactly (a semi-join
-    against that bounded candidate list). When the k-th exact count is at least
-    the sum of cut-offs the answer is exact; otherwise the job falls back to a
-    full count, so the result is never wrong.
+    against that bounded candidate list). When the k-th exact count exceeds the
+    sum of cut-offs the answer is exact, ties included; otherwise the job falls
+    back to a full count, so the result is never wrong.
     """
     weights = session_pair_weights(basket_counts(logs))
     local = weights.mapInPandas(_local_top(local_k), LOCAL_TOP_SCHEMA).checkpoint(eager=True)
@@ -81,7 +81,7 @@ def approx_top_pairs(logs: DataFrame, k: int = 20, local_k: int = 1000) -> DataF
     order = [F.desc("frequency"), F.asc("item1"), F.asc("item2")]
     top = counted.orderBy(*order).limit(k).checkpoint(eager=True)
     kth_exact = top.agg(F.min("frequency")).first()[0] or 0
-    if top.count() < k or kth_exact < tau_total:
+    if top.count() < k or kth_exact <= tau_total:
         top = pair_frequencies(basket_counts(logs)).orderBy(*order).limit(k)
     return top.select("item1", "item2", F.col("frequency").cast("double").alias("frequency_estimate"))
 
