@@ -36,3 +36,14 @@ def test_matches_sql(spark, sf001, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_hot_session_split_matches_sql(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from eventlens.operators import basket
+    from eventlens.sources.tables import read_table
+    counts = basket.basket_counts(read_table(spark, sf001, "shop_events"))
+    split = (basket.session_pair_weights(counts, hot_products=3).groupBy("item1", "item2")
+             .agg(F.sum("weight").cast("bigint").alias("frequency")))
+    assert_same(split, sf001, shop.MARKET_BASKET_SQL)
