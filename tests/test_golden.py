@@ -21,6 +21,7 @@ T0 = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 @pytest.fixture(scope="module")
 def shop_log(spark):
+    # a made-up shop log for the test: sessions, users, products and metadata are invented
     rows = [
         ("s1", 1, "view", "A", '{"category": "Books"}'),
         ("s1", 1, "cart", "A", '{"category": "Books"}'),
@@ -103,6 +104,7 @@ def test_category_pattern(spark, text, expected):
 
 
 def test_csv_quoting_reads_one_row(spark):
+    # made-up CSV export for the test, with a byte-order mark, CRLF ends and a short record
     folder = tempfile.mkdtemp(prefix="csv-")
     with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
         f.write("﻿timestamp,session_id,user_id,event_type,product_id,price,referrer,user_metadata,product_metadata\r\n"
@@ -132,6 +134,7 @@ def test_csv_export_round_trip_keeps_text(spark):
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
 
 
+# made-up game payloads for the test, several deliberately broken
 PAYLOADS = [
     ('{"type":"answer","player_id":"player_1","question_id":"q_42","correct":true,"response_time_ms":1200,'
      '"score_delta":100}', True),
@@ -202,6 +205,7 @@ def test_global_rank_many_partitions(spark):
 
 
 def test_rooms_admission_and_counts(spark):
+    # made-up room ids, hosts and players for the test
     creates = spark.createDataFrame([("r1", "h", T0)], "room_id string, host_player_id string, created_at timestamp")
     asks = [(1, "r1", "p5", -5), (2, "r1", "p1", 10), (3, "r1", "p1", 20), (4, "r1", "p2", 7199),
             (5, "r1", "p3", 7200), (6, "r9", "p4", 30)]
@@ -219,6 +223,7 @@ def test_rooms_admission_and_counts(spark):
 
 
 def test_registration_and_lookup(spark):
+    # made-up usernames and stored players for the test
     signups = spark.createDataFrame([(1, "kari", T0), (2, "kari", T0)],
                                     "request_id bigint, username string, requested_at timestamp")
     made = players.register_players(signups).collect()
@@ -235,6 +240,7 @@ def test_registration_and_lookup(spark):
 
 
 def test_encode_restamps_and_drops_nulls(spark):
+    # a made-up payload for the test
     df = spark.createDataFrame([('{"type":"answer","n":null,"timestamp":"old","x":{"y":[1,2]}}',)], "value string")
     stamp = F.lit(datetime(2025, 4, 1, 12, 34, 56, 789012, tzinfo=timezone.utc))
     from eventlens.functions.game_json import encode_events
@@ -296,6 +302,7 @@ def test_command_line_runs_a_job(spark, tmp_path):
 
 
 def test_audit_allows_nested_repeats_only(spark):
+    # made-up metadata texts for the test
     from eventlens.operators.audit import with_metadata_issue
     texts = ['{"x": {"category": "A", "category": "B"}, "category": "A"}',
              '{"category": "A", "category": "A"}']

@@ -35,6 +35,7 @@ def test_cart_model_quality_on_held_out(spark):
 
 
 def test_features_ignore_later_rows(spark):
+    # a made-up session for the test
     base = [
         (T0, "s0", 1, "view", "A", 5.0), (T0 + timedelta(seconds=1), "s0", 1, "purchase", "B", 5.0),
         (T0 + timedelta(seconds=2), "s0", 1, "cart", "A", 5.0),

@@ -13,6 +13,7 @@ LOG_SCHEMA = ("timestamp timestamp, session_id string, user_id bigint, event_typ
               "price double, referrer string, user_metadata string, product_metadata string")
 T0 = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
+# generated, made-up log rows, including dirty event types, null keys and broken metadata
 rows = st.lists(st.tuples(
     st.sampled_from(["s1", "s2", "s3", None]),
     st.sampled_from([1, 2, None]),
