@@ -6,6 +6,7 @@ import pytest
 
 from eventlens.sources import keyed_tables
 
+# made-up keyed rows for the test, with a null key
 BATCHES = [
     [("a", 1), ("b", 2)],
     [("a", 5), (None, 7)],
