@@ -2,7 +2,7 @@
 
 All three use Spark ML estimators on features built with DataFrame
 expressions. Feature windows never hold a whole session or user in one task:
-running counts are taken within (session, hour) slices plus per-slice totals
+running counts are taken within (session, minute) slices plus per-slice totals
 carried forward, and history features come from per-day aggregates.
 """
 
@@ -16,7 +16,7 @@ from eventlens.operators.ranking import global_rank
 
 # Referrer groups used as a feature; partner links and anything else share one group each.
 REFERRER_GROUPS = ["direct", "search", "email", "social", "ads"]
-HOUR_MICROS = 3_600_000_000
+MINUTE_MICROS = 60_000_000
 DAY_MICROS = 86_400_000_000
 
 
@@ -30,29 +30,32 @@ def _clean_price(price: Column) -> Column:
     return F.when(ok, F.log1p(price)).otherwise(F.lit(0.0))
 
 
-def cart_examples(logs: DataFrame) -> DataFrame:
+def cart_examples(logs: DataFrame, slice_micros: int = MINUTE_MICROS) -> DataFrame:
     """One row per carted (session, product) with its label and leakage-free features.
 
     Features use only the session's rows strictly before the first cart of the
     product (plus that cart row itself), and per-day history of earlier days:
-    the user's purchases and the product's cart-to-purchase rate.
+    the user's purchases and the product's cart-to-purchase rate. Running
+    counts inside a session are windowed per (session, time slice) and the
+    earlier slices' totals are carried forward, so one very long session is
+    spread over many tasks.
     """
     et = F.col("event_type")
     rows = logs.where(F.col("session_id").isNotNull()).select(
         "session_id", "product_id", "user_id", "price", "referrer", "user_metadata", "event_type",
         F.unix_micros("timestamp").alias("t"))
-    rows = rows.withColumn("hour", F.floor(F.col("t") / HOUR_MICROS)).withColumn(
+    rows = rows.withColumn("slice", F.floor(F.col("t") / F.lit(slice_micros))).withColumn(
         "day", F.floor(F.col("t") / DAY_MICROS))
     is_p = (et == "purchase").cast("long")
     is_v = (et == "view").cast("long")
 
-    # session totals per hour slice, carried forward to later slices
-    slices = rows.groupBy("session_id", "hour").agg(F.sum(is_p).alias("sp"), F.count(F.lit(1)).alias("sn"))
-    before = Window.partitionBy("session_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select("session_id", "hour",
+    # session totals per time slice, carried forward to later slices
+    slices = rows.groupBy("session_id", "slice").agg(F.sum(is_p).alias("sp"), F.count(F.lit(1)).alias("sn"))
+    before = Window.partitionBy("session_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select("session_id", "slice",
                            F.coalesce(F.sum("sp").over(before), F.lit(0)).alias("p_prev"),
                            F.coalesce(F.sum("sn").over(before), F.lit(0)).alias("n_prev"))
-    in_slice = Window.partitionBy("session_id", "hour").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy("session_id", "slice").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
     same_item = Window.partitionBy("session_id", "product_id").orderBy("t").rangeBetween(
         Window.unboundedPreceding, -1)
     feats = (rows.withColumn("p_in", F.coalesce(F.sum(is_p).over(in_slice), F.lit(0)))
@@ -61,11 +64,11 @@ def cart_examples(logs: DataFrame) -> DataFrame:
 
     carted = feats.where(F.col("product_id").isNotNull() & et.isin("cart", "purchase"))
     first_cart = F.min(F.when(et == "cart", F.struct(
-        "t", "hour", "day", "user_id", "price", "referrer", "user_metadata", "p_in", "n_in", "views_before")))
+        "t", "slice", "day", "user_id", "price", "referrer", "user_metadata", "p_in", "n_in", "views_before")))
     ex = carted.groupBy("session_id", "product_id").agg(
         first_cart.alias("c"), F.max(et == "purchase").alias("label")).where(F.col("c").isNotNull())
     ex = ex.select("session_id", "product_id", "label", "c.*")
-    ex = ex.join(slices, ["session_id", "hour"], "left")
+    ex = ex.join(slices, ["session_id", "slice"], "left")
 
     # history from earlier days only
     daily_user = logs.where(F.col("user_id").isNotNull()).groupBy(
