@@ -9,7 +9,6 @@ what tests and single-machine runs use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,11 +64,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` inside the shared work folder."""
-    path = f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh folder name for one run of ``job`` inside the shared work folder.
+
+    Nothing is created here: Spark's writers and stream checkpoints create
+    their folders on whatever file system the path names.
+    """
+    return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def ship_by_value(module_name: str) -> None:
