@@ -33,8 +33,9 @@ def totals_stream(messages: DataFrame, table: str, checkpoint: str, **trigger):
 
 
 def quarantine_stream(messages: DataFrame, path: str, checkpoint: str, **trigger):
-    """Append invalid records with their offset, raw value and reason."""
-    bad = decode_events(messages).where(~F.col("valid")).select("offset", "partition", "value", "error")
+    """Append invalid records with their position (when the source has one), raw value and reason."""
+    position = [c for c in ("offset", "partition") if c in messages.columns]
+    bad = decode_events(messages).where(~F.col("valid")).select(*position, "value", "error")
     return start(bad.writeStream.format("parquet").option("path", path).outputMode("append"),
                  checkpoint, **trigger)
 

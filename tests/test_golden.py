@@ -289,6 +289,16 @@ def test_text_topic_round_trip(spark):
     run_to_end(q)
     got = sorted(r["value"] for r in spark.sql("SELECT value FROM topic_round_trip").collect())
     assert got == sorted(v for v, _ in PAYLOADS if v is not None and "\n" not in v)
+    from eventlens.streaming.game import quarantine_stream, totals_stream
+    from eventlens.sources import keyed_tables
+    run_to_end(totals_stream(read_event_stream(spark, "text", path=f"{folder}/topic"),
+                             f"{folder}/totals", f"{folder}/ck_totals"))
+    run_to_end(quarantine_stream(read_event_stream(spark, "text", path=f"{folder}/topic"),
+                                 f"{folder}/bad", f"{folder}/ck_bad"))
+    totals = {r["player_id"]: (r["total_score"], r["answers"])
+              for r in keyed_tables.read_current(spark, f"{folder}/totals").collect()}
+    assert totals == {"player_1": (75, 2), "player_2": (0, 1), None: (5, 1)}
+    assert spark.read.parquet(f"{folder}/bad").count() == sum(1 for v, ok in PAYLOADS if v is not None and not ok)
 
 
 def test_command_line_runs_a_job(spark, tmp_path):
