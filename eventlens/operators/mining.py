@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.category import category_of
 from eventlens.operators.basket import basket_counts, pair_frequencies, session_pair_weights
-from eventlens.session import ship_by_value, shared_dir
+from eventlens.session import checkpointed, ship_by_value
 
 ship_by_value(__name__)
 
@@ -66,7 +66,7 @@ def approx_top_pairs(logs: DataFrame, k: int = 20, local_k: int = 1000) -> DataF
     back to a full count, so the result is never wrong.
     """
     weights = session_pair_weights(basket_counts(logs))
-    local = weights.mapInPandas(_local_top(local_k), LOCAL_TOP_SCHEMA).checkpoint(eager=True)
+    local = checkpointed(weights.mapInPandas(_local_top(local_k), LOCAL_TOP_SCHEMA))
     taus = local.select("part", "tau").distinct()
     tau_total = taus.agg(F.coalesce(F.sum("tau"), F.lit(0))).first()[0]
     bounds = local.groupBy("item1", "item2").agg(
@@ -79,7 +79,7 @@ def approx_top_pairs(logs: DataFrame, k: int = 20, local_k: int = 1000) -> DataF
              if n_candidates <= 100_000 else weights.join(candidates, ["item1", "item2"], "left_semi"))
     counted = exact.groupBy("item1", "item2").agg(F.sum("weight").alias("frequency"))
     order = [F.desc("frequency"), F.asc("item1"), F.asc("item2")]
-    top = counted.orderBy(*order).limit(k).checkpoint(eager=True)
+    top = checkpointed(counted.orderBy(*order).limit(k))
     kth_exact = top.agg(F.min("frequency")).first()[0] or 0
     if top.count() < k or kth_exact <= tau_total:
         top = pair_frequencies(basket_counts(logs)).orderBy(*order).limit(k)
@@ -96,19 +96,17 @@ def co_purchase_components(pairs: DataFrame, min_frequency: int = 2, max_rounds:
     to keep the plan short. ``component_id`` is the smallest product id in the
     cluster.
     """
-    shared_dir(pairs.sparkSession)
     strong = pairs.where(F.col("frequency") >= min_frequency)
-    edges = strong.select(F.col("item1").alias("src"), F.col("item2").alias("dst")).unionByName(
-        strong.select(F.col("item2").alias("src"), F.col("item1").alias("dst"))).checkpoint(eager=True)
-    labels = edges.select(F.col("src").alias("node")).distinct() \
-        .withColumn("label", F.col("node")).checkpoint(eager=True)
+    edges = checkpointed(strong.select(F.col("item1").alias("src"), F.col("item2").alias("dst")).unionByName(
+        strong.select(F.col("item2").alias("src"), F.col("item1").alias("dst"))))
+    labels = checkpointed(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         offers = edges.join(labels.withColumnRenamed("node", "dst"), "dst") \
             .select(F.col("src").alias("node"), "label").unionByName(labels)
         nearest = offers.groupBy("node").agg(F.min("label").alias("label"))
         hop = nearest.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = nearest.join(hop, "label").select("node", F.least("label", "hop").alias("label"))
-        new = jumped.checkpoint(eager=True)
+        new = checkpointed(jumped)
         changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.affinity import user_affinity
 from eventlens.operators.ranking import global_rank
+from eventlens.session import checkpointed
 
 # Referrer groups used as a feature; partner links and anything else share one group each.
 REFERRER_GROUPS = ["direct", "search", "email", "social", "ads"]
@@ -131,7 +132,7 @@ def train_cart_conversion(logs: DataFrame, model_path: str | None = None):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.functions import vector_to_array
 
-    examples = cart_examples(logs).checkpoint(eager=True)
+    examples = checkpointed(cart_examples(logs))
     train = examples.where(~is_held_out(F.col("session_id")))
     test = examples.where(is_held_out(F.col("session_id")))
     model = cart_conversion_pipeline().fit(train)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.session import shared_dir
+from eventlens.session import checkpointed
 
 ROW_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -34,13 +34,12 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based position under ``order`` with no shared ranks, fully distributed."""
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), ROW_INDEX_BITS)))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = checkpointed(ranged)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = F.coalesce(F.sum("_size").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import affinity, basket, carts, players, profiling, rooms
 from eventlens.operators.audit import metadata_issue_counts, with_metadata_issue
 from eventlens.operators.ingest import accepted_events, rejected_records, type_event_log
-from eventlens.session import new_run_dir
+from eventlens.session import checkpointed, new_run_dir
 from eventlens.sources.csv_files import read_csv_result, read_event_log, write_csv
 from eventlens.sources.tables import read_table, read_table_for_parsing
 
@@ -79,7 +79,7 @@ def ingest_event_logs(spark: SparkSession, csv_path: str, out_dir: str) -> dict:
     quarantine and event tables from one checkpointed copy. Returns the counts
     of read, accepted and rejected records.
     """
-    typed = type_event_log(read_event_log(spark, csv_path)).checkpoint(eager=True)
+    typed = checkpointed(type_event_log(read_event_log(spark, csv_path)))
     accepted_events(typed).write.mode("overwrite").parquet(f"{out_dir}/events")
     rejected_records(typed).write.mode("overwrite").parquet(f"{out_dir}/rejected")
     counts = typed.agg(F.count(F.lit(1)).alias("read"),
@@ -92,7 +92,7 @@ def ingest_event_logs(spark: SparkSession, csv_path: str, out_dir: str) -> dict:
 
 def audit_metadata_job(logs: DataFrame, out_dir: str) -> DataFrame:
     """Quarantine rows with a metadata defect (with the issue) and return counts per issue."""
-    flagged = with_metadata_issue(logs).checkpoint(eager=True)
+    flagged = checkpointed(with_metadata_issue(logs))
     flagged.where(F.col("issue").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return metadata_issue_counts(flagged)
 
@@ -111,7 +111,7 @@ def register_players_job(signups: DataFrame, players_store: str, recent_store: s
         stored = spark.read.parquet(players_store)
     except Exception:  # an empty store has no files yet
         stored = spark.createDataFrame([], "player_id string, username string, total_score bigint")
-    made = players.register_players(signups, existing).checkpoint(eager=True)
+    made = checkpointed(players.register_players(signups, existing))
     fresh = made.join(stored.select("player_id"), "player_id", "left_anti")
     fresh.select("player_id", "username", "total_score").write.mode("append").parquet(players_store)
     ttl = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ttl_seconds))
@@ -124,7 +124,7 @@ def register_players_job(signups: DataFrame, players_store: str, recent_store: s
 
 def room_state_job(creates: DataFrame, joins: DataFrame, out_dir: str) -> DataFrame:
     """Write join decisions, room members and rooms; return player counts per creation."""
-    admitted = rooms.admit_room_joins(joins, creates).checkpoint(eager=True)
+    admitted = checkpointed(rooms.admit_room_joins(joins, creates))
     admitted.select("seq", "room_id", "player_id", "joined_at", "accepted") \
         .write.mode("overwrite").parquet(f"{out_dir}/join_decisions")
     rooms.room_members(admitted).write.mode("overwrite").parquet(f"{out_dir}/room_members")
@@ -194,7 +194,7 @@ def publish_events_job(encoded: DataFrame, topic_path: str) -> DataFrame:
     """
     from eventlens.sources.topics import publish_events
 
-    fixed = encoded.checkpoint(eager=True)
+    fixed = checkpointed(encoded)
     publish_events(fixed, "text", topic_path)
     return fixed
 

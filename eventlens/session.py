@@ -84,3 +84,14 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def checkpointed(df):
+    """``df`` materialised in the shared work folder, with its lineage cut.
+
+    Used where a result is read more than once or built up over rounds, so a
+    lost executor costs a re-read of the saved copy rather than a replay of
+    the whole plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
