@@ -49,11 +49,9 @@ def streaming_market_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
 def game_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-player totals upserted while the game topic streams in; bad records quarantined."""
     run = new_run_dir(spark, "game_totals_stream")
-    source = stream_table(spark, tables_dir, "game_messages")
-    totals = game_streams.totals_stream(source, f"{run}/totals", f"{run}/checkpoint_totals")
-    bad = game_streams.quarantine_stream(source, f"{run}/quarantine", f"{run}/checkpoint_quarantine")
-    run_to_end(totals)
-    run_to_end(bad)
+    q = game_streams.totals_and_quarantine_stream(stream_table(spark, tables_dir, "game_messages"),
+                                                  f"{run}/totals", f"{run}/quarantine", f"{run}/checkpoint")
+    run_to_end(q)
     return keyed_tables.read_current(spark, f"{run}/totals")
 
 

@@ -152,3 +152,12 @@ def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> D
     """Rows of the newest complete :func:`write_batch` folder (with id below ``before``)."""
     ids = [i for i in committed_batches(spark, path, "batches") if before is None or i < before]
     return spark.read.parquet(version_path(path, ids[-1], "batches")) if ids else None
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of every complete :func:`write_batch` folder, or None if there are none."""
+    ids = committed_batches(spark, path, "batches")
+    if not ids:
+        return None
+    return reduce(DataFrame.unionByName,
+                  [spark.read.parquet(version_path(path, i, "batches")) for i in ids])

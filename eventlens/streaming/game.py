@@ -40,6 +40,35 @@ def quarantine_stream(messages: DataFrame, path: str, checkpoint: str, **trigger
                  checkpoint, **trigger)
 
 
+def totals_and_quarantine_stream(messages: DataFrame, table: str, quarantine: str, checkpoint: str,
+                                 **trigger):
+    """One pass per micro-batch: add player totals and quarantine invalid records.
+
+    Each batch is decoded once and kept in memory while it is written twice:
+    its invalid records to ``quarantine/batches/batch_id=N`` and its valid
+    records' sums and counts added to the keyed totals table. Both writes are
+    keyed by the batch id, so a replayed batch replaces its own output.
+    """
+    position = [c for c in ("offset", "partition") if c in messages.columns]
+
+    def handle(batch: DataFrame, bid: int) -> None:
+        decoded = decode_events(batch).persist()
+        try:
+            keyed_tables.write_batch(decoded.where(~F.col("valid")).select(*position, "value", "error"),
+                                     quarantine, bid)
+            increments = player_totals(decoded)
+            keyed_tables.add_version(increments, table, ["player_id"], ["total_score", "answers"], bid)
+        finally:
+            decoded.unpersist()
+
+    return start(messages.writeStream.foreachBatch(handle), checkpoint, **trigger)
+
+
+def read_quarantine(spark, quarantine: str) -> DataFrame | None:
+    """All quarantined records written by :func:`totals_and_quarantine_stream`."""
+    return keyed_tables.read_batches(spark, quarantine)
+
+
 def archive_stream(messages: DataFrame, path: str, checkpoint: str, **trigger):
     """Land raw records unchanged, partitioned by the UTC date they were received.
 

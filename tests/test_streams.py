@@ -241,3 +241,13 @@ def test_replayed_batch_counts_once(spark, sf001, work, job):
         return
     want = {"counts": shop.category_distribution, "basket": shop.market_basket, "totals": game.player_totals}[job]
     _same(keyed_tables.read_current(spark, f"{work}/t"), want(spark, sf001))
+
+
+def test_one_pass_totals_and_quarantine(spark, sf001, work):
+    src = SplitSource(spark, f"{sf001}/game_messages.parquet", parts=5, seed=4)
+    _two_runs(src, lambda s: game_streams.totals_and_quarantine_stream(s, f"{work}/t", f"{work}/q", f"{work}/ck"))
+    _forget_last_commit(f"{work}/ck")
+    run_to_end(game_streams.totals_and_quarantine_stream(src.stream(), f"{work}/t", f"{work}/q", f"{work}/ck"))
+    _same(keyed_tables.read_current(spark, f"{work}/t"), game.player_totals(spark, sf001))
+    bad = game.decode_game_events(spark, sf001).where(~F.col("valid")).select("offset", "error")
+    _same(game_streams.read_quarantine(spark, f"{work}/q").select("offset", "error"), bad)
