@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.category import category_of, is_known
+from eventlens.functions.dates import utc_date, week_start
 from eventlens.functions.weights import event_weight
 
 
@@ -80,3 +81,19 @@ def user_profiles(affinity: DataFrame) -> DataFrame:
 def lookup_user_profiles(profiles: DataFrame, user_ids: DataFrame) -> DataFrame:
     """Profiles of the requested users; unknown users give no row (a semi-join)."""
     return profiles.join(user_ids.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def weekly_category_trends(logs: DataFrame) -> DataFrame:
+    """Per category and week (Monday start, UTC): log rows, distinct users, purchase rows.
+
+    Rows of every event type count; users are distinct non-null ids; purchases
+    are rows whose event type is exactly ``purchase``. Weeks are computed from
+    the UTC calendar date, independent of the session time zone.
+    """
+    monday = week_start(utc_date(F.col("timestamp")))
+    rows = logs.select(category_of(F.col("product_metadata")).alias("category"), monday.alias("week_start"),
+                       "user_id", "event_type")
+    return rows.groupBy("category", "week_start").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_if(F.col("event_type") == "purchase").cast("bigint").alias("purchases"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.dates import utc_date
+
 
 def player_totals(events: DataFrame) -> DataFrame:
     """``player_id, total_score, answers`` over valid decoded events."""
@@ -42,11 +44,6 @@ def hourly_answer_stats(events: DataFrame) -> DataFrame:
              "messages", "answers", "correct_answers", "score_total", "players"))
 
 
-def utc_date(ts) -> F.Column:
-    """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def approx_daily_active_players(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct players per UTC day of the event time (HyperLogLog++)."""
     active = events.where(F.col("valid") & F.col("event_time").isNotNull() & F.col("player_id").isNotNull())

@@ -338,3 +338,15 @@ SELECT session_id, first_view, first_cart, first_purchase,
        CASE WHEN first_purchase >= first_cart THEN (epoch_us(first_purchase) - epoch_us(first_cart)) / 1000000.0 END
          AS cart_to_purchase_seconds
 FROM f"""
+
+
+def weekly_category_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct users and purchases per category and week, to spot rising categories."""
+    return affinity.weekly_category_trends(_logs(spark, tables_dir))
+
+
+WEEKLY_CATEGORY_TRENDS_SQL = f"""
+SELECT category, CAST(date_trunc('week', CAST(timezone('UTC', timestamp) AS DATE)) AS DATE) AS week_start,
+       count(*) AS rows, count(DISTINCT user_id) AS users,
+       CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases
+FROM ({EVENT_CATEGORIES_SQL}) GROUP BY 1, 2"""

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.game_json import decode_events
-from eventlens.operators.game import player_totals, utc_date
+from eventlens.functions.dates import utc_date
+from eventlens.operators.game import player_totals
 from eventlens.operators.ranking import leaderboard_order
 from eventlens.operators.rooms import ROOM_TTL_SECONDS, expires
 from eventlens.sources import keyed_tables

@@ -25,6 +25,7 @@ CASES = [
     ("pair_association_rules", shop.pair_association_rules, shop.PAIR_ASSOCIATION_RULES_SQL),
     ("referrer_conversion", shop.referrer_conversion, shop.REFERRER_CONVERSION_SQL),
     ("session_funnel_timing", shop.session_funnel_timing, shop.SESSION_FUNNEL_TIMING_SQL),
+    ("weekly_category_trends", shop.weekly_category_trends, shop.WEEKLY_CATEGORY_TRENDS_SQL),
 ]
 
 
