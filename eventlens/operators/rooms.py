@@ -115,3 +115,16 @@ def room_id_collisions(creates: DataFrame) -> DataFrame:
         F.max("created_at").alias("last_created_at"),
         F.count_distinct("host_player_id").alias("hosts"))
         .where(F.col("creations") >= 2))
+
+
+def room_fill_timeline(admitted: DataFrame) -> DataFrame:
+    """Accepted joins per minute of each room creation's life (minutes 0 to 119).
+
+    Only minutes with at least one accepted join appear; ``joins`` counts the
+    requests, repeat joins included.
+    """
+    accepted = admitted.where(F.col("accepted"))
+    minute = F.floor((F.unix_micros("joined_at") - F.unix_micros("room_created_at")) / F.lit(60_000_000))
+    return (accepted.groupBy("room_id", F.col("room_created_at").alias("created_at"),
+                             minute.cast("int").alias("minute"))
+            .agg(F.count(F.lit(1)).alias("joins")))

@@ -145,6 +145,13 @@ def room_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rooms.room_occupancy(creates, admitted)
 
 
+def room_fill_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted joins per minute of each room's two-hour life."""
+    admitted = rooms.admit_room_joins(read_table(spark, tables_dir, "room_joins"),
+                                      read_table(spark, tables_dir, "room_creates"))
+    return rooms.room_fill_timeline(admitted)
+
+
 def live_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rooms still alive at the report time."""
     return rooms.live_rooms(read_table(spark, tables_dir, "room_creates"), REPORT_AS_OF)
@@ -228,3 +235,14 @@ FROM room_creates GROUP BY room_id HAVING count(DISTINCT created_at) >= 2"""
 
 LEADERBOARD_UPDATE_FEED_SQL = """
 SELECT seq, data FROM channel_messages WHERE channel = 'leaderboard:updates' AND type = 'message'"""
+
+ROOM_FILL_TIMELINE_SQL = """
+WITH c AS (SELECT DISTINCT room_id, created_at FROM room_creates),
+m AS (SELECT j.seq, j.room_id, j.joined_at, max(c.created_at) AS created_at
+      FROM room_joins j JOIN c ON c.room_id = j.room_id AND c.created_at <= j.joined_at
+       AND j.joined_at < c.created_at + INTERVAL 7200 SECOND
+      GROUP BY j.seq, j.room_id, j.joined_at)
+SELECT room_id, created_at,
+       CAST(floor((epoch_us(joined_at) - epoch_us(created_at)) / 60000000) AS INTEGER) AS minute,
+       count(*) AS joins
+FROM m GROUP BY 1, 2, 3"""

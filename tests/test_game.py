@@ -23,6 +23,7 @@ SQL_CASES = [
     ("room_lifecycle", game.room_lifecycle, game.ROOM_LIFECYCLE_SQL),
     ("live_rooms", game.live_rooms, game.LIVE_ROOMS_SQL),
     ("room_id_collisions", game.room_id_collisions, game.ROOM_ID_COLLISIONS_SQL),
+    ("room_fill_timeline", game.room_fill_timeline, game.ROOM_FILL_TIMELINE_SQL),
     ("leaderboard_update_feed", game.leaderboard_update_feed_batch, game.LEADERBOARD_UPDATE_FEED_SQL),
 ]
 
