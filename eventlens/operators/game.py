@@ -126,3 +126,26 @@ def score_mismatches(scores: DataFrame, totals: DataFrame) -> DataFrame:
     return both.where(differs).select(
         "player_id", "leaderboard_score", "topic_total",
         (F.col("leaderboard_score") - F.col("topic_total")).alias("difference"))
+
+
+def question_difficulty(events: DataFrame) -> DataFrame:
+    """Per question: share of correct answers and the mean correct rate of its players.
+
+    A player's correct rate is over all of their valid answers (type exactly
+    ``answer``, ``correct`` true counts, anything else does not). A question
+    answered correctly less often than its players usually manage is hard; one
+    whose players are weak overall is not. Players' rates are one row per
+    player, joined back to the distinct (question, player) pairs.
+    """
+    answers = events.where(F.col("valid") & (F.col("type") == "answer") & F.col("question_id").isNotNull())
+    ok = F.coalesce(F.col("correct"), F.lit(False)).cast("int")
+    per_question = answers.groupBy("question_id").agg(
+        F.count(F.lit(1)).alias("answers"), F.avg(ok).alias("correct_share"))
+    known = answers.where(F.col("player_id").isNotNull())
+    rates = known.groupBy("player_id").agg(F.avg(ok).alias("player_rate"))
+    pairs = known.select("question_id", "player_id").distinct()
+    skill = pairs.join(rates, "player_id").groupBy("question_id").agg(
+        F.avg("player_rate").alias("players_mean_rate"), F.count(F.lit(1)).alias("players"))
+    return per_question.join(skill, "question_id", "left").select(
+        "question_id", "answers", "correct_share", "players_mean_rate",
+        F.coalesce(F.col("players"), F.lit(0)).cast("bigint").alias("players"))

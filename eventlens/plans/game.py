@@ -49,6 +49,11 @@ def hourly_answer_stats_batch(spark: SparkSession, tables_dir: str) -> DataFrame
     return game.hourly_answer_stats(decoded_messages(spark, tables_dir))
 
 
+def question_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per question: correct share against the usual correct rate of the players who answered it."""
+    return game.question_difficulty(decoded_messages(spark, tables_dir))
+
+
 def player_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest run of consecutive correct answers per player, in event-time order."""
     return game.answer_streaks(decoded_messages(spark, tables_dir))

@@ -224,3 +224,31 @@ def test_answers_sum_to_valid_records(spark, tables):
     from pyspark.sql import functions as F
     valid = game.decode_game_events(spark, tables).where("valid").count()
     assert game.player_totals(spark, tables).agg(F.sum("answers")).first()[0] == valid
+
+
+def test_question_difficulty_matches_python(spark, tables):
+    answers = []
+    for _, value in _messages(tables):
+        ok, f = decode(value)
+        if ok and f["type"] == "answer" and f["question_id"] is not None:
+            answers.append((f["question_id"], f["player_id"], 1 if f["correct"] is True else 0))
+    by_player = defaultdict(list)
+    for q, p, c in answers:
+        if p is not None:
+            by_player[p].append(c)
+    rate = {p: sum(v) / len(v) for p, v in by_player.items()}
+    by_q = defaultdict(list)
+    players_q = defaultdict(set)
+    for q, p, c in answers:
+        by_q[q].append(c)
+        if p is not None:
+            players_q[q].add(p)
+    got = {r["question_id"]: r for r in game.question_difficulty(spark, tables).collect()}
+    assert set(got) == set(by_q)
+    for q, cs in by_q.items():
+        r = got[q]
+        assert r["answers"] == len(cs) and abs(r["correct_share"] - sum(cs) / len(cs)) < 1e-9
+        ps = players_q[q]
+        assert r["players"] == len(ps)
+        if ps:
+            assert abs(r["players_mean_rate"] - sum(rate[p] for p in ps) / len(ps)) < 1e-9
