@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import jaccard_join, line_dedup, piece_codec, quality, source_mix
+from eventlens.llm import (
+    fuzzy_passages,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    nearest,
+    piece_codec,
+    quality,
+    source_mix,
+    surrogates,
+)
 from eventlens.sources.tables import read_table
 
 KEEP_SCORE = 0.3
@@ -46,3 +56,30 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (documents.select("doc_id", piece_codec.encode_text(F.col("text"), pieces).alias("ids"))
             .select("doc_id", F.size("ids").alias("n_ids"), "ids",
                     piece_codec.decode_ids(F.col("ids"), pieces).alias("decoded")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every text, learnt from two thirds of the ids that have one."""
+    documents = read_table(spark, tables_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 3
+    samples = language_id.language_samples(documents.where(fold != 1))
+    return (documents.select("doc_id", F.coalesce(fold == 1, F.lit(False)).alias("held_out"),
+                             language_id.identify_language(F.col("text"), samples).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    return nearest.nearest_neighbours(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: str = "change me") -> DataFrame:
+    """Every text with personal data and secrets replaced; ``key`` should be kept secret."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(documents, key, count_col="replaced")
+
+
+def fuzzy_passages_between_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, with small edits allowed."""
+    return fuzzy_passages.shared_passages(read_table(spark, tables_dir, "documents"))
