@@ -209,11 +209,11 @@ def keep_one_per_class(documents: DataFrame, id_col: str = "doc_id", text_col: s
     rows = checkpointed(_classes(documents, id_col, text_col, width, percent).where("size > 0"))
     first = rows.groupBy("component").agg(F.min(F.struct("id", "version")).alias("first"))
     later = (rows.join(first, "component").where(~F.struct("id", "version").eqNullSafe(F.col("first")))
-             .select(F.col("id").alias("later_id"), F.col("version").alias("later_version")).distinct())
-    keyed = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
+             .select(F.xxhash64("id").alias("id"), "version").distinct())
+    # hashes have no nulls, so that the texts are shuffled once for both steps
+    keyed = documents.select(F.xxhash64(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
                              F.struct("*").alias("row"))
-    same = F.col("id").eqNullSafe(F.col("later_id")) & (F.col("version") == F.col("later_version"))
-    return keyed.join(later, same, "left_anti").dropDuplicates(["id", "version"]).select("row.*")
+    return keyed.join(later, ["id", "version"], "left_anti").dropDuplicates(["id", "version"]).select("row.*")
 
 
 ship_by_value(__name__)
