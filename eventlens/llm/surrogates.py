@@ -32,7 +32,7 @@ TITLE_LEAD = {gender: r"(?:" + "|".join(titles) + r")\.?\s" for gender, titles i
 # one alternative per kind; the first that matches at a place wins
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": r"\b" + SECRET_LEAD + r"[^\s\"']{8,}",
+    "secret": r"\b" + SECRET_LEAD + r"[^\s\"']{7,}[^\s\"'.,;:!?)]",
     "name": r"\b(?:" + "|".join(TITLE_LEAD.values()) + r")\p{Lu}[\p{L}'-]+(?:\s\p{Lu}[\p{L}'-]+)?",
     "access key": r"\bA[KS]IA[A-Z0-9]{16}\b|\b[0-9a-f]{32,64}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
