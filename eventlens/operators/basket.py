@@ -45,7 +45,8 @@ def session_pair_weights(counts: DataFrame, hot_products: int = HOT_SESSION_PROD
 
     ``weight`` is ``n1 * n2``, the number of row pairs the two products form.
     """
-    sized = counts.withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("session_id")))
+    # sizes are summed up before the shuffle, so a hot session is not gathered to be counted
+    sized = counts.join(counts.groupBy("session_id").agg(F.count(F.lit(1)).alias("m")), "session_id")
     left = sized.select("session_id", F.col("product_id").alias("item1"), F.col("n").alias("n1"), "m")
     right = sized.select("session_id", F.col("product_id").alias("item2"), F.col("n").alias("n2"), "m")
 
@@ -60,15 +61,17 @@ def session_pair_weights(counts: DataFrame, hot_products: int = HOT_SESSION_PROD
              .withColumn("salt", F.explode(F.sequence(F.lit(0), splits - 1))).drop("m"))
     hot = hot_l.join(hot_r, ["session_id", "salt"]).where(F.col("item1") < F.col("item2")).drop("salt")
 
-    cols = ["session_id", "item1", "item2", (F.col("n1") * F.col("n2")).alias("weight")]
+    cols = ["session_id", "item1", "item2", (F.col("n1") * F.col("n2")).alias("weight"), "n1", "n2"]
     return cold.select(*cols).unionByName(hot.select(*cols))
 
 
 def session_item_pairs(logs: DataFrame) -> DataFrame:
     """One ``session_id, item1, item2`` row per pair of purchase rows with item1 < item2."""
-    pairs = session_pair_weights(basket_counts(logs))
-    return pairs.select("session_id", "item1", "item2",
-                        F.explode(F.array_repeat(F.lit(0), F.col("weight").cast("int"))).alias("_r")).drop("_r")
+    pairs = session_pair_weights(basket_counts(logs)).select("session_id", "item1", "item2", "n1", "n2")
+    # one count after the other: their product can be larger than any array
+    for count in ("n1", "n2"):
+        pairs = pairs.withColumn("_row", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(count)))).drop("_row")
+    return pairs.drop("n1", "n2")
 
 
 def pair_frequencies(counts: DataFrame, name: str = "frequency") -> DataFrame:

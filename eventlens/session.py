@@ -2,14 +2,11 @@
 
 Jobs that write state (streaming checkpoints, published tables, lineage cuts)
 need a folder every executor can reach. On a cluster that is the folder named by
-``spark.checkpoint.dir``; it is read from the session, never invented. Only a
-local-mode session without that setting gets a private scratch folder, which is
-what tests and single-machine runs use.
+``spark.checkpoint.dir``; it is read from the session, never invented.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,27 +37,18 @@ def build_session(app_name: str = "eventlens", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide work folder: ``spark.checkpoint.dir`` from the session.
+    """The cluster-wide work folder: ``spark.checkpoint.dir``, or the context's checkpoint folder.
 
-    A local-mode session without the setting gets a new private folder, and the
-    setting is filled in so later calls and ``DataFrame.checkpoint`` agree. A
-    cluster session without it is an error: a machine-local folder would not be
+    A session without either is an error: a folder of this machine would not be
     visible to other executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    local = tempfile.mkdtemp(prefix="eventlens-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

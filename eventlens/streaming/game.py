@@ -133,52 +133,23 @@ def read_hourly_stats(spark, counts_table: str, players_table: str) -> DataFrame
                       F.coalesce(F.col("players"), F.lit(0)).cast("bigint").alias("players"))
 
 
-def _ahead_of(score: float, player_id: str):
-    """Rows before (score, player_id) in leaderboard order: higher score, then higher id."""
-    return (F.col("score") > F.lit(score)) | ((F.col("score") == F.lit(score))
-                                              & (F.col("player_id") > F.lit(player_id)))
-
-
 def leaderboard_stream(writes: DataFrame, scores_table: str, top_table: str, checkpoint: str,
-                       top: int = 10, buffer: int = 100, **trigger):
+                       top: int = 10, **trigger):
     """Keep each player's latest score in state and publish the top ``top`` per batch.
 
     Streaming aggregation holds the latest (seq, score) per player; each batch
-    upserts the changed players into the current-score table. The published
-    ranking comes from an exact buffer of the best ``buffer`` players: every
-    player outside it is at or behind its last entry, so merging the batch's
-    changed players into it and keeping those still ahead of that entry gives
-    the true head. Only when fewer than ``top`` remain ahead is the head
-    re-ranked from the whole current-score table.
+    upserts the changed players into the current-score table and ranks that
+    table. Every task keeps only its own best ``top`` players for the ranking.
     """
     latest = writes.groupBy("player_id").agg(F.max_by("score", "seq").alias("score"),
                                              F.max("seq").alias("last_seq"))
     order = leaderboard_order()
-    buffer_table = f"{top_table.rstrip('/')}_buffer"
 
     def publish(df, bid):
-        spark = df.sparkSession
         keyed_tables.upsert_version(df, scores_table, ["player_id"], bid)
-        changed = df.select("player_id", "score")
-        prev = keyed_tables.latest_batch(spark, buffer_table, before=bid)
-        prev_rows = prev.orderBy(*order).collect() if prev is not None else []
-        kept = (spark.createDataFrame(prev_rows, "player_id string, score double")
-                .join(changed.select("player_id"), "player_id", "left_anti")) if prev_rows else None
-        cands = changed if kept is None else kept.unionByName(changed)
-        if len(prev_rows) < buffer:
-            head = cands.orderBy(*order).limit(buffer)
-        else:
-            last = prev_rows[-1]
-            ahead = cands.where(_ahead_of(last["score"], last["player_id"]))
-            if ahead.limit(top).count() >= top:
-                head = ahead.orderBy(*order).limit(buffer)
-            else:
-                scores = keyed_tables.read_current(spark, scores_table).select("player_id", "score")
-                head = scores.orderBy(*order).limit(buffer)
-        keyed_tables.write_batch(head, buffer_table, bid)
-        stored = keyed_tables.latest_batch(spark, buffer_table)
+        scores = keyed_tables.read_current(df.sparkSession, scores_table)
         rank = F.row_number().over(Window.orderBy(*order))
-        ranked = stored.orderBy(*order).limit(top).select("player_id", rank.cast("bigint").alias("rank"), "score")
+        ranked = scores.orderBy(*order).limit(top).select("player_id", rank.cast("bigint").alias("rank"), "score")
         keyed_tables.write_batch(ranked, top_table, bid)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(publish)

@@ -193,12 +193,14 @@ def test_session_increments_add_up_to_pair_counts(monkeypatch, small_cells):
     assert totals == want
 
 
-def test_leaderboard_buffer_survives_drops(spark, work):
-    # made-up writes: the leaders later drop below players outside the buffer
+def test_leaderboard_survives_drops(spark, work):
+    # made-up writes: the leaders drop below all others, a few or many at a time
     src_dir = tempfile.mkdtemp(prefix="lb-src-")
     batches = [
         [(i, f"p{i:02d}", float(100 - i)) for i in range(30)],
-        [(100 + i, f"p{i:02d}", -1.0) for i in range(12)],
+        [(100, "p00", -1.0)],
+        [(101 + i, f"p{i + 1:02d}", -1.0) for i in range(3)],
+        [(110 + i, f"p{i + 4:02d}", -1.0) for i in range(12)],
         [(200, "p29", 500.0), (201, "zz", 99.0)],
     ]
     schema = "seq bigint, player_id string, score double"
@@ -206,7 +208,7 @@ def test_leaderboard_buffer_survives_drops(spark, work):
     for n, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src_dir)
         stream = spark.readStream.schema(schema).parquet(src_dir)
-        run_to_end(game_streams.leaderboard_stream(stream, f"{work}/s", f"{work}/top", f"{work}/ck", buffer=15))
+        run_to_end(game_streams.leaderboard_stream(stream, f"{work}/s", f"{work}/top", f"{work}/ck"))
         everything = spark.createDataFrame([r for b in batches[:n + 1] for r in b], schema)
         want = ranking.leaderboard(ranking.current_scores(everything), top=10)
         _same(keyed_tables.latest_batch(spark, f"{work}/top"), want)
