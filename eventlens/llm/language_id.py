@@ -79,7 +79,8 @@ def language_samples(documents: DataFrame, text_col: str = "text", lang_col: str
     counts = known.groupBy("lang").agg(F.count("*").alias("rows"))
     # twice as many as needed pass by their hash, so that the ranking below is small for any language
     share = F.lit(2.0 * texts) / F.col("rows")
-    drawn = known.join(counts, "lang").where(F.pmod(F.col("draw"), F.lit(1 << 32)) < share * (1 << 32))
+    # the counts are one row per language, far less than the samples that the driver holds anyway
+    drawn = known.join(F.broadcast(counts), "lang").where(F.pmod(F.col("draw"), F.lit(1 << 32)) < share * (1 << 32))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     rows = drawn.withColumn("rank", rank).where(F.col("rank") <= texts).orderBy("lang", "rank").collect()
     samples: dict[str, list[str]] = {}
