@@ -116,7 +116,9 @@ def likeness(a: Column, b: Column) -> Column:
     def product(x: Column, y: Column) -> Column:
         return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, z: total + z)
 
-    ca, cb = centred(a), centred(b)
-    size = F.sqrt(product(ca, ca) * product(cb, cb))
-    cosine = F.when(size > 0, product(ca, cb) / size).otherwise(0.0)
-    return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), cosine)))
+    def cosine(both: Column) -> Column:
+        size = F.sqrt(product(both[0], both[0]) * product(both[1], both[1]))
+        return F.coalesce(F.try_divide(product(both[0], both[1]), size), F.lit(0.0))
+
+    near = _let(F.array(centred(a), centred(b)), cosine)
+    return F.when(a == b, 1.0).when(a.isNotNull() & b.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), near)))
