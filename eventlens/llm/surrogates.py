@@ -129,7 +129,9 @@ def _surrogate(entity: Column, kind: Column, draws: Column) -> Column:
            .when(entity.rlike("^A[KS]IA"), _like(entity, draws, fixed=4)))
     for group, name in names:
         out = out.when(kind == group, name)
-    return out.otherwise(_like(entity, draws))
+    # a secret of hardly anything but symbols, such as asterisks, would have too few surrogates in its own format
+    few = F.length(F.regexp_replace(entity, r"[^\p{L}0-9]", "")) < 6
+    return out.otherwise(_like(F.when(few, F.regexp_replace(entity, r"[^\p{L}0-9]", "x")).otherwise(entity), draws))
 
 
 def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text",

@@ -167,6 +167,14 @@ def test_surrogates_keep_format_and_coreference(spark):
     assert [r.text for r in new[1:]] == [None, ""]
 
 
+def test_secrets_of_symbols_get_surrogates_too(spark):
+    # invented secrets; one is masked already
+    rows = [(1, "password=**********"), (2, "token: --a--------"), (3, "password=**********")]
+    new = [r.text for r in surrogates.replace_personal_data(frame(spark, rows), "key").orderBy("doc_id").collect()]
+    assert re.fullmatch(r"password=[a-z]{10}", new[0]) and new[2] == new[0]
+    assert re.fullmatch(r"token: [a-z]{11}", new[1])
+
+
 def test_shared_passages_with_edits_are_found(spark):
     passage = prose(9, 80).split()
     edited = [*passage[:40], "changed", *passage[41:]]
