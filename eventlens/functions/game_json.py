@@ -7,7 +7,7 @@ known fields have the types of the event schema: ``type``, ``player_id``,
 ``score_delta``, when present, an integer (a number written without fraction or
 exponent; null or text is invalid). Extra keys are allowed and ignored.
 
-The text is parsed once into a variant value; its per-field types come from
+The known fields are parsed once into variant values; their types come from
 ``schema_of_variant``. An integer must also be written as digits, which the raw
 token shows (the variant form stores ``1.0`` as a whole decimal).
 """
@@ -22,12 +22,17 @@ INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 # Event time text: 'YYYY-MM-DDTHH:MM:SS' with an optional fraction of up to six digits, read as UTC.
 EVENT_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
+PAYLOAD_FIELDS = [*STRING_FIELDS, "correct", "response_time_ms", "score_delta"]
+# Strict JSON: the defaults also accept single quotes and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+               "columnNameOfCorruptRecord": "_broken"}
+
 DECODED_COLUMNS = ["valid", "type", "player_id", "question_id", "correct", "response_time_ms",
                    "score_delta", "event_time", "error"]
 
 
 def _field(name: str) -> Column:
-    return F.expr(f"variant_get(_payload, '$.{name}', 'variant')")
+    return F.col(f"_payload.{name}")
 
 
 def _kind(name: str) -> Column:
@@ -37,15 +42,22 @@ def _kind(name: str) -> Column:
 def single_json_value(text: Column) -> Column:
     """True when the text holds exactly one JSON value and nothing after it.
 
-    The variant parser stops after the first value; wrapping the text in an
-    array and counting its elements also rejects trailing text.
+    JSON functions stop after the first value, so the text is counted as an array
+    element: alone, and with another one after it, which a text that closes the
+    array itself would hide.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
+
 
+def json_fields(text: Column, names: list[str], sql_type: str = "variant") -> Column:
+    """Some top-level fields of a JSON object; ``_broken`` is set where they cannot be parsed.
 
-def duplicate_keys_parse(spark) -> bool:
-    """Whether the session's JSON variant parser keeps repeated keys (last value wins)."""
-    return spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false").lower() == "true"
+    Other fields are checked but not built, so keys repeated inside them do no
+    harm. A missing field is null, a JSON null is a variant null.
+    """
+    return F.from_json(text, ", ".join(f"{n} {sql_type}" for n in names) + ", _broken string", STRICT_JSON)
 
 
 def distinct_top_level_keys(text: Column) -> Column:
@@ -75,13 +87,10 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
     one-row generator, which keeps later filters on ``valid`` above it: pushed
     below, such a filter would repeat the parse for every field it checks.
 
-    Only a key repeated at the top level makes a record invalid. Sessions
-    built by :func:`eventlens.session.build_session` let the variant parser
-    keep repeated keys, and top-level repeats are then found from the object's
-    key list; with the parser's default setting, repeats at any depth fail
-    the parse and the record is flagged.
+    Only a key repeated at the top level makes a record invalid; repeats inside
+    the values of extra keys do not.
     """
-    parsed = raw.withColumn("_payload", F.expr(f"try_parse_json({value_col})"))
+    parsed = raw.withColumn("_payload", json_fields(F.col(value_col), PAYLOAD_FIELDS))
 
     def int_ok(name: str, null_ok: bool) -> Column:
         present = _field(name).isNotNull()
@@ -92,12 +101,10 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
         return _field(name).isNull() | _kind(name).isin("VOID", kind)
 
     error = F.when(F.col(value_col).isNull(), F.lit("null payload")) \
-        .when(F.col("_payload").isNull(), F.lit("not JSON or repeated key")) \
-        .when(~single_json_value(F.col(value_col)), F.lit("text after the JSON value")) \
-        .when(~is_object_text(F.col(value_col)), F.lit("not a JSON object"))
-    if duplicate_keys_parse(raw.sparkSession):
-        error = error.when(~distinct_top_level_keys(F.col(value_col)), F.lit("repeated top-level key"))
-    error = error \
+        .when(~single_json_value(F.col(value_col)), F.lit("not one JSON value")) \
+        .when(~is_object_text(F.col(value_col)), F.lit("not a JSON object")) \
+        .when(~distinct_top_level_keys(F.col(value_col)), F.lit("repeated top-level key")) \
+        .when(F.col("_payload._broken").isNotNull(), F.lit("not JSON")) \
         .when(~int_ok("score_delta", null_ok=False), F.lit("score_delta is not an integer"))
     for name in STRING_FIELDS:
         error = error.when(~typed_ok(name, "STRING"), F.lit(f"{name} is not a string"))
@@ -107,7 +114,7 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
     ok = F.col("_error").isNull()
 
     def get(name: str, sql_type: str) -> Column:
-        return F.when(ok, F.expr(f"variant_get(_payload, '$.{name}', '{sql_type}')"))
+        return F.when(ok, F.expr(f"variant_get(_payload.{name}, '$', '{sql_type}')"))
 
     fields = F.struct(
         ok.alias("valid"),
@@ -116,9 +123,9 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
         get("question_id", "string").alias("question_id"),
         get("correct", "boolean").alias("correct"),
         get("response_time_ms", "bigint").alias("response_time_ms"),
-        F.when(ok, F.coalesce(F.expr("variant_get(_payload, '$.score_delta', 'bigint')"),
+        F.when(ok, F.coalesce(F.expr("variant_get(_payload.score_delta, '$', 'bigint')"),
                               F.lit(0).cast("bigint"))).alias("score_delta"),
-        F.when(ok, parse_event_time(F.expr("variant_get(_payload, '$.timestamp', 'string')"))).alias("event_time"),
+        F.when(ok, parse_event_time(F.expr("variant_get(_payload.timestamp, '$', 'string')"))).alias("event_time"),
         F.col("_error").alias("error"),
     )
     return checked.select(*raw.columns, F.inline(F.array(fields)))

@@ -15,18 +15,16 @@ def lookup_players(players: DataFrame, ids: DataFrame, strict: bool = False) ->
     """``player_id, found, username, total_score`` per requested id.
 
     A missing stored score reads as 0. In strict mode any unknown id fails the
-    job with ``Player not found``.
+    call with ``Player not found``, whatever is done with its result.
     """
+    if strict and not ids.join(players, "player_id", "left_anti").isEmpty():
+        raise LookupError(PLAYER_NOT_FOUND)
     stored = players.select("player_id", "username", "total_score", F.lit(True).alias("_hit"))
     joined = ids.select("player_id").distinct().join(stored, "player_id", "left")
     found = F.col("_hit").isNotNull()
-    out = joined.select(
+    return joined.select(
         "player_id", found.alias("found"), "username",
         F.when(found, F.coalesce(F.col("total_score"), F.lit(0))).cast("bigint").alias("total_score"))
-    if strict:
-        out = out.withColumn("found", F.when(F.col("found"), F.lit(True))
-                             .otherwise(F.raise_error(F.lit(PLAYER_NOT_FOUND)).cast("boolean")))
-    return out
 
 
 def new_player_id(key) -> F.Column:

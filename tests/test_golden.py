@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.category import category_of
 from eventlens.functions.game_json import decode_events
 from eventlens.operators import affinity, basket, carts, game, players, ranking, rooms
+from eventlens.operators.audit import with_metadata_issue
 from eventlens.sources.csv_files import read_csv_result, read_event_log, write_csv
 
 LOG_SCHEMA = ("timestamp timestamp, session_id string, user_id bigint, event_type string, product_id string, "
@@ -236,7 +237,33 @@ def test_registration_and_lookup(spark):
     got = {r["player_id"]: (r["found"], r["total_score"]) for r in players.lookup_players(stored, asks).collect()}
     assert got == {"p1": (True, 0), "p2": (True, 7), "nope": (False, None)}
     with pytest.raises(Exception, match="Player not found"):
-        players.lookup_players(stored, asks, strict=True).collect()
+        players.lookup_players(stored, asks, strict=True).count()
+
+
+def test_json_rules_do_not_depend_on_the_session(spark):
+    # made-up payloads for the test
+    payloads = {
+        '{"type": "a"}': True, '{"type": "a"}]': False, '{"type": "a"} ] junk': False, '{"type": "a"} {}': False,
+        '{"extra": {"k": 1, "k": 2}}': True, '{"type": "a", "type": "b"}': False, "{'type': 'a'}": False,
+        '{"extra": NaN}': False, '[{"type": "a"}]': False, '{"score_delta": null}': False, '{"type": null}': True,
+        '{"score_delta": 1.0}': False, "": False,
+    }
+    metadata = {
+        '{"category": "A"}': None, '{"category": "A"}]': "invalid_json", '{"category": "A", "category": "A"}': "invalid_json",
+        '{"category": {"k": 1, "k": 2}}': "non_string_category", '{"x": {"k": 1, "k": 2}, "category": "A"}': None,
+        "{'category': {\"k\": 1, \"k\": 2}}": "invalid_json", '{"category": null}': "non_string_category",
+        "{}": "no_category",
+    }
+    before = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    try:
+        for setting in ("true", "false"):
+            spark.conf.set("spark.sql.variant.allowDuplicateKeys", setting)
+            decoded = decode_events(spark.createDataFrame([(p,) for p in payloads], "value string")).collect()
+            assert {r["value"]: r["valid"] for r in decoded} == payloads
+            audited = with_metadata_issue(spark.createDataFrame([(m,) for m in metadata], "product_metadata string"))
+            assert {r["product_metadata"]: r["issue"] for r in audited.collect()} == metadata
+    finally:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", before)
 
 
 def test_encode_restamps_and_drops_nulls(spark):
