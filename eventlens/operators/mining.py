@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.category import category_of
-from eventlens.operators.basket import basket_counts, pair_frequencies, session_pair_weights
-from eventlens.session import checkpointed, ship_by_value
-
-ship_by_value(__name__)
-
-LOCAL_TOP_SCHEMA = "item1 string, item2 string, local_count bigint, part int, tau bigint"
+from eventlens.operators.basket import basket_counts, pair_frequencies
+from eventlens.session import checkpointed
 
 
 def approx_category_reach(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -25,68 +19,29 @@ def approx_category_reach(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy("category").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
 
 
-def _local_top(local_k: int, compact_rows: int = 2_000_000):
-    """Per-partition pair sums, merged batch by batch; yields the heaviest ``local_k``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        totals = None
-        pending, pending_rows = [], 0
-        for b in batches:
-            pending.append(b.groupby(["item1", "item2"])["weight"].sum())
-            pending_rows += len(pending[-1])
-            if pending_rows >= compact_rows:
-                merged = pd.concat(pending if totals is None else [totals, *pending])
-                totals = merged.groupby(level=[0, 1]).sum()
-                pending, pending_rows = [], 0
-        if pending:
-            merged = pd.concat(pending if totals is None else [totals, *pending])
-            totals = merged.groupby(level=[0, 1]).sum()
-        if totals is None or totals.empty:
-            return
-        ordered = totals.sort_values(ascending=False, kind="stable")
-        head = ordered.head(local_k)
-        tau = int(ordered.iloc[local_k]) if len(ordered) > local_k else 0
-        yield pd.DataFrame({"item1": head.index.get_level_values(0), "item2": head.index.get_level_values(1),
-                            "local_count": head.to_numpy(dtype="int64"), "part": part, "tau": tau})
-    return run
-
-
-def approx_top_pairs(logs: DataFrame, k: int = 20, local_k: int = 1000) -> DataFrame:
-    """The ``k`` most frequent bought-together pairs without counting every pair globally.
-
-    A distributed threshold top-k: each partition of per-session pair weights
-    sums its own pairs and reports only its ``local_k`` heaviest with its
-    cut-off ``tau`` (the next local count). A pair never reported has a total
-    of at most the sum of all cut-offs. Only reported pairs whose upper bound
-    can still reach the k-th best lower bound are counted exactly (a semi-join
-    against that bounded candidate list). When the k-th exact count exceeds the
-    sum of cut-offs the answer is exact, ties included; otherwise the job falls
-    back to a full count, so the result is never wrong.
+def approx_top_pairs(logs: DataFrame, k: int = 20, probe: int = 300) -> DataFrame:
+    """The ``k`` most frequent bought-together pairs without counting every pair.
+
+    A product's pairs cannot be more frequent than its purchases times the
+    largest purchase count of the same session, summed over sessions. The pairs
+    among the ``probe`` products with the largest such bound are counted first;
+    the frequency of the k-th of them is a floor, and products whose bound lies
+    below it are left out. The frequencies are exact, whatever ``probe`` is.
     """
-    weights = session_pair_weights(basket_counts(logs))
-    local = checkpointed(weights.mapInPandas(_local_top(local_k), LOCAL_TOP_SCHEMA))
-    taus = local.select("part", "tau").distinct()
-    tau_total = taus.agg(F.coalesce(F.sum("tau"), F.lit(0))).first()[0]
-    bounds = local.groupBy("item1", "item2").agg(
-        F.sum("local_count").alias("lower"), F.sum("tau").alias("reported_tau"))
-    bounds = bounds.withColumn("upper", F.col("lower") + F.lit(tau_total) - F.col("reported_tau"))
-    kth = bounds.orderBy(F.desc("lower")).limit(k).agg(F.min("lower")).first()[0] or 0
-    candidates = bounds.where(F.col("upper") >= F.lit(kth)).select("item1", "item2")
-    n_candidates = candidates.count()
-    exact = (weights.join(F.broadcast(candidates), ["item1", "item2"], "left_semi")
-             if n_candidates <= 100_000 else weights.join(candidates, ["item1", "item2"], "left_semi"))
-    counted = exact.groupBy("item1", "item2").agg(F.sum("weight").alias("frequency"))
+    counts = checkpointed(basket_counts(logs))
+    peaks = counts.groupBy("session_id").agg(F.max("n").alias("peak"))
+    bounds = checkpointed(counts.join(peaks, "session_id").groupBy("product_id")
+                          .agg(F.sum(F.col("n") * F.col("peak")).alias("bound")))
     order = [F.desc("frequency"), F.asc("item1"), F.asc("item2")]
-    top = checkpointed(counted.orderBy(*order).limit(k))
-    kth_exact = top.agg(F.min("frequency")).first()[0] or 0
-    if top.count() < k or kth_exact <= tau_total:
-        top = pair_frequencies(basket_counts(logs)).orderBy(*order).limit(k)
+    probed = bounds.orderBy(F.desc("bound"), "product_id").limit(probe).select("product_id")
+    found = pair_frequencies(counts.join(F.broadcast(probed), "product_id")).orderBy(*order).limit(k)
+    size, least = found.agg(F.count(F.lit(1)), F.min("frequency")).first()
+    kept = bounds.where(F.col("bound") >= (least if size == k else 0)).select("product_id")
+    top = pair_frequencies(counts.join(kept, "product_id", "left_semi")).orderBy(*order).limit(k)
     return top.select("item1", "item2", F.col("frequency").cast("double").alias("frequency_estimate"))
 
 
-def co_purchase_components(pairs: DataFrame, min_frequency: int = 2, max_rounds: int = 200) -> DataFrame:
+def co_purchase_components(pairs: DataFrame, min_frequency: int = 2) -> DataFrame:
     """Connected clusters of products linked by pairs bought together often enough.
 
     Minimum-label propagation: every node takes the smallest label among itself
@@ -100,7 +55,8 @@ def co_purchase_components(pairs: DataFrame, min_frequency: int = 2, max_rounds:
     edges = checkpointed(strong.select(F.col("item1").alias("src"), F.col("item2").alias("dst")).unionByName(
         strong.select(F.col("item2").alias("src"), F.col("item1").alias("dst"))))
     labels = checkpointed(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offers = edges.join(labels.withColumnRenamed("node", "dst"), "dst") \
             .select(F.col("src").alias("node"), "label").unionByName(labels)
         nearest = offers.groupBy("node").agg(F.min("label").alias("label"))
@@ -110,10 +66,6 @@ def co_purchase_components(pairs: DataFrame, min_frequency: int = 2, max_rounds:
         changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("product_id"), F.col("label").alias("component_id"), "component_size")
@@ -132,13 +84,19 @@ def frequent_itemsets(logs: DataFrame, share: float = 0.002, floor: int = 2) ->
     """
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = (basket_counts(logs, distinct=True).groupBy("session_id")
-               .agg(F.collect_set("product_id").alias("items")))
-    n = baskets.count()
+    held = basket_counts(logs, distinct=True)
+    n = held.select("session_id").distinct().count()
     if n == 0:
         return logs.sparkSession.createDataFrame([], "items array<string>, size int, support bigint")
     need = min_support_count(n, share, floor)
-    model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / n, minConfidence=1.0).fit(baskets)
+    # products below the threshold are in no frequent set
+    common = held.groupBy("product_id").count().where(F.col("count") >= need).select("product_id")
+    baskets = checkpointed(held.join(common, "product_id", "left_semi").groupBy("session_id")
+                           .agg(F.collect_list("product_id").alias("items")))
+    kept = baskets.count()
+    if kept == 0:
+        return logs.sparkSession.createDataFrame([], "items array<string>, size int, support bigint")
+    model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / kept, minConfidence=1.0).fit(baskets)
     sets = model.freqItemsets.where(F.col("freq") >= need)
     return sets.select(F.array_sort("items").alias("items"), F.size("items").alias("size"),
                        F.col("freq").cast("bigint").alias("support"))

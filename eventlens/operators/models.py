@@ -35,8 +35,9 @@ def cart_examples(logs: DataFrame, slice_micros: int = MINUTE_MICROS) -> DataFra
     """One row per carted (session, product) with its label and leakage-free features.
 
     Features use only the session's rows strictly before the first cart of the
-    product (plus that cart row itself), and per-day history of earlier days:
-    the user's purchases and the product's cart-to-purchase rate. Running
+    product (plus that cart row itself), and the history of sessions that ended
+    on a day before this one began: the user's purchases and the product's
+    cart-to-purchase rate. Running
     counts inside a session are windowed per (session, time slice) and the
     earlier slices' totals are carried forward, so one very long session is
     spread over many tasks.
@@ -69,25 +70,14 @@ def cart_examples(logs: DataFrame, slice_micros: int = MINUTE_MICROS) -> DataFra
     ex = carted.groupBy("session_id", "product_id").agg(
         first_cart.alias("c"), F.max(et == "purchase").alias("label")).where(F.col("c").isNotNull())
     ex = ex.select("session_id", "product_id", "label", "c.*")
-    ex = ex.join(slices, ["session_id", "slice"], "left")
-
-    # history from earlier days only
-    daily_user = logs.where(F.col("user_id").isNotNull()).groupBy(
-        "user_id", F.floor(F.unix_micros("timestamp") / DAY_MICROS).alias("day")).agg(
-        F.count_if(F.col("event_type") == "purchase").alias("up"))
-    upto = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    daily_user = daily_user.select("user_id", "day", F.coalesce(F.sum("up").over(upto), F.lit(0)).alias("user_hist"))
-    daily_item = logs.where(F.col("product_id").isNotNull()).groupBy(
-        "product_id", F.floor(F.unix_micros("timestamp") / DAY_MICROS).alias("day")).agg(
-        F.count_if(F.col("event_type") == "cart").alias("ic"),
-        F.count_if(F.col("event_type") == "purchase").alias("ip"))
-    upto_i = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    daily_item = daily_item.select(
-        "product_id", "day",
-        ((F.coalesce(F.sum("ip").over(upto_i), F.lit(0)) + 1)
-         / (F.coalesce(F.sum("ic").over(upto_i), F.lit(0)) + 2)).alias("item_rate"))
-
-    ex = (ex.join(daily_user, ["user_id", "day"], "left").join(daily_item, ["product_id", "day"], "left"))
+    spans = rows.groupBy("session_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    ex = ex.join(slices, ["session_id", "slice"], "left").join(spans, "session_id")
+
+    of_user = _earlier_sessions(rows, spans, "user_id").select(
+        "user_id", "first_day", F.col("purchases").alias("user_hist"))
+    of_item = _earlier_sessions(rows, spans, "product_id").select(
+        "product_id", "first_day", ((F.col("purchases") + 1) / (F.col("carts") + 2)).alias("item_rate"))
+    ex = ex.join(of_user, ["user_id", "first_day"], "left").join(of_item, ["product_id", "first_day"], "left")
     return ex.select(
         "session_id", "product_id", F.col("label").cast("double").alias("label"),
         _referrer_group(F.col("referrer")).alias("ref_group"),
@@ -101,6 +91,25 @@ def cart_examples(logs: DataFrame, slice_micros: int = MINUTE_MICROS) -> DataFra
     )
 
 
+def _earlier_sessions(rows: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """``key, first_day, carts, purchases`` over sessions that ended before ``first_day``.
+
+    There is a row for every day on which a session with the key began.
+    """
+    none = F.lit(0).cast("bigint")
+    per_session = (rows.where(F.col(key).isNotNull()).groupBy("session_id", key)
+                   .agg(F.count_if(F.col("event_type") == "cart").alias("carts"),
+                        F.count_if(F.col("event_type") == "purchase").alias("purchases"))
+                   .join(spans, "session_id"))
+    # a session asks on its first day and counts from the day after its last
+    days = per_session.select(key, F.inline(F.array(
+        F.struct(F.col("first_day"), none.alias("carts"), none.alias("purchases")),
+        F.struct(F.col("last_day").alias("first_day"), "carts", "purchases"))))
+    before = Window.partitionBy(key).orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
+    return (days.groupBy(key, "first_day").agg(F.sum("carts").alias("carts"), F.sum("purchases").alias("purchases"))
+            .select(key, "first_day", *[F.coalesce(F.sum(c).over(before), none).alias(c) for c in ("carts", "purchases")]))
+
+
 def is_held_out(session_id: Column) -> Column:
     """Held-out carts: sessions whose id ends in the hex digit 0 or 1."""
     return F.lower(F.substring(session_id, -1, 1)).isin("0", "1")

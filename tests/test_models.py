@@ -56,6 +56,20 @@ def test_features_ignore_later_rows(spark):
     assert before["log_session_purchases"] > 0 and before["log_views_before"] > 0
 
 
+def test_features_ignore_sessions_that_ended_later(spark):
+    # made-up sessions for the test: s2 starts on the day before s1 does and ends after it began
+    day = timedelta(days=1)
+    base = [(T0 - 5 * day, "s9", 1, "cart", "A", 5.0), (T0, "s1", 1, "view", "A", 5.0), (T0 + day, "s1", 1, "cart", "A", 5.0)]
+    overlapping = [(T0 - day, "s2", 1, "purchase", "A", 5.0), (T0 + day, "s2", 1, "purchase", "A", 5.0)]
+    earlier = [(T0 - 2 * day, "s3", 1, "purchase", "A", 5.0)]
+
+    def feats(rows):
+        df = spark.createDataFrame([(*r, "email", None, None) for r in rows], LOG_SCHEMA)
+        return cart_examples(df).where("session_id = 's1'").first().asDict()
+
+    assert feats(base) == feats(base + overlapping) != feats(base + earlier)
+
+
 def test_recommendations_are_new_categories(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     logs = read_table(spark, tables, "shop_events")
