@@ -18,22 +18,25 @@ from eventlens.operators.audit import metadata_issue_counts, with_metadata_issue
 from eventlens.operators.ingest import accepted_events, rejected_records, type_event_log
 from eventlens.session import checkpointed, new_run_dir
 from eventlens.sources.csv_files import read_csv_result, read_event_log, write_csv
+from eventlens.sources.keyed_tables import path_exists
 from eventlens.sources.tables import read_table, read_table_for_parsing
 
 log = logging.getLogger(__name__)
 
 PAIRS_SCHEMA = "item1 string, item2 string, frequency bigint"
+LOGGED_CATEGORIES = 20
 
 
 def basket_affinity_job(logs: DataFrame, out_dir: str) -> DataFrame:
-    """Category counts (logged), then the pair and affinity exports as CSV.
+    """Category counts, pairs and affinity as CSV; the largest category counts are logged.
 
     Returns the bought-together rows in export order: frequency descending,
     then item1, item2. The input is not cached: each export reads only the
     columns it needs straight from the columnar source.
     """
-    top = affinity.top_categories(affinity.category_distribution(logs), n=20)
-    for row in top.collect():
+    counts = affinity.category_distribution(logs).orderBy(F.desc("count"), "category")
+    write_csv(counts, f"{out_dir}/category_counts")
+    for row in counts.limit(LOGGED_CATEGORIES).collect():
         log.info("category %s: %s", row["category"], row["count"])
     pairs = basket.top_pairs(basket.market_basket(logs), n=None)
     write_csv(pairs, f"{out_dir}/market_basket")
@@ -41,10 +44,18 @@ def basket_affinity_job(logs: DataFrame, out_dir: str) -> DataFrame:
     return pairs
 
 
-def csv_round_trip(pairs: DataFrame, path: str) -> DataFrame:
-    """Write pairs as one CSV file with a header, then read the file back."""
-    write_csv(basket.top_pairs(pairs, n=None), path, single_file=True)
-    return read_csv_result(pairs.sparkSession, path, PAIRS_SCHEMA)
+def csv_round_trip(pairs: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Write pairs as CSV with a header, in one file on request, then read them back in export order."""
+    write_csv(basket.top_pairs(pairs, n=None), path, single_file=single_file)
+    return basket.top_pairs(read_csv_result(pairs.sparkSession, path, PAIRS_SCHEMA), n=None)
+
+
+def publish_profiles(logs: DataFrame, path: str) -> DataFrame:
+    """Write user profiles sorted by user, replacing earlier ones; return them as stored."""
+    profiles = affinity.user_profiles(affinity.user_affinity(logs))
+    (profiles.repartitionByRange("user_id").sortWithinPartitions("user_id")
+     .write.mode("overwrite").parquet(path))
+    return logs.sparkSession.read.parquet(path)
 
 
 def publish_serving_tables(logs: DataFrame, out_dir: str) -> DataFrame:
@@ -54,13 +65,11 @@ def publish_serving_tables(logs: DataFrame, out_dir: str) -> DataFrame:
     statistics tight, so a lookup by key reads only the files and row groups
     whose ranges hold it. Each run replaces both tables whole.
     """
-    profiles = affinity.user_profiles(affinity.user_affinity(logs))
-    (profiles.repartitionByRange("user_id").sortWithinPartitions("user_id")
-     .write.mode("overwrite").parquet(f"{out_dir}/user_profiles"))
+    profiles = publish_profiles(logs, f"{out_dir}/user_profiles")
     pairs = basket.market_basket(logs)
     (pairs.repartitionByRange("item1", "item2").sortWithinPartitions("item1", "item2")
      .write.mode("overwrite").parquet(f"{out_dir}/market_basket"))
-    return logs.sparkSession.read.parquet(f"{out_dir}/user_profiles")
+    return profiles
 
 
 def cart_abandonment_job(logs: DataFrame, out_dir: str) -> DataFrame:
@@ -75,53 +84,54 @@ def ingest_event_logs(spark: SparkSession, csv_path: str, out_dir: str) -> dict:
     """Parse CSV log files into a typed Parquet table and quarantine the rest.
 
     Writes ``events`` (typed rows, replaced each run) and ``rejected`` (file
-    name, raw text, reason). The parse runs once: its result is written to the
-    quarantine and event tables from one checkpointed copy. Returns the counts
-    of read, accepted and rejected records.
+    name, raw text, reason). Each table is written straight from the files, so no
+    third copy of the log is stored. Returns the counts of read, accepted and
+    rejected records.
     """
-    typed = checkpointed(type_event_log(read_event_log(spark, csv_path)))
+    typed = type_event_log(read_event_log(spark, csv_path))
     accepted_events(typed).write.mode("overwrite").parquet(f"{out_dir}/events")
     rejected_records(typed).write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    counts = typed.agg(F.count(F.lit(1)).alias("read"),
-                       F.count_if(F.col("reason").isNull()).alias("accepted"),
-                       F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
-    report = counts.asDict()
+    accepted, rejected = (spark.read.parquet(f"{out_dir}/{t}").count() for t in ("events", "rejected"))
+    report = {"read": accepted + rejected, "accepted": accepted, "rejected": rejected}
     log.info("ingest %s: %s", csv_path, report)
     return report
 
 
 def audit_metadata_job(logs: DataFrame, out_dir: str) -> DataFrame:
     """Quarantine rows with a metadata defect (with the issue) and return counts per issue."""
-    flagged = checkpointed(with_metadata_issue(logs))
-    flagged.where(F.col("issue").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return metadata_issue_counts(flagged)
+    with_metadata_issue(logs).where(F.col("issue").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return metadata_issue_counts(logs.sparkSession.read.parquet(f"{out_dir}/quarantine"))
 
 
 def register_players_job(signups: DataFrame, players_store: str, recent_store: str,
                          ttl_seconds: int = players.RECENT_TTL_SECONDS,
                          existing: DataFrame | None = None) -> DataFrame:
-    """Append new players to the store and write their recent-player entries.
+    """Append new players and their recent-player entries to the two stores.
 
-    Ids derive from the request id, so a rerun gives the same ids; players
-    already in the store are not appended twice. ``existing`` players, when
-    given, are checked for id clashes as well.
+    Ids derive from the request id, so a rerun gives the same ids, and rows
+    already in a store are not appended twice. Recent-player entries hold until
+    ``expires_at`` and lie in one folder per day of expiry, ``expires_on``.
+    ``existing`` players, when given, are checked for id clashes as well.
     """
-    spark = signups.sparkSession
-    try:
-        stored = spark.read.parquet(players_store)
-    except Exception:  # an empty store has no files yet
-        stored = spark.createDataFrame([], "player_id string, username string, total_score bigint")
     made = checkpointed(players.register_players(signups, existing))
-    fresh = made.join(stored.select("player_id"), "player_id", "left_anti")
-    fresh.select("player_id", "username", "total_score").write.mode("append").parquet(players_store)
+    _missing_from(players_store, made.select("player_id", "username", "total_score")) \
+        .write.mode("append").parquet(players_store)
     ttl = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ttl_seconds))
     recent = made.join(signups.select("request_id", "requested_at"), "request_id").select(
         "player_id", "username", F.lit(0).cast("bigint").alias("score"),
-        (F.col("requested_at") + ttl).alias("expires_at"))
-    recent.write.mode("overwrite").parquet(recent_store)
+        (F.col("requested_at") + ttl).alias("expires_at")).withColumn("expires_on", F.to_date("expires_at"))
+    _missing_from(recent_store, recent).write.mode("append").partitionBy("expires_on").parquet(recent_store)
     return made
 
 
+def _missing_from(store: str, rows: DataFrame) -> DataFrame:
+    """The rows whose player is not in the store yet; a store without a folder is empty."""
+    if not path_exists(rows.sparkSession, store):
+        return rows
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(store)
+    return rows.join(stored.select("player_id"), "player_id", "left_anti")
+
+
 def room_state_job(creates: DataFrame, joins: DataFrame, out_dir: str) -> DataFrame:
     """Write join decisions, room members and rooms; return player counts per creation."""
     admitted = checkpointed(rooms.admit_room_joins(joins, creates))
@@ -137,9 +147,11 @@ def room_state_job(creates: DataFrame, joins: DataFrame, out_dir: str) -> DataFr
 
 
 def profile_log_job(logs: DataFrame) -> DataFrame:
-    """Log five sample rows and return the schema profile with nullability and row count."""
+    """Log five sample rows and each column's nullability; return the schema profile with the row count."""
     for row in profiling.preview(logs, 5).collect():
         log.info("sample: %s", row)
+    for field in logs.schema:
+        log.info("column %s: %s", field.name, "nullable" if field.nullable else "not null")
     return profiling.schema_profile(logs)
 
 
@@ -150,7 +162,7 @@ def basket_affinity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def result_csv_export_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export bought-together pairs as one CSV file and return the file read back."""
+    """Export bought-together pairs as CSV and return them as read back."""
     pairs = basket.market_basket(read_table(spark, tables_dir, "shop_events"))
     return csv_round_trip(pairs, f"{new_run_dir(spark, 'result_csv_export')}/market_basket")
 
@@ -161,6 +173,15 @@ def serving_tables_query(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   new_run_dir(spark, "serving_tables_load"))
 
 
+def profile_lookup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Look up every user of the log, and two ids no user has, in the published profiles."""
+    logs = read_table(spark, tables_dir, "shop_events")
+    stored = publish_profiles(logs, f"{new_run_dir(spark, 'profile_lookup')}/user_profiles")
+    requests = (logs.where(F.col("user_id").isNotNull()).select("user_id")
+                .unionByName(spark.createDataFrame([(-1,), (-2,)], "user_id bigint")))
+    return affinity.lookup_user_profiles(stored, requests)
+
+
 def cart_abandonment_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export labelled abandoned carts as CSV; return the exported rows."""
     return cart_abandonment_job(read_table(spark, tables_dir, "shop_events"),

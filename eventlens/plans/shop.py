@@ -196,15 +196,6 @@ def user_category_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return affinity.user_profiles(affinity.user_affinity(_logs(spark, tables_dir)))
 
 
-def profile_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored profiles fetched for every user of the log plus two ids no user has."""
-    logs = _logs(spark, tables_dir)
-    profiles = affinity.user_profiles(affinity.user_affinity(logs))
-    requests = (logs.where(F.col("user_id").isNotNull()).select("user_id")
-                .unionByName(spark.createDataFrame([(-1,), (-2,)], "user_id bigint")))
-    return affinity.lookup_user_profiles(profiles, requests)
-
-
 def bought_with(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's five most frequent bought-together partners."""
     return basket.bought_with(basket.market_basket(_logs(spark, tables_dir)), k=5)

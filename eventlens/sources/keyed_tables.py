@@ -37,6 +37,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def committed_batches(spark: SparkSession, path: str, kind: str = "snapshot") -> list[int]:
     """Batch ids of complete ``snapshot`` or ``delta`` folders, ascending."""
     fs, root = _fs(spark, f"{path.rstrip('/')}/{kind}")
