@@ -183,6 +183,24 @@ def test_shared_passages_with_edits_are_found(spark):
     assert {(r.doc_id, r.start, r.end, r.other_doc_id) for r in found} == {(1, 40, 120, 2), (2, 0, 80, 1)}
 
 
+def test_copies_are_matched_with_the_first_document(spark):
+    text, short = prose(11, 70), prose(12, 20)
+    rows = [(4, text), (2, text), (7, text), (7, text), (5, short), (6, short), (8, "a " * 3000), (9, "a " * 2000), (3, text + " " + prose(13, 9))]
+    found = fuzzy_passages.shared_passages(frame(spark, rows)).collect()
+    places = {(r.doc_id, r.start, r.end, r.other_doc_id, r.other_start, r.other_end) for r in found}
+    assert {p for p in places if p[0] < 8} == {(4, 0, 70, 2, 0, 70), (7, 0, 70, 2, 0, 70), (2, 0, 70, 3, 0, 70), (3, 0, 70, 2, 0, 70)}
+    assert {(p[0], p[3]) for p in places if p[0] >= 8} == {(8, 9), (9, 8)} and len(found) == len(places) <= 8
+
+
+def test_passages_in_a_weak_chain_are_found(spark):
+    # 60 equal words, then short equal runs between other words
+    common = prose(14, 60)
+    runs = [prose(20 + i, 9) for i in range(8)]
+    rows = [(i, common + " " + " ".join(f"{run} {prose(100 * i + j, 9)}" for j, run in enumerate(runs))) for i in (1, 2)]
+    found = fuzzy_passages.shared_passages(frame(spark, rows)).collect()
+    assert {r.doc_id for r in found if r.start == 0 and r.end >= 60} == {1, 2}
+
+
 def test_operators_take_empty_and_odd_tables(spark):
     for rows in ([], ODD):
         docs = frame(spark, rows)
