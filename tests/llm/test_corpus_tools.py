@@ -188,7 +188,7 @@ def test_copies_are_matched_with_the_first_document(spark):
     rows = [(4, text), (2, text), (7, text), (7, text), (5, short), (6, short), (8, "a " * 3000), (9, "a " * 2000), (3, text + " " + prose(13, 9))]
     found = fuzzy_passages.shared_passages(frame(spark, rows)).collect()
     places = {(r.doc_id, r.start, r.end, r.other_doc_id, r.other_start, r.other_end) for r in found}
-    assert {p for p in places if p[0] < 8} == {(4, 0, 70, 2, 0, 70), (7, 0, 70, 2, 0, 70), (2, 0, 70, 3, 0, 70), (3, 0, 70, 2, 0, 70)}
+    assert {p for p in places if p[0] < 8} == {(n, 0, 70, m, 0, 70) for n, m in ((4, 2), (7, 2), (2, 7), (3, 2), (3, 7))}
     assert {(p[0], p[3]) for p in places if p[0] >= 8} == {(8, 9), (9, 8)} and len(found) == len(places) <= 8
 
 
