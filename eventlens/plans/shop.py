@@ -246,7 +246,7 @@ def approx_category_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The twenty most frequent pairs by a distributed threshold top-k."""
+    """The twenty most frequent pairs, without counting every pair."""
     from eventlens.operators.mining import approx_top_pairs as top
     return top(_logs(spark, tables_dir), k=20)
 
