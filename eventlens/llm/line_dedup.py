@@ -1,10 +1,10 @@
-"""Repeated runs of lines, found by winnowing over line hashes and deleted after their first place.
+"""Repeated runs of lines, found by hashes of whole runs and deleted after their first place.
 
-Every stretch of lines that holds ``min_chars`` characters is a window, and the
-line with the smallest hash in it is its fingerprint. Two equal runs of that
-length hold the same window, so they share a fingerprint. Each fingerprint is
-matched with the first place it occurs at, never with all of its places, and the
-match is extended line by line in both directions.
+For every line, the shortest run of ``min_chars`` characters that starts with it
+and the shortest one that ends with it are hashed as a sequence. Each line of a
+longer repeated run lies in one of these that repeats too, so nothing has to be
+extended, and familiar lines in a new order do not count. Each hash is matched
+with the first place it occurs at, never with all of its places.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.session import checkpointed
 
 MIN_CHARS = 20
+BLANKS = " \t\r"
 
 NO_ID = -2 ** 63  # stands for a null id, so that such documents come first
 DOC = ["doc", "version"]
@@ -25,86 +26,46 @@ def _key(id_col: str, text_col: str) -> list[Column]:
             F.xxhash64(F.col(text_col)).alias("version")]
 
 
-def _line_table(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per line: its number, hash, length and the characters before it."""
+def _runs(documents: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
+    """The shortest runs of ``min_chars`` characters: ``doc, version, start, stop, hash``."""
     # only hashes and lengths leave the scan, not the text
-    lines = F.transform(F.split(F.col(text_col), "\n"), lambda line: F.struct(
-        F.xxhash64(F.btrim(line, F.lit(" \t\r"))).alias("hash"),
-        F.length(F.btrim(line, F.lit(" \t\r"))).alias("chars")))
+    lines = F.filter(F.transform(F.split(F.col(text_col), "\n"), lambda line, i: F.struct(
+        i.alias("line"), F.xxhash64(F.btrim(line, F.lit(BLANKS))).alias("hash"),
+        F.length(F.btrim(line, F.lit(BLANKS))).alias("chars"))), lambda line: line["chars"] > 0)
     once = (documents.where(F.col(text_col).isNotNull())
             .select(*_key(id_col, text_col), lines.alias("lines")).dropDuplicates(DOC))
-    before = Window.partitionBy(*DOC).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    return (once.select(*DOC, F.posexplode("lines").alias("line", "at"))
-            .select(*DOC, "line", "at.hash", "at.chars")
-            .withColumn("begin", F.coalesce(F.sum("chars").over(before), F.lit(0))))
+    by_doc = Window.partitionBy(*DOC)
+    before = by_doc.orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (once.select(*DOC, F.inline("lines"))
+              .withColumn("end", F.sum("chars").over(before)).withColumn("begin", F.col("end") - F.col("chars")))
+
+    def run(window: Window) -> Column:
+        return F.struct(F.min("line").over(window).alias("start"), F.max("line").over(window).alias("stop"),
+                        F.xxhash64(F.collect_list("hash").over(window)).alias("hash"))
 
+    following = run(by_doc.orderBy("begin").rangeBetween(0, min_chars - 1))
+    preceding = run(by_doc.orderBy("end").rangeBetween(1 - min_chars, 0))
+    runs = F.array_distinct(F.array_compact(F.array(
+        F.when(F.sum("chars").over(by_doc) - F.col("begin") >= min_chars, following),
+        F.when(F.col("end") >= min_chars, preceding))))
+    return placed.select(*DOC, runs.alias("runs")).select(*DOC, F.inline("runs"))
 
-def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   min_chars: int = MIN_CHARS) -> DataFrame:
-    """Lines of documents that hold a repeated run: ``doc, version, line, repeated``.
 
-    ``repeated`` marks the lines of a run with at least ``min_chars`` characters
-    that also stands earlier: in a document with a smaller id, or further up in
-    the same one. The first place of a line is never marked.
+def repeated_runs(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  min_chars: int = MIN_CHARS) -> DataFrame:
+    """Runs of lines that stand earlier too: ``doc, version, start, stop``, the last line included.
+
+    Earlier means in a document with a smaller id, or further up in the same one
+    without overlap. Longer repeated runs come as several that overlap or adjoin.
+    The first place of a line is in none of them.
     """
-    lines = checkpointed(_line_table(documents, id_col, text_col))
-    by_doc = Window.partitionBy(*DOC)
-    window = by_doc.orderBy("begin").rangeBetween(0, min_chars - 1)
-    smallest = F.min(F.struct(F.col("chars") == 0, "hash", "line")).over(window)
-    fingerprints = (
-        lines.withColumn("pick", smallest)
-        .withColumn("rest", F.sum("chars").over(by_doc) - F.col("begin"))
-        .where(F.col("rest") >= min_chars)
-        .select(*DOC, F.col("pick.hash").alias("hash"), F.col("pick.line").alias("line")).distinct())
-    first = (fingerprints.groupBy("hash")
-             .agg(F.min(F.struct(*DOC, "line")).alias("first"), F.count("*").alias("places"))
-             .where("places > 1").select("hash", "first"))
-    matches = (
-        fingerprints.join(first, "hash").where(F.struct(*DOC, "line") != F.col("first"))
-        .select(*DOC, "line", F.struct(
-            F.col("first.doc").alias("doc"), F.col("first.version").alias("version"),
-            (F.col("line") - F.col("first.line")).alias("shift")).alias("match")))
-
-    # lines between matches follow the nearest match above and the nearest one below
-    down = by_doc.orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    up = by_doc.orderBy("line").rowsBetween(0, Window.unboundedFollowing)
-    guided = (lines.join(matches, [*DOC, "line"], "left")
-              .withColumn("above", F.last("match", ignorenulls=True).over(down))
-              .withColumn("below", F.first("match", ignorenulls=True).over(up))
-              .where("above is not null or below is not null"))
-    sides = F.when(F.col("match").isNull(), F.array(
-        F.struct(F.lit(True).alias("is_above"), F.col("above").alias("to")),
-        F.struct(F.lit(False).alias("is_above"), F.col("below").alias("to"))))
-    compared = (
-        guided.select(*DOC, "line", "hash", F.explode(sides).alias("side"))
-        .where("side.to is not null")
-        .select(*DOC, "line", "side.is_above", "hash", F.col("side.to.doc").alias("to_doc"),
-                F.col("side.to.version").alias("to_version"),
-                (F.col("line") - F.col("side.to.shift")).alias("to_line"))
-        .join(lines.select(F.col("doc").alias("to_doc"), F.col("version").alias("to_version"),
-                           F.col("line").alias("to_line"), "hash"),
-              ["to_doc", "to_version", "to_line", "hash"])
-        .groupBy(*DOC, "line").agg(F.bool_or("is_above").alias("like_above"),
-                                   F.bool_or(~F.col("is_above")).alias("like_below")))
-
-    # an extension ends at the first line that differs
-    matched = F.col("match").isNotNull()
-    breaks = {"above": ~matched & ~F.coalesce("like_above", F.lit(False)),
-              "below": ~matched & ~F.coalesce("like_below", F.lit(False))}
-    run = by_doc.orderBy("line")
-    extended = (
-        guided.select(*DOC, "line", "chars", "match").join(compared, [*DOC, "line"], "left")
-        .withColumn("breaks_above", F.sum(breaks["above"].cast("int")).over(down))
-        .withColumn("breaks_below", F.sum(breaks["below"].cast("int")).over(up))
-        .withColumn("repeated", F.coalesce(
-            F.col("breaks_above") == F.last(F.when(matched, F.col("breaks_above")), True).over(down),
-            F.lit(False)) | F.coalesce(
-            F.col("breaks_below") == F.first(F.when(matched, F.col("breaks_below")), True).over(up),
-            F.lit(False)))
-        .withColumn("run", F.sum((~F.col("repeated")).cast("int")).over(run)))
-    run_chars = F.sum(F.when(F.col("repeated"), F.col("chars")).otherwise(0)).over(
-        Window.partitionBy(*DOC, "run"))
-    return extended.select(*DOC, "line", (F.col("repeated") & (run_chars >= min_chars)).alias("repeated"))
+    runs = checkpointed(_runs(documents, id_col, text_col, min_chars))
+    first = (runs.groupBy("hash").agg(F.min(F.struct(*DOC, "start", "stop")).alias("first"),
+                                      F.max(F.struct(*DOC, "start", "stop")).alias("last"))
+             .where("first <> last").select("hash", "first"))
+    return (runs.join(first, "hash")
+            .where("doc <> first.doc or version <> first.version or start > first.stop")
+            .select(*DOC, "start", "stop"))
 
 
 def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -113,18 +74,24 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
 
     All rows and other columns stay as they are; ``removed_col`` names a column
     to add with the number of deleted lines. Lines are compared without blanks
-    at their ends. A null text stays null, and a text that only repeats earlier
+    at their ends; blank lines are not compared, and go if all lines around them
+    go. A null text stays null, and a text that only repeats earlier
     ones becomes empty. Rows that agree in id and text are one document and get
     the same result; documents with a null id come first in the order.
     """
-    marks = (repeated_lines(documents, id_col, text_col, min_chars)
-             .groupBy(*DOC).agg(F.sort_array(F.collect_list(F.struct("line", "repeated"))).alias("marks"),
-                                F.sum(F.col("repeated").cast("int")).alias("removed"))
-             .where("removed > 0"))
+    runs = (repeated_runs(documents, id_col, text_col, min_chars)
+            .groupBy(*DOC).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("runs")))
     rows = documents.select(*_key(id_col, text_col), F.struct("*").alias("row"))
     text = F.col("row").getField(text_col)
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.col("marks")[i]["repeated"])
-    edited = F.when(F.col("marks").isNull(), text).otherwise(F.array_join(kept, "\n"))
-    out = rows.join(marks, DOC, "left").withColumn("row", F.col("row").withField(f"`{text_col}`", edited))
-    extra = [F.coalesce("removed", F.lit(0)).cast("bigint").alias(removed_col)] if removed_col else []
+    lines = F.split(text, "\n")
+    # what stands between two repeated runs stays, unless it is blank; sorted runs have sorted ends
+    between = F.zip_with(
+        F.concat(F.array(F.lit(-1)), F.col("runs.stop")), F.concat(F.col("runs.start"), F.array(F.size(lines))),
+        lambda stop, start: F.slice(lines, stop + 2, F.greatest(start - stop - 1, F.lit(0))))
+    kept = F.flatten(F.filter(between, lambda part: F.exists(
+        part, lambda line: F.btrim(line, F.lit(BLANKS)) != "")))
+    out = (rows.join(runs, DOC, "left").withColumn("kept", F.when(F.col("runs").isNotNull(), kept))
+           .withColumn("removed", F.when(F.col("kept").isNotNull(), F.size(lines) - F.size("kept")).otherwise(0))
+           .withColumn("row", F.col("row").withField(f"`{text_col}`", F.coalesce(F.array_join("kept", "\n"), text))))
+    extra = [F.col("removed").cast("bigint").alias(removed_col)] if removed_col else []
     return out.select("row.*", *extra)

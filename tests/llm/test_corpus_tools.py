@@ -84,6 +84,43 @@ def test_repeated_lines_go_and_first_copies_stay(spark):
     assert kept == {1: (rows[0][1], 0), 2: ("new words in this text\nend", 1), 3: (rows[2][1], 0), 4: ("", 1), 5: ("\nlast", 2)}
 
 
+def brute_kept_lines(texts, min_chars):
+    """Lines left in each text when every run of ``min_chars`` characters that stands earlier is deleted."""
+    seen, out = {}, []
+    for doc, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for start in range(len(lines)):
+            for stop in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:stop])
+                if sum(map(len, run)) >= min_chars:
+                    first, end = seen.setdefault(run, (doc, stop))
+                    if first < doc or end <= start:
+                        gone.update(range(start, stop))
+        out.append([line for i, line in enumerate(lines) if i not in gone])
+    return out
+
+
+def test_only_runs_that_stood_together_before_are_deleted(spark):
+    # made-up texts of short stock lines, some with a passage of an earlier text
+    pick = random.Random(4)
+    stock = [prose(1000 + i, pick.choice([1, 1, 2, 6])) for i in range(60)]
+    texts = []
+    for i in range(60):
+        lines = pick.choices(stock, k=25)
+        if i % 3 == 2:
+            lines[5:5] = texts[i - 2].split("\n")[8:8 + pick.randint(2, 9)]
+        texts.append("\n".join(lines))
+    texts.append("\n".join(["ten digits"] * 5))
+    kept = line_dedup.drop_repeated_lines(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [r.text for r in kept] == ["\n".join(lines) for lines in brute_kept_lines(texts, line_dedup.MIN_CHARS)]
+
+
+def test_copies_with_blank_lines_become_empty(spark):
+    text = "\n".join(["", prose(1, 9), "", " ", prose(2, 9), ""])
+    kept = line_dedup.drop_repeated_lines(frame(spark, [(1, text), (2, text)]), removed_col="n").orderBy("doc_id").collect()
+    assert [(r.text, r.n) for r in kept] == [(text, 0), ("", 6)]
+
+
 def test_fingerprints_add_up_and_ignore_order(spark):
     rows = spark.createDataFrame([("a b c\nd e f", "d e f\na b c", "a b c", "d e f")], "x string, y string, p string, q string")
     print_of = {c: fingerprints.text_fingerprint(F.col(c)) for c in rows.columns}
