@@ -26,13 +26,24 @@ SYLLABLES = {"latin": ["ba", "del", "fo", "gar", "hol", "ken", "lin", "mor", "ne
              "cyrillic": ["ба", "вел", "го", "дар", "жил", "зор", "ки", "лан", "мир", "но", "пел", "ру", "сам", "тол", "фе", "чар"]}
 
 # what stands before a secret or a name and stays in the text
-SECRET_LEAD = r"(?i:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?"
+def _key_lead(words: str) -> str:
+    """A key that holds one of the words, such as ``DB_PASSWORD=``, ``secretKey:`` or ``"token": "``."""
+    part, sign = r"[\p{L}\p{N}_-]", r"[\"']?\s{0,2}[=:]"
+    # most words are no keys, which the sign after them tells at once
+    return (rf"(?<!{part})(?={part}*+{sign}){part}*?(?i:{words})s?(?:[\p{{Lu}}\p{{N}}_-]{part}*+)?"
+            rf"{sign}\s{{0,2}}[\"']?")
+
+
+PASSWORD_LEAD = _key_lead("password|passwd")
+SECRET_LEAD = _key_lead("password|passwd|secret|token|api[_-]?key")
 TITLE_LEAD = {gender: r"(?:" + "|".join(titles) + r")\.?\s" for gender, titles in TITLES.items()}
 
 # one alternative per kind; the first that matches at a place wins
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": r"\b" + SECRET_LEAD + r"[^\s\"']{7,}[^\s\"'.,;:!?)]",
+    # passwords can be short, and in quotes hold blanks
+    "password": PASSWORD_LEAD + r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|[^\s\"']{3,}[^\s\"'.,;:!?)])",
+    "secret": SECRET_LEAD + r"(?:(?<=[\"'])[^\s\"']{4,}(?=[\"'])|[^\s\"']{7,}[^\s\"'.,;:!?)])",
     "name": r"\b(?:" + "|".join(TITLE_LEAD.values()) + r")\p{Lu}[\p{L}'-]+(?:\s\p{Lu}[\p{L}'-]+)?",
     "access key": r"\bA[KS]IA[A-Z0-9]{16}\b|\b[0-9a-f]{32,64}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
@@ -129,9 +140,10 @@ def _surrogate(entity: Column, kind: Column, draws: Column) -> Column:
            .when(entity.rlike("^A[KS]IA"), _like(entity, draws, fixed=4)))
     for group, name in names:
         out = out.when(kind == group, name)
-    # a secret of hardly anything but symbols, such as asterisks, would have too few surrogates in its own format
-    few = F.length(F.regexp_replace(entity, r"[^\p{L}0-9]", "")) < 6
-    return out.otherwise(_like(F.when(few, F.regexp_replace(entity, r"[^\p{L}0-9]", "x")).otherwise(entity), draws))
+    # a short secret, or one of hardly anything but symbols, would have too few surrogates in its own format
+    few = (F.length(F.regexp_replace(entity, r"[^\p{L}0-9]", "")) < 6) | (F.length(entity) < 8)
+    wide = F.rpad(F.regexp_replace(entity, r"[^\p{L}0-9]", "x"), F.greatest(F.length(entity), F.lit(8)), F.lit("x"))
+    return out.otherwise(_like(F.when(few, wide).otherwise(entity), draws))
 
 
 def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text",

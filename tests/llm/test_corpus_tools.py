@@ -212,6 +212,22 @@ def test_secrets_of_symbols_get_surrogates_too(spark):
     assert re.fullmatch(r"token: [a-z]{11}", new[1])
 
 
+# invented secrets in the spellings of code and settings
+@pytest.mark.parametrize(("lead", "secret", "rest"), [
+    ('{"password": "', "correcthorse", '"}'), ("DB_PASSWORD=", "correcthorse", ""), ("secret_key: ", "correcthorse", "."),
+    ("aws_secret_access_key = ", "aB3/dE6+hI9kL2nO5qR8tU1wX4zA7cD0fG3iJ6m", "\n"), ("password: ", "abc1234", ", then"),
+    ("clientSecret='", "k3y5", "'"), ("--api-key=", "correcthorse", " run"), ('"password" : "', "correct horse", '", "a": "b"')])
+def test_secrets_are_found_in_usual_spellings(spark, lead, secret, rest):
+    new = surrogates.replace_personal_data(frame(spark, [(1, lead + secret + rest)]), "key").first().text
+    assert new.startswith(lead) and new.endswith(rest) and secret not in new
+    assert len(new) == len(lead + rest) + max(8, len(secret))
+
+
+def test_words_like_keys_stay(spark):
+    text = "The secretary: Margaret agreed. tokenizer: sentencepiece, a secret, and the password is long: see below"
+    assert surrogates.replace_personal_data(frame(spark, [(1, text)]), "key").first().text == text
+
+
 def test_shared_passages_with_edits_are_found(spark):
     passage = prose(9, 80).split()
     edited = [*passage[:40], "changed", *passage[41:]]
