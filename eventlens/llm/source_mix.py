@@ -1,13 +1,12 @@
-"""Interleaving sources by target weights with proportionate-fair (Pfair) schedules.
-
-Rows of a source are cut into blocks. A source of weight w owes its k-th block a
-place between the release time floor((k - 1) / w) and the deadline ceil(k / w).
-Filling place after place with the released block of the earliest deadline keeps
-every source within one block of its share at any time.
-
-With weights in whole parts of a cycle the schedule repeats after each cycle, so
-only one cycle is computed, for a bounded number of places, and every block
-finds its place by arithmetic.
+"""Interleaving sources by target weights, with a place for every row by arithmetic.
+
+Rows of a source are cut into blocks. The two lightest sources share places in
+proportion to their weights, as one source of their joint weight that is paired
+in turn, until one is left that has all places. Of n places, a partner of share p
+gets n * p, rounded. Going up these pairs, a block finds its place among all
+without a look at any other block, and rounding never adds up: a pair has at most
+two thirds of the places of the pair around it, so every source stays within two
+blocks of its share, however many places there are, and mostly within one.
 """
 
 from __future__ import annotations
@@ -17,44 +16,35 @@ import heapq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CYCLE = 1_000            # places in a cycle: weights are rounded to thousandths
+WEIGHT_PARTS = 2 ** 30   # weights are rounded to whole parts of this many
 BLOCK_ROWS = 16
 ROWS_PER_SLICE = 10_000  # rows of a source that are numbered together
 
+# the place of block k of a partner among those of the pair: (k + 1/2) * whole / part, rounded down, in whole numbers;
+# where the two would meet, the lighter one comes first
+PLACE = """aggregate(steps, {block}, (k, s) -> (2 * k + 1) div (2 * s.part) * s.whole
+    + ((2 * k + 1) % (2 * s.part) * s.whole - s.early) div (2 * s.part))"""
+
 
-def whole_parts(weights: dict, cycle: int = CYCLE) -> dict:
-    """Weights as whole numbers of places that add up to ``cycle``, at least one each.
+def pair_steps(weights: dict) -> dict:
+    """For each source with a positive weight, the pairs it belongs to, its own first.
 
-    If there are more sources than places, each gets one and the cycle is longer.
+    A step is ``(part, whole, early)``: the weights of the partner and of the
+    pair, and 1 for the lighter partner or 0 for the other.
     """
-    weights = {k: w for k, w in weights.items() if w > 0}
-    if len(weights) >= cycle:
-        return dict.fromkeys(weights, 1)
-    total, spare = sum(weights.values()), cycle - len(weights)
-    exact = {k: w / total * spare for k, w in weights.items()}
-    parts = {k: int(x) for k, x in exact.items()}
-    behind = sorted(exact, key=lambda k: (parts[k] - exact[k], str(k)))
-    for k in behind[:spare - sum(parts.values())]:
-        parts[k] += 1
-    return {k: n + 1 for k, n in parts.items()}
-
-
-def cycle_schedule(parts: dict) -> list:
-    """The source of every place of one cycle: earliest deadline first among released blocks."""
-    cycle = sum(parts.values())
-    # release and deadline of block k of n in whole numbers: floor((k - 1) * cycle / n), ceil(k * cycle / n)
-    later = [((0, str(source)), source, 1) for source in parts]
-    heapq.heapify(later)
-    ready, places = [], []
-    for place in range(cycle):
-        while later and later[0][0][0] <= place:
-            (_, name), source, k = heapq.heappop(later)
-            heapq.heappush(ready, ((-(-k * cycle // parts[source]), name), source, k))
-        (_, name), source, k = heapq.heappop(ready)
-        places.append(source)
-        if k < parts[source]:
-            heapq.heappush(later, ((k * cycle // parts[source], name), source, k + 1))
-    return places
+    weights = {source: w for source, w in weights.items() if w > 0}
+    total = sum(weights.values())
+    heap = [(max(1, round(weights[source] / total * WEIGHT_PARTS)), number, [source])
+            for number, source in enumerate(sorted(weights, key=str))]
+    heapq.heapify(heap)
+    steps: dict = {source: [] for source in weights}
+    for number in range(len(heap), 2 * len(heap) - 1):
+        (light, _, some), (heavy, _, others) = heapq.heappop(heap), heapq.heappop(heap)
+        for part, sources, early in ((light, some, 1), (heavy, others, 0)):
+            for source in sources:
+                steps[source].append((part, light + heavy, early))
+        heapq.heappush(heap, (light + heavy, number, some + others))
+    return steps
 
 
 def _slices(rows: str) -> Column:
@@ -62,13 +52,13 @@ def _slices(rows: str) -> Column:
 
 
 def mix_sources(documents: DataFrame, weights: dict | None = None, source_col: str = "source",
-                id_col: str = "doc_id", position_col: str = "position", cycle: int = CYCLE,
+                id_col: str = "doc_id", position_col: str = "position",
                 block_rows: int = BLOCK_ROWS, seed: int = 0) -> DataFrame:
     """``documents`` with a number to sort by, which interleaves the sources by weight.
 
     Without ``weights``, a source weighs as the square root of its rows, so small
     sources come up more often than in the corpus. While all sources last, each
-    is within one block of its share of the places; a source that has run out
+    is within two blocks of its share of the places; a source that has run out
     leaves its places empty, and the others keep their proportions. Within a
     source, rows come in an order drawn from ``seed`` and the id.
 
@@ -82,14 +72,11 @@ def mix_sources(documents: DataFrame, weights: dict | None = None, source_col: s
                             F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"))
     counts = {r["source"]: r["rows"] for r in rows.groupBy("source").agg(F.count("*").alias("rows")).collect()}
     weights = {s: n ** 0.5 for s, n in counts.items()} if weights is None else weights
-    parts = whole_parts({s: weights.get(s) or 0 for s in counts}, cycle)
-    places = cycle_schedule(parts)
-    fills = {s: [] for s in counts}
-    for place, source in enumerate(places):
-        fills[source].append(place)
+    steps = pair_steps({s: weights.get(s) or 0 for s in counts})
     kind = documents.schema[source_col].dataType.simpleString()
-    plan = spark.createDataFrame([(s, counts[s], fills[s]) for s in counts],
-                                 f"of {kind}, rows bigint, fills array<bigint>")
+    plan = spark.createDataFrame([(s, counts[s], steps.get(s)) for s in counts],
+                                 f"of {kind}, rows bigint, "
+                                 "steps array<struct<part: bigint, whole: bigint, early: bigint>>")
 
     # a source is numbered slice by slice, so that none has to fit in one task
     same = F.col("source").eqNullSafe(F.col("of"))
@@ -101,12 +88,10 @@ def mix_sources(documents: DataFrame, weights: dict | None = None, source_col: s
                           F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
     in_slice = F.row_number().over(Window.partitionBy("source", "slice").orderBy("draw"))
     nth = F.col("start") + F.col("in_slice") - 1
-    block = F.floor(nth / block_rows)
-    turn = F.size("fills")
-    place = F.floor(block / turn) * len(places) + F.get("fills", (block % turn).cast("int"))
+    place = F.expr(PLACE.format(block=f"nth div {block_rows}"))
     last = F.lit(2 ** 62)
     return (sliced.withColumn("in_slice", in_slice)
             .join(starts, F.col("source").eqNullSafe(F.col("source_")) & (F.col("slice") == F.col("slice_")))
-            .join(plan.select("of", "fills"), same)
-            .select("row.*", F.when(turn > 0, place * block_rows + nth % block_rows)
-                    .otherwise(last + nth).cast("bigint").alias(position_col)))
+            .join(plan.select("of", "steps"), same).withColumn("nth", nth)
+            .select("row.*", F.when(F.col("steps").isNotNull(), place * block_rows + F.col("nth") % block_rows)
+                    .otherwise(last + F.col("nth")).cast("bigint").alias(position_col)))

@@ -142,13 +142,19 @@ def test_piece_ids_equal_the_library_and_decode_exactly():
         assert codec.decode(ids) == text or not text
 
 
-def test_sources_stay_within_a_block_of_their_share():
-    parts = source_mix.whole_parts({"a": 5, "b": 3, "c": 1.5, None: 0.5}, cycle=200)
-    places = source_mix.cycle_schedule(parts)
-    for source, part in parts.items():
-        filled = np.cumsum([p == source for p in places])
-        assert abs(filled - np.arange(1, 201) * part / 200).max() < 1
-        assert filled[-1] == part
+@pytest.mark.parametrize("weights", [
+    {"a": 5, "b": 3, "c": 1.5, None: 0.5}, {i: 1 if i else 9.5 for i in range(20)}, {i: 1 if i else 600 for i in range(1200)}])
+def test_sources_stay_within_a_block_of_their_share(spark, weights):
+    # as many rows as fill 6,000 places, and a few more
+    total, places = sum(weights.values()), 6000
+    rows = spark.createDataFrame([(s, int(w / total * places) + 3) for s, w in weights.items()], "source string, n int")
+    docs = rows.select("source", F.explode(F.sequence(F.lit(1), "n")).alias("doc_id"))
+    mixed = source_mix.mix_sources(docs, {s if s is None else str(s): w for s, w in weights.items()}, block_rows=1)
+    filled = mixed.where(F.col("position") < places).orderBy("position").collect()
+    assert [r.position for r in filled] == list(range(places))
+    order = np.array([str(r.source) for r in filled])
+    for source, weight in list(weights.items())[:20]:
+        assert abs(np.cumsum(order == str(source)) - np.arange(1, places + 1) * weight / total).max() < 1
 
 
 def test_mixing_keeps_every_row(spark):
