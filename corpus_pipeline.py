@@ -38,16 +38,25 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     return jaccard_join.keep_one_per_class(docs)
 
 
+def _with_position(docs: DataFrame) -> DataFrame:
+    """``row, position``: the documents and their places in the mix, the same for the same documents."""
+    return source_mix.mix_sources(docs.select(F.struct("*").alias("row"), "doc_id", "source")).select("row", "position")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, sorted so that the sources are interleaved by weight."""
-    mixed = source_mix.mix_sources(docs.select(F.struct("*").alias("row"), "doc_id", "source"))
-    return mixed.orderBy("position").select("row.*")
+    return _with_position(docs).orderBy("position").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """SentencePiece ids in place of the texts."""
-    ids = piece_codec.encode_text(F.col("text"), piece_codec.read_pieces())
-    return docs.select("doc_id", "source", ids.alias("ids")).withColumn("n_ids", F.size("ids"))
+    """SentencePiece ids in place of the texts, and the ``position`` in the mix to sort by.
+
+    Files are not read in the order they were written, so the position is told again.
+    """
+    mixed = _with_position(docs.select("doc_id", "source", "text"))
+    ids = piece_codec.encode_text(F.col("row.text"), piece_codec.read_pieces())
+    return (mixed.select("row.doc_id", "row.source", ids.alias("ids"), "position")
+            .select("doc_id", "source", "ids", F.size("ids").alias("n_ids"), "position"))
 
 
 STAGES = [

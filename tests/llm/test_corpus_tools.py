@@ -277,3 +277,10 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     out = corpus_pipeline.run(spark, sf0001)
     assert {"doc_id", "ids"} <= set(out.columns)
     assert 100 < out.count() <= spark.read.parquet(f"{sf0001}/documents.parquet").count()
+
+
+def test_encoded_documents_can_be_sorted_as_mixed(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    mixed = [r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, sf0001).collect()]
+    encoded = corpus_pipeline.encode(spark, docs.repartition(7), sf0001)
+    assert [r.doc_id for r in encoded.orderBy("position").collect()] == mixed
