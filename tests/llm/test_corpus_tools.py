@@ -260,6 +260,14 @@ def test_passages_in_a_weak_chain_are_found(spark):
     assert {r.doc_id for r in found if r.start == 0 and r.end >= 60} == {1, 2}
 
 
+def test_passages_of_common_sentences_are_found(spark):
+    # each sentence alone also stands in documents before and after the two that hold both
+    one, two = prose(31, 30), prose(32, 30)
+    rows = [(1, one), (2, two), (5, f"{prose(33, 20)} {one} {two}"), (6, f"{one} {two} {prose(34, 20)}"), (8, one + " x"), (9, two + " x")]
+    found = fuzzy_passages.shared_passages(frame(spark, rows)).collect()
+    assert {(r.doc_id, r.start, r.end, r.other_doc_id) for r in found} == {(5, 20, 80, 6), (6, 0, 60, 5)}
+
+
 def test_operators_take_empty_and_odd_tables(spark):
     for rows in ([], ODD):
         docs = frame(spark, rows)
