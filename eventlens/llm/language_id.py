@@ -67,14 +67,17 @@ def count_phrases(text: str, start: dict) -> int:
 
 def language_samples(documents: DataFrame, text_col: str = "text", lang_col: str = "lang",
                      id_col: str = "doc_id", texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, str]:
-    """Sample text per language: the first ``chars`` characters of about ``texts`` documents each.
+    """Sample text per language: ``chars`` characters of about ``texts`` documents each.
 
-    Documents are picked by a hash of their id. Rows with a null language or
+    Documents, and the place in each, are picked by hashes of their id, since many
+    texts can open with the same words in another language. Rows with a null language or
     without letters are left out. The driver holds the samples, whose size is
     bounded per language.
     """
+    starts = F.greatest(F.length(text_col) - chars, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64(F.lit("start"), F.col(id_col)), starts).cast("int") + 1
     known = documents.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
-        F.col(lang_col).alias("lang"), F.substring(text_col, 1, chars).alias("text"),
+        F.col(lang_col).alias("lang"), F.substring(text_col, start, F.lit(chars)).alias("text"),
         F.xxhash64(F.col(id_col)).alias("draw"))
     counts = known.groupBy("lang").agg(F.count("*").alias("rows"))
     # twice as many as needed pass by their hash, so that the ranking below is small for any language

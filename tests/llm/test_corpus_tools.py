@@ -190,6 +190,17 @@ def test_languages_are_told_apart(spark):
     assert [r.g.lang for r in odd.collect()] == ["und", "und"]
 
 
+def test_languages_are_learnt_behind_a_common_header(spark):
+    # made-up languages; all texts of one open with the same words of the other
+    other = str.maketrans("abcdefgh", "stuvwxyz")
+    header = prose(0, 90).translate(other)
+    rows = [(i, f"{header} {prose(i, 400)}", "x") for i in range(1, 41)] + [(i, prose(i, 90).translate(other), "y") for i in range(41, 81)]
+    samples = language_id.language_samples(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    plain = frame(spark, [(i, prose(i, 30)) for i in range(100, 120)])
+    found = plain.select(language_id.identify_language(F.col("text"), samples).alias("got"))
+    assert {r.got.lang for r in found.collect()} == {"x"} and len(set(samples["x"]) & set("abcdefgh")) == 8
+
+
 def test_quality_trees_learn_and_score_empty_texts(spark):
     texts = [(i, prose(i, 50) if i % 2 else "&&& $$$ " * 30 + str(i)) for i in range(200)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(150)] + [(None, 1), (3, None)], "doc_id bigint, quality int")
