@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import (
@@ -13,8 +13,10 @@ from eventlens.llm import (
     nearest,
     piece_codec,
     quality,
+    secrets,
     source_mix,
     surrogates,
+    whitening,
 )
 from eventlens.sources.tables import read_table
 
@@ -83,3 +85,29 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: str = "
 def fuzzy_passages_between_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, with small edits allowed."""
     return fuzzy_passages.shared_passages(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the four strongest components, scaled to variance one.
+
+    ``deviation`` is null where the exact number does not fit 64 bits.
+    """
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return whitening.whiten(rows, "embedding", components=4).select(
+        "row.vec_id", "component", "n", F.col("deviation").try_cast("bigint").alias("deviation"),
+        "whitened", "explained", "identity_error")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every text: hits per fixed pattern with a digest of their places, and all spans."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = secrets.train_tagger(documents)
+    found = documents.select("doc_id", secrets.find_secrets(F.col("text"), model).alias("spans"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+              for kind in secrets.PATTERNS]
+    base = F.filter("spans", lambda s: s["kind"] != secrets.TAGGED)
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
