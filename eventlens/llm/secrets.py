@@ -309,9 +309,10 @@ def train_tagger(documents: DataFrame, text_col: str = "text", id_col: str = "do
     id_type = documents.schema[id_col].dataType.simpleString()
     sample = texts.mapInPandas(windows, f"id {id_type}, features array<int>, tags array<int>").toPandas()
     # rows arrive in task order; a fixed order makes the fitted model repeatable
-    sample = sample.iloc[np.lexsort((sample["features"].map(lambda f: zlib.crc32(f.tobytes())), sample["id"]))]
     features = np.array(sample["features"].tolist(), np.int64).reshape(-1, WINDOW, len(_SIZES))
-    return fit_tagger(features, np.array(sample["tags"].tolist(), np.int64).reshape(-1, WINDOW))
+    tags = np.array(sample["tags"].tolist(), np.int64).reshape(-1, WINDOW)
+    order = np.lexsort([[zlib.crc32(f.tobytes()) for f in features], sample["id"]])
+    return fit_tagger(features[order], tags[order])
 
 
 def find_secrets(text: Column, model: Tagger) -> Column:
