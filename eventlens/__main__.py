@@ -1,7 +1,9 @@
 """Command-line runner: ``python -m eventlens run JOB --tables DIR --out DIR``.
 
-Lists the jobs over stored tables and runs one, writing its result as Parquet
-(or CSV) to the output folder, replacing what was there.
+``list`` shows the jobs over stored tables and ``run`` runs one, writing its result as
+Parquet (or CSV) to the output folder, replacing what was there. ``baskets`` runs the
+main shop job straight from CSV log files, and ``consume`` takes in new game events
+from a topic; run it again to go on where it stopped.
 """
 
 from __future__ import annotations
@@ -34,6 +36,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="output folder (replaced)")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.add_argument("--master", default=None, help="Spark master; default from spark-submit")
+    baskets = sub.add_parser("baskets", help="category counts, product pairs and user affinity from CSV log files")
+    baskets.add_argument("--csv", required=True, help="folder or pattern of the log files")
+    baskets.add_argument("--out", required=True, help="output folder (its results are replaced)")
+    consume = sub.add_parser("consume", help="add new game events of a topic to the players' totals")
+    source = consume.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", help="Kafka bootstrap servers")
+    source.add_argument("--topic-dir", help="folder of Parquet files that stands in for a broker")
+    consume.add_argument("--out", required=True, help="folder of totals, quarantine and progress")
+    for command in (baskets, consume):
+        command.add_argument("--master", default=None, help="Spark master; default from spark-submit")
     args = parser.parse_args(argv)
 
     found = available_jobs()
@@ -42,12 +54,21 @@ def main(argv: list[str] | None = None) -> int:
             summary = (fn.__doc__ or "").strip().splitlines()
             print(f"{name}\t{summary[0] if summary else ''}")
         return 0
-    if args.job not in found:
+    if args.command == "run" and args.job not in found:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     from eventlens.session import build_session
     from eventlens.sources.csv_files import write_csv
 
-    spark = build_session(f"eventlens {args.job}", master=args.master)
+    spark = build_session(f"eventlens {args.command}", master=args.master)
+    if args.command == "baskets":
+        jobs.basket_affinity_from_csv(spark, args.csv, args.out)
+        return 0
+    if args.command == "consume":
+        if args.brokers:
+            streams.consume_game_topic(spark, args.out, options={"kafka.bootstrap.servers": args.brokers})
+        else:
+            streams.consume_game_topic(spark, args.out, "parquet", args.topic_dir)
+        return 0
     result = found[args.job](spark, args.tables)
     if args.format == "csv":
         write_csv(result, args.out)

@@ -14,9 +14,16 @@ token shows (the variant form stores ``1.0`` as a whole decimal).
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.session import ship_by_value
+
 STRING_FIELDS = ["type", "player_id", "question_id", "timestamp"]
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 # Event time text: 'YYYY-MM-DDTHH:MM:SS' with an optional fraction of up to six digits, read as UTC.
@@ -135,19 +142,56 @@ def valid_events(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("valid"))
 
 
+_JSON_SPACE = re.compile(r"[ \t\r\n]*")
+
+
+def restamp(text: str | None, timestamp: str, read: Callable[[str, int], tuple]) -> str | None:
+    """A JSON object's text with another ``timestamp`` and without its null fields; null for other texts.
+
+    Values are copied as written, so long numbers and keys repeated inside them stay.
+    ``read`` gives the JSON value at a position and its end.
+    """
+    fields = []
+    try:
+        at = _JSON_SPACE.match(text).end()
+        if text[at] != "{":
+            return None
+        at = _JSON_SPACE.match(text, at + 1).end()
+        while text[at] != "}":
+            name, end = read(text, at)
+            colon = _JSON_SPACE.match(text, end).end()
+            value, end = read(text, _JSON_SPACE.match(text, colon + 1).end())
+            if name != "timestamp" and value is not None:
+                fields.append(text[at:end])
+            at = _JSON_SPACE.match(text, end).end()
+            if text[at] == ",":
+                at = _JSON_SPACE.match(text, at + 1).end()
+    except (TypeError, ValueError, IndexError):
+        return None
+    fields.append(f'"timestamp":"{timestamp}"')
+    # a line break can only stand between values
+    return "{" + ",".join(fields).replace("\r", " ").replace("\n", " ") + "}"
+
+
 def encode_events(payloads: DataFrame, emitted_at: Column | None = None,
                   value_col: str = "value") -> DataFrame:
-    """Re-serialise JSON object payloads stamped with the emit time.
+    """Payload objects stamped with the emit time, each as one line of JSON.
 
     Every field of the original object except ``timestamp`` is kept with its
     JSON value, null-valued fields are left out, and ``timestamp`` is set to the
     emit time as zone-less ISO text with six fraction digits. ``emitted_at``
-    defaults to the current time.
+    defaults to the current time. A value that is no JSON object gives null.
     """
     stamp = emitted_at if emitted_at is not None else F.current_timestamp()
     iso = F.date_format(F.to_utc_timestamp(stamp, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    fields = F.from_json(F.col(value_col), "map<string,variant>")
-    kept = F.map_filter(fields, lambda k, v: (k != F.lit("timestamp")) & ~F.is_variant_null(v))
-    stamped = F.map_concat(kept, F.create_map(F.lit("timestamp"),
-                                              F.parse_json(F.concat(F.lit('"'), iso, F.lit('"')))))
-    return payloads.withColumn(value_col, F.to_json(stamped))
+
+    # no built-in function copies a field as written: parsing fails on keys repeated inside it
+    @F.pandas_udf("string")
+    def encoded(texts: pd.Series, stamps: pd.Series) -> pd.Series:
+        read = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode
+        return pd.Series([restamp(t, s, read) for t, s in zip(texts, stamps, strict=True)], dtype=object)
+
+    return payloads.withColumn(value_col, encoded(F.col(value_col), iso))
+
+
+ship_by_value(__name__)

@@ -1,8 +1,8 @@
-"""Category funnel: sessions reaching view, cart and purchase per category."""
+"""Steps of a session: funnel per category, times between steps, and usual paths."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.category import category_of
@@ -50,3 +50,21 @@ def session_funnel_timing(logs: DataFrame) -> DataFrame:
     return firsts.select("session_id", "first_view", "first_cart", "first_purchase",
                          gap("first_view", "first_cart").alias("view_to_cart_seconds"),
                          gap("first_cart", "first_purchase").alias("cart_to_purchase_seconds"))
+
+
+def session_paths(logs: DataFrame, steps: int = 3) -> DataFrame:
+    """``rank, path, sessions``: how often sessions begin with each sequence of event types.
+
+    Steps are rows of type exactly ``view``, ``cart`` or ``purchase``, by time and at
+    equal times in that order. Every task keeps only the first ``steps`` rows that it
+    has of a session, so a long session is never gathered.
+    """
+    step = F.array_position(F.array(*map(F.lit, FUNNEL_STEPS)), F.col("event_type"))
+    rows = (logs.where(F.col("session_id").isNotNull() & F.col("event_type").isin(*FUNNEL_STEPS))
+            .select("session_id", "timestamp", step.alias("step"), "event_type"))
+    place = F.row_number().over(Window.partitionBy("session_id").orderBy("timestamp", "step"))
+    first = rows.withColumn("place", place).where(F.col("place") <= steps)
+    path = F.array_sort(F.collect_list(F.struct("place", "event_type")))["event_type"]
+    paths = first.groupBy("session_id").agg(path.alias("path")).groupBy("path").agg(F.count(F.lit(1)).alias("sessions"))
+    # one row per possible path by now
+    return paths.select(F.row_number().over(Window.orderBy(F.desc("sessions"), "path")).alias("rank"), "path", "sessions")

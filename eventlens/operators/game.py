@@ -149,3 +149,50 @@ def question_difficulty(events: DataFrame) -> DataFrame:
     return per_question.join(skill, "question_id", "left").select(
         "question_id", "answers", "correct_share", "players_mean_rate",
         F.coalesce(F.col("players"), F.lit(0)).cast("bigint").alias("players"))
+
+
+def delivery_report(events: DataFrame, value_col: str = "value") -> DataFrame:
+    """Per hour of arrival: records, invalid ones, ones sent again and their score, and the longest delay.
+
+    A valid record was sent again when one with a smaller offset has the same value;
+    values are compared by SHA-256. Records are first summed up per hour and value,
+    which leaves one row per hour of even the most repeated value to look for its
+    first record.
+    """
+    micros = F.unix_micros("received_at")
+    value = F.when(F.col("valid"), F.unhex(F.sha2(F.col(value_col), 256)))
+    per_value = events.groupBy(F.floor(micros / F.lit(HOUR_MICROS)).alias("hour"), value.alias("value")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("score_delta").alias("score"),
+        F.min(F.when(F.col("valid"), F.struct("offset", "score_delta"))).alias("first"),
+        F.max(F.when(F.col("valid"), micros - F.unix_micros("event_time"))).alias("delay"))
+    earliest = F.min("first.offset").over(Window.partitionBy("value"))
+    valid, holds_first = F.col("value").isNotNull(), F.col("first.offset") == F.col("earliest")
+    rows = per_value.where(valid).withColumn("earliest", earliest).unionByName(
+        per_value.where(~valid), allowMissingColumns=True)
+    again = F.when(valid, F.col("records") - F.when(holds_first, 1).otherwise(0)).otherwise(0)
+    score = F.when(valid, F.col("score") - F.when(holds_first, F.col("first.score_delta")).otherwise(0)).otherwise(0)
+    return rows.groupBy("hour").agg(
+        F.sum("records").alias("records"), F.sum(F.when(valid, 0).otherwise(F.col("records"))).alias("invalid_records"),
+        F.sum(again).alias("resent_records"), F.sum(score).cast("bigint").alias("resent_score"),
+        (F.max("delay") / 1e6).alias("max_delay_seconds"),
+    ).withColumn("hour", F.timestamp_micros(F.col("hour") * HOUR_MICROS))
+
+
+def play_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """``player_id, started_at, ended_at, messages, score``: events of a player without a break of ``gap``.
+
+    Valid events with a player and an event time count, whatever their type.
+    """
+    timed = events.where(F.col("valid") & F.col("player_id").isNotNull() & F.col("event_time").isNotNull())
+    # windows that only touch would be merged, so each ends just before the gap is over
+    window = F.session_window("event_time", F.lit(f"{gap} -1 microseconds"))
+    return (timed.groupBy("player_id", window.alias("session"))
+            .agg(F.max("event_time").alias("ended_at"), F.count(F.lit(1)).alias("messages"),
+                 F.sum("score_delta").cast("bigint").alias("score"))
+            .select("player_id", F.col("session.start").alias("started_at"), "ended_at", "messages", "score"))
+
+
+def synced_scores(players: DataFrame, totals: DataFrame) -> DataFrame:
+    """``player_id, username, total_score`` of all stored players, with their topic total where they have one."""
+    return players.join(totals.select("player_id", F.col("total_score").alias("topic_total")), "player_id", "left").select(
+        "player_id", "username", F.coalesce("topic_total", "total_score", F.lit(0)).cast("bigint").alias("total_score"))

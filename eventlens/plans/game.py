@@ -59,6 +59,16 @@ def player_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return game.answer_streaks(decoded_messages(spark, tables_dir))
 
 
+def topic_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of arrival: records that were broken, sent again or late, and the score of the repeats."""
+    return game.delivery_report(decoded_messages(spark, tables_dir))
+
+
+def play_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's events split into play sessions at breaks of 30 minutes."""
+    return game.play_sessions(decoded_messages(spark, tables_dir))
+
+
 def stale_leaderboard_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players whose leaderboard score disagrees with their all-time topic total."""
     return game.score_mismatches(current_scores(spark, tables_dir), player_totals(spark, tables_dir))

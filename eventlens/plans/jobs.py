@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import affinity, basket, carts, players, profiling, rooms
+from eventlens.operators import affinity, basket, carts, game, players, profiling, recommend, rooms
 from eventlens.operators.audit import metadata_issue_counts, with_metadata_issue
 from eventlens.operators.ingest import accepted_events, rejected_records, type_event_log
 from eventlens.session import checkpointed, new_run_dir
@@ -30,20 +30,31 @@ LOGGED_CATEGORIES = 20
 def basket_affinity_job(logs: DataFrame, out_dir: str) -> DataFrame:
     """Category counts, pairs and affinity as CSV; the largest category counts are logged.
 
-    Returns the bought-together rows in export order: frequency descending,
-    then item1, item2. The input is not cached: each export reads only the
-    columns it needs straight from the columnar source.
+    Returns the exported bought-together rows in export order: frequency
+    descending, then item1, item2. The input is not cached: each export reads only
+    the columns it needs straight from the columnar source.
     """
     counts = affinity.category_distribution(logs).orderBy(F.desc("count"), "category")
     write_csv(counts, f"{out_dir}/category_counts")
     for row in counts.limit(LOGGED_CATEGORIES).collect():
         log.info("category %s: %s", row["category"], row["count"])
-    pairs = basket.top_pairs(basket.market_basket(logs), n=None)
-    write_csv(pairs, f"{out_dir}/market_basket")
+    pairs = csv_round_trip(basket.market_basket(logs), f"{out_dir}/market_basket")
     write_csv(affinity.ordered_affinity(affinity.user_affinity(logs), n=None), f"{out_dir}/user_affinity")
     return pairs
 
 
+def basket_affinity_from_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Run :func:`basket_affinity_job` on CSV log files, keeping every record.
+
+    Missing last fields are null and extra ones are ignored. The files are parsed
+    once, into ``records``, since they can't be split and every export needs them.
+    """
+    records = read_event_log(spark, csv_path).select(
+        "session_id", F.col("user_id").try_cast("bigint").alias("user_id"), "event_type", "product_id", "product_metadata")
+    records.write.mode("overwrite").parquet(f"{out_dir}/records")
+    return basket_affinity_job(spark.read.parquet(f"{out_dir}/records"), out_dir)
+
+
 def csv_round_trip(pairs: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Write pairs as CSV with a header, in one file on request, then read them back in export order."""
     write_csv(basket.top_pairs(pairs, n=None), path, single_file=single_file)
@@ -53,9 +64,7 @@ def csv_round_trip(pairs: DataFrame, path: str, single_file: bool = False) -> Da
 def publish_profiles(logs: DataFrame, path: str) -> DataFrame:
     """Write user profiles sorted by user, replacing earlier ones; return them as stored."""
     profiles = affinity.user_profiles(affinity.user_affinity(logs))
-    (profiles.repartitionByRange("user_id").sortWithinPartitions("user_id")
-     .write.mode("overwrite").parquet(path))
-    return logs.sparkSession.read.parquet(path)
+    return _publish(profiles, path, "user_id")
 
 
 def publish_serving_tables(logs: DataFrame, out_dir: str) -> DataFrame:
@@ -72,6 +81,34 @@ def publish_serving_tables(logs: DataFrame, out_dir: str) -> DataFrame:
     return profiles
 
 
+def publish_partners(logs: DataFrame, path: str) -> DataFrame:
+    """Write each product's usual partners sorted by product, replacing earlier ones; return them as stored."""
+    partners = recommend.partner_lists(basket.market_basket(logs))
+    return _publish(partners, path, "product_id")
+
+
+def publish_catalog(catalog: DataFrame, path: str) -> DataFrame:
+    """Write the product catalogue sorted by product, replacing the earlier one; return it as stored."""
+    return _publish(catalog, path, "product_id")
+
+
+def _publish(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Write a table so that a lookup by ``key`` reads only the files and row groups that can hold it."""
+    rows.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def sync_player_scores(stored: DataFrame, totals: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``players`` with their totals from the topic, and totals without a stored player to ``unknown_players``.
+
+    A player without messages keeps the stored score, null reading as 0.
+    """
+    totals = checkpointed(totals)
+    synced = game.synced_scores(stored, totals)
+    totals.join(stored, "player_id", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/unknown_players")
+    return _publish(synced, f"{out_dir}/players", "player_id")
+
+
 def cart_abandonment_job(logs: DataFrame, out_dir: str) -> DataFrame:
     """Labelled abandoned carts, exported as CSV with a header."""
     labelled = carts.label_discounts(carts.abandoned_carts(logs), affinity.user_affinity(logs))
@@ -233,3 +270,25 @@ def player_registration_query(spark: SparkSession, tables_dir: str) -> DataFrame
     run = new_run_dir(spark, "player_registration")
     return register_players_job(read_table(spark, tables_dir, "signups"), f"{run}/players",
                                 f"{run}/recent_players", existing=read_table(spark, tables_dir, "players"))
+
+
+def basket_recommendations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the usual partners of every product, then look up recommendations for every cart."""
+    logs = read_table(spark, tables_dir, "shop_events")
+    partners = publish_partners(logs, f"{new_run_dir(spark, 'basket_recommendations')}/partners")
+    return recommend.recommend_for_carts(logs, partners)
+
+
+def product_catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the product catalogue for lookup by product; return it as stored."""
+    from eventlens.plans.shop import product_catalog
+
+    return publish_catalog(product_catalog(spark, tables_dir), f"{new_run_dir(spark, 'product_catalog')}/catalog")
+
+
+def player_score_sync_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored players' scores up to date from the game topic; return the new table."""
+    from eventlens.plans.game import player_totals
+
+    return sync_player_scores(read_table(spark, tables_dir, "players"), player_totals(spark, tables_dir),
+                              new_run_dir(spark, "player_score_sync"))

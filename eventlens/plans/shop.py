@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.category import category_of
 from eventlens.functions.weights import weight_events
-from eventlens.operators import affinity, basket, carts, profiling
+from eventlens.operators import affinity, basket, carts, catalog, funnel, profiling, sales
 from eventlens.operators.audit import metadata_issue_counts, with_metadata_issue
 from eventlens.sources.tables import read_table, read_table_for_parsing
 
@@ -341,3 +341,64 @@ SELECT category, CAST(date_trunc('week', CAST(timezone('UTC', timestamp) AS DATE
        count(*) AS rows, count(DISTINCT user_id) AS users,
        CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases
 FROM ({EVENT_CATEGORIES_SQL}) GROUP BY 1, 2"""
+
+
+def sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, buyers and revenue per day and category, per day, and for the whole log."""
+    return sales.sales_report(_logs(spark, tables_dir))
+
+
+SALES_REPORT_SQL = f"""
+SELECT CASE WHEN grouping(day) = 1 THEN 'total' WHEN grouping(category) = 1 THEN 'day' ELSE 'category' END AS level,
+       day, category, count(*) AS units, count(DISTINCT user_id) AS buyers,
+       sum(CASE WHEN isfinite(price) THEN price ELSE 0 END) AS revenue
+FROM (SELECT *, CAST(timezone('UTC', timestamp) AS DATE) AS day FROM ({EVENT_CATEGORIES_SQL}))
+WHERE event_type = 'purchase' GROUP BY GROUPING SETS ((day, category), (day), ())"""
+
+
+def session_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual first three event types of a session, with their session counts."""
+    return funnel.session_paths(_logs(spark, tables_dir))
+
+
+SESSION_PATHS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, path) AS INTEGER) AS rank, path, count(*) AS sessions
+FROM (SELECT list(event_type ORDER BY place) AS path
+      FROM (SELECT session_id, event_type, row_number() OVER (
+                PARTITION BY session_id
+                ORDER BY timestamp, list_position(['view', 'cart', 'purchase'], event_type)) AS place
+            FROM shop_events WHERE session_id IS NOT NULL AND event_type IN ('view', 'cart', 'purchase'))
+      WHERE place <= 3 GROUP BY session_id)
+GROUP BY path"""
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekly cohort of new shoppers, how many are active in each later week."""
+    return sales.user_retention(_logs(spark, tables_dir))
+
+
+USER_RETENTION_SQL = """
+WITH weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', timestamp)) AS DATE) AS week
+               FROM shop_events WHERE user_id IS NOT NULL),
+     cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+     sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) // 7 AS INTEGER) AS week_number, cohort_users,
+       count(*) AS active_users, count(*) / cohort_users AS retention
+FROM weeks JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week)
+GROUP BY cohort_week, week, cohort_users"""
+
+
+def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's category, brand and stock as last logged."""
+    return catalog.product_catalog(read_table_for_parsing(spark, tables_dir, SHOP_EVENTS))
+
+
+BASKET_RECOMMENDATIONS_SQL = f"""
+WITH chosen AS (SELECT DISTINCT session_id, product_id, event_type FROM shop_events
+                WHERE session_id IS NOT NULL AND product_id IS NOT NULL AND event_type IN ('cart', 'purchase')),
+     scores AS (SELECT session_id, partner_id AS product_id, CAST(sum(frequency) AS BIGINT) AS score
+                FROM chosen JOIN ({BOUGHT_WITH_SQL}) USING (product_id)
+                WHERE event_type = 'cart' GROUP BY session_id, partner_id)
+SELECT session_id, CAST(row_number() OVER (PARTITION BY session_id ORDER BY score DESC, product_id) AS INTEGER) AS rank,
+       product_id, score
+FROM scores ANTI JOIN chosen USING (session_id, product_id) QUALIFY rank <= 5"""

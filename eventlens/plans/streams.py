@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.session import new_run_dir
 from eventlens.sources import keyed_tables
 from eventlens.sources.tables import stream_table
+from eventlens.sources.topics import read_event_stream
 from eventlens.streaming import game as game_streams
 from eventlens.streaming import shop as shop_streams
 from eventlens.streaming.runner import run_to_end
@@ -55,6 +56,19 @@ def game_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed_tables.read_current(spark, f"{run}/totals")
 
 
+def consume_game_topic(spark: SparkSession, out_dir: str, fmt: str = "kafka", path: str | None = None,
+                       options: dict | None = None) -> DataFrame:
+    """Take in what the game topic holds beyond the last run; return every player's all-time totals.
+
+    ``out_dir`` keeps the totals, the ``quarantine`` of invalid messages with their
+    reasons, and the progress, so each message counts once over all runs.
+    """
+    q = game_streams.totals_and_quarantine_stream(read_event_stream(spark, fmt, options, path), f"{out_dir}/totals",
+                                                  f"{out_dir}/quarantine", f"{out_dir}/checkpoint")
+    run_to_end(q)
+    return keyed_tables.read_current(spark, f"{out_dir}/totals")
+
+
 def game_event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw topic records landed exactly once in a table partitioned by receive date."""
     run = new_run_dir(spark, "game_event_archive")

@@ -164,5 +164,4 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     ids = committed_batches(spark, path, "batches")
     if not ids:
         return None
-    return reduce(DataFrame.unionByName,
-                  [spark.read.parquet(version_path(path, i, "batches")) for i in ids])
+    return spark.read.parquet(*[version_path(path, i, "batches") for i in ids])

@@ -1,7 +1,8 @@
 """Event topics: read game events as a stream and publish payloads.
 
-A broker topic (``kafka``) and a folder of text files (``text``) both yield a
-string ``value`` column, so jobs are written once. The stream checkpoint takes
+A broker topic (``kafka``) and a folder of files both yield a string ``value``
+column, so jobs are written once. A folder of Parquet files (``parquet``) keeps
+messages with line breaks whole; one of text files (``text``) holds a message per line. The stream checkpoint takes
 the place of a consumer group: a restarted query resumes from the offsets its
 last committed micro-batch recorded. The Kafka connector must be on the
 classpath for the ``kafka`` format.
@@ -26,17 +27,22 @@ def read_event_stream(spark: SparkSession, fmt: str = "kafka", options: dict | N
         df = reader.options(**opts).load()
         return df.select(F.col("value").cast("string").alias("value"), "offset", "partition",
                          F.col("timestamp").alias("received_at"))
+    if fmt == "parquet":
+        reader = reader.schema("value string")
     df = reader.options(**opts).load(path) if path else reader.options(**opts).load()
     return df.select(F.col("value").cast("string").alias("value"))
 
 
 def publish_events(payloads: DataFrame, fmt: str = "text", path: str | None = None,
                    options: dict | None = None) -> None:
-    """Append UTF-8 text payloads (column ``value``) to a topic or folder, without a key."""
+    """Append UTF-8 text payloads (column ``value``) to a topic or folder, without a key.
+
+    Use ``parquet`` for payloads that may hold line breaks.
+    """
     out = payloads.select(F.col("value").cast("string").alias("value"))
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("topic", GAME_TOPIC)
         out.write.format("kafka").options(**opts).save()
         return
-    out.write.mode("append").options(**opts).text(path)
+    out.write.mode("append").format(fmt).options(**opts).save(path)
