@@ -11,21 +11,25 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.session import ship_by_value
 
 SPACE = "▁"  # stands for a space inside pieces
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED_WORDS = 400_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_BYTES = 48 << 20  # of words and their ids
+LONGEST_REMEMBERED = 64      # characters of a word
+REMEMBERED_PAIRS = 300_000
+PORTION_IDS = 200_000        # that leave the encoder together
 OPEN = 64                # characters searched before the paths are first compared
 FIRST_UNKNOWN = 1 << 24  # characters without a piece are numbered from here
 NOTHING = FIRST_UNKNOWN - 1  # stands before the first piece
@@ -35,7 +39,8 @@ def read_pieces(model_path: str | None = None) -> dict:
     """Pieces of a SentencePiece model of merged pairs with bytes for unknown characters.
 
     The path defaults to the model in the folder that ``TOKENIZER_DIR`` names. The
-    model is read here, and tasks get the vocabulary.
+    model is read here, and tasks get the vocabulary. Other kinds of models are refused,
+    since their pieces don't follow from merging.
     """
     import sentencepiece
 
@@ -43,6 +48,8 @@ def read_pieces(model_path: str | None = None) -> dict:
         model_file=model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
     ids = range(model.get_piece_size())
     plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    if not all(model.get_score(i).is_integer() for i in plain):  # a merged pair's score is its rank
+        raise ValueError("not a model of merged pairs")
     return {"ids": {model.id_to_piece(i): i for i in plain},
             "ranks": {model.id_to_piece(i): -model.get_score(i) for i in plain},
             "bytes": {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}}
@@ -67,6 +74,7 @@ class PieceCodec:
                 node = node.setdefault(letter, {})
             node[""] = i
         self.words: dict[str, tuple[int, ...]] = {}
+        self.word_bytes = 0
         self.texts = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         self.texts |= {i: bytes([b]) for b, i in self.bytes.items()}
 
@@ -174,13 +182,17 @@ class PieceCodec:
         return sorted(common or ())
 
     def _word_ids(self, word: str) -> tuple[int, ...]:
-        if len(self.words) >= REMEMBERED_WORDS:
-            self.words.clear()
         found = self.search(word)
         if max(found) >= FIRST_UNKNOWN:
             found = chain.from_iterable(
                 [i] if i < FIRST_UNKNOWN else [self.bytes[b] for b in self.names[i].encode()] for i in found)
-        ids = self.words[word] = tuple(found)
+        ids = tuple(found)
+        if len(word) <= LONGEST_REMEMBERED:
+            if self.word_bytes >= REMEMBERED_BYTES:
+                self.words.clear()
+                self.word_bytes = 0
+            self.words[word] = ids
+            self.word_bytes += sys.getsizeof(word) + sys.getsizeof(ids) + 100  # and its place in the table
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -197,26 +209,39 @@ class PieceCodec:
         return b"".join([texts[i] for i in ids]).decode("utf-8", "replace")[1:]
 
 
-def encode_text(text: Column, pieces: dict) -> Column:
-    """Ids of a whole text; an empty text has none, and a null text gives null."""
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(pieces)
-        for texts in batches:
-            yield pd.Series([None if t is None else codec.encode(t) for t in texts], dtype=object)
-
-    return encode(text)
+def encode_rows(rows: DataFrame, pieces: dict, text_col: str = "text", decode: bool = False) -> DataFrame:
+    """``row, ids``, and ``decoded`` if asked: the ids of whole texts and the text that the ids give back.
 
+    ``row`` holds the other columns, so their names can't clash. An empty text has no
+    ids, and a null text gives null. The decoded text equals the encoded one, but for
+    U+2581, which comes back as a space. Both happen in one step, and results leave it
+    in small portions, so memory depends on the longest text and not on the batch.
+    """
+    keyed = rows.select(F.struct(*[c for c in rows.columns if c != text_col]).alias("row"), F.col(text_col).alias("text"))
+    schema = T.StructType([keyed.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    if decode:
+        schema.add("decoded", "string")
 
-def decode_ids(ids: Column, pieces: dict) -> Column:
-    """The text that ids stand for. It equals the encoded text, but for U+2581, which comes back as a space."""
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(pieces)
-        for rows in batches:
-            yield pd.Series([None if row is None else codec.decode(row.tolist()) for row in rows], dtype=object)
 
-    return decode(ids)
+        def portion(rows: pa.Array, ids: list) -> pa.RecordBatch:
+            columns = [rows, pa.array(ids, pa.list_(pa.int32()))]
+            if decode:
+                columns.append(pa.array([None if row is None else codec.decode(row.tolist()) for row in ids], pa.string()))
+            return pa.RecordBatch.from_arrays(columns, schema.names)
+
+        for batch in batches:
+            start, ids, size = 0, [], 0
+            for text in batch.column("text"):
+                ids.append(codec.encode(text.as_py()) if text.is_valid else None)
+                size += len(ids[-1]) if text.is_valid else 0
+                if size >= PORTION_IDS:
+                    yield portion(batch.column("row").slice(start, len(ids)), ids)
+                    start, ids, size = start + len(ids), [], 0
+            yield portion(batch.column("row").slice(start), ids)
+
+    return keyed.mapInArrow(encode, schema)
 
 
 ship_by_value(__name__)

@@ -53,11 +53,9 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every text, and the text that the ids give back."""
-    pieces = piece_codec.read_pieces()
-    documents = read_table(spark, tables_dir, "documents")
-    return (documents.select("doc_id", piece_codec.encode_text(F.col("text"), pieces).alias("ids"))
-            .select("doc_id", F.size("ids").alias("n_ids"), "ids",
-                    piece_codec.decode_ids(F.col("ids"), pieces).alias("decoded")))
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return piece_codec.encode_rows(documents, piece_codec.read_pieces(), decode=True).select(
+        "row.doc_id", F.size("ids").alias("n_ids"), "ids", "decoded")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

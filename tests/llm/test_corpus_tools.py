@@ -142,6 +142,27 @@ def test_piece_ids_equal_the_library_and_decode_exactly():
         assert codec.decode(ids) == text or not text
 
 
+def test_texts_are_encoded_and_decoded_in_one_step(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], piece_codec.MODEL_FILE)
+    pieces = piece_codec.read_pieces(path)
+    monkeypatch.setattr(piece_codec, "PORTION_IDS", 3)
+    rows = [*ODD, (7, "x" * 5000), (8, "words in a row " * 20)]
+    found = piece_codec.encode_rows(frame(spark, rows), pieces, decode=True)
+    codec = piece_codec.PieceCodec(pieces)
+    assert sorted(((r.row.doc_id, r.row.id, r.ids, r.decoded) for r in found.collect()), key=repr) == sorted(
+        ((i, 7, None if t is None else codec.encode(t).tolist(), t) for i, t in rows), key=repr)
+    assert max(map(len, codec.words)) <= piece_codec.LONGEST_REMEMBERED
+
+
+def test_other_kinds_of_models_are_refused(monkeypatch):
+    import sentencepiece
+
+    # models of other kinds score pieces by their logarithmic chance, not by rank
+    monkeypatch.setattr(sentencepiece.SentencePieceProcessor, "get_score", lambda model, i: -1.5)
+    with pytest.raises(ValueError, match="merged pairs"):
+        piece_codec.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], piece_codec.MODEL_FILE))
+
+
 @pytest.mark.parametrize("weights", [
     {"a": 5, "b": 3, "c": 1.5, None: 0.5}, {i: 1 if i else 9.5 for i in range(20)}, {i: 1 if i else 600 for i in range(1200)}])
 def test_sources_stay_within_a_block_of_their_share(spark, weights):
