@@ -53,10 +53,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Files are not read in the order they were written, so the position is told again.
     """
-    mixed = _with_position(docs.select("doc_id", "source", "text"))
-    ids = piece_codec.encode_text(F.col("row.text"), piece_codec.read_pieces())
-    return (mixed.select("row.doc_id", "row.source", ids.alias("ids"), "position")
-            .select("doc_id", "source", "ids", F.size("ids").alias("n_ids"), "position"))
+    mixed = _with_position(docs.select("doc_id", "source", "text")).select("row.*", "position")
+    return piece_codec.encode_rows(mixed, piece_codec.read_pieces()).select(
+        "row.doc_id", "row.source", "ids", F.size("ids").alias("n_ids"), "row.position")
 
 
 STAGES = [
