@@ -34,13 +34,3 @@ def with_category(logs: DataFrame, metadata_col: str = "product_metadata",
                   name: str = "category") -> DataFrame:
     """Add the derived category column to every log row."""
     return logs.withColumn(name, category_of(F.col(metadata_col)))
-
-
-def extract_category(logs: DataFrame, name: str = "category") -> DataFrame:
-    """Add the raw pattern match: empty text when there is no match, null for null metadata."""
-    return logs.withColumn(name, F.regexp_extract(F.col("product_metadata"), CATEGORY_PATTERN, 1))
-
-
-def default_category(logs: DataFrame, name: str = "category") -> DataFrame:
-    """Turn an empty extracted category into ``Unknown``; null stays null."""
-    return logs.withColumn(name, F.when(F.col(name) == "", F.lit(UNKNOWN_CATEGORY)).otherwise(F.col(name)))

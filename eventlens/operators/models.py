@@ -187,9 +187,9 @@ def recommend_categories(logs: DataFrame, k: int = 5, rank: int = 10, seed: int
         "uid", F.explode("recommendations").alias("r"))
     recs = recs.select("uid", F.col("r.cid").alias("cid"), F.col("r.rating").alias("score"))
     fresh = recs.join(rated.select("uid", "cid"), ["uid", "cid"], "left_anti")
-    labels = logs.sparkSession.createDataFrame(list(enumerate(indexer.labels)), "cid int, category string")
+    labels = rated.select("cid", "category").distinct()
     ranked = fresh.withColumn("rank", F.row_number().over(Window.partitionBy("uid").orderBy(F.desc("score"), "cid")))
-    return (ranked.where(F.col("rank") <= k).join(F.broadcast(labels), "cid").join(users, "uid")
+    return (ranked.where(F.col("rank") <= k).join(labels, "cid").join(users, "uid")
             .select("user_id", F.col("rank").cast("int"), "category", F.col("score").cast("double")))
 
 

@@ -275,14 +275,6 @@ def test_encode_restamps_and_drops_nulls(spark):
     assert out == {"type": "answer", "x": {"y": [1, 2]}, "timestamp": "2025-04-01T12:34:56.789012"}
 
 
-def test_category_steps_compose(shop_log):
-    from eventlens.functions.category import default_category, extract_category
-    a = [r["category"] for r in default_category(extract_category(shop_log)).orderBy("timestamp").collect()]
-    b = [r["category"] for r in shop_log.withColumn("c", category_of(F.col("product_metadata")))
-         .orderBy("timestamp").select(F.col("c").alias("category")).collect()]
-    assert a == b
-
-
 def test_assign_ids(spark):
     from eventlens.functions.ids import assign_ids
     df = spark.createDataFrame([(1,), (2,)], "k bigint")
