@@ -26,7 +26,7 @@ from eventlens.session import ship_by_value
 
 SPACE = "▁"  # stands for a space inside pieces
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED_BYTES = 48 << 20  # of words and their ids
+REMEMBERED_BYTES = 128 << 20  # of words and their ids
 LONGEST_REMEMBERED = 64      # characters of a word
 REMEMBERED_PAIRS = 300_000
 PORTION_IDS = 200_000        # that leave the encoder together
