@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions and exact round trips, on small made-up rows."""
 
+import hashlib
 import os
 import random
 import re
@@ -131,6 +132,14 @@ def test_fingerprints_add_up_and_ignore_order(spark):
     assert tuple(got) == (True, False, True, True)
 
 
+def test_exact_numbers_are_sums_of_digest_parts(spark):
+    text = "one two\n\nGrüße, 世界\none two"
+    found = frame(spark, [(1, text)]).select(fingerprints.text_fingerprint(F.col("text")).alias("f")).first().f
+    digests = [hashlib.sha512(p.encode()).hexdigest() for p in text.split("\n")]
+    assert found[:fingerprints.EXACT] == [
+        sum(int(d[i:i + 8], 16) for d in digests) % 2 ** 32 for i in range(0, 128, 8)]
+
+
 def test_piece_ids_equal_the_library_and_decode_exactly():
     import sentencepiece
 
@@ -178,6 +187,30 @@ def test_sources_stay_within_a_block_of_their_share(spark, weights):
         assert abs(np.cumsum(order == str(source)) - np.arange(1, places + 1) * weight / total).max() < 1
 
 
+def test_no_random_mix_is_a_block_off_its_weights():
+    pick = random.Random(8)
+    for _ in range(200):
+        weights = {i: pick.random() ** pick.choice([1, 4, 12]) + 1e-9 for i in range(pick.randint(1, 40))}
+        parts = source_mix.whole_parts(weights)
+        cycle = sum(parts.values())
+        assert cycle <= source_mix.CYCLE and min(parts.values()) > 0
+        sources, blocks = source_mix.block_places(list(parts.values()), 3000)
+        length = len(sources)
+        for number, source in enumerate(parts):
+            taken = np.cumsum(sources == number)
+            assert blocks[sources == number].tolist() == list(range(taken[-1]))
+            assert abs(taken - np.arange(1, length + 1) * parts[source] / cycle).max() < 1
+            assert abs(parts[source] / cycle - weights[source] / sum(weights.values())) < 1e-4
+
+
+def test_cycles_follow_each_other_without_a_gap(spark):
+    docs = spark.range(900).selectExpr("id doc_id", "if(id % 3 = 0, 'a', 'b') source", "'old' Position")
+    mixed = source_mix.mix_sources(docs, {"a": 1, "b": 2}, block_rows=2).orderBy("position").collect()
+    assert mixed[0].asDict().keys() == {"doc_id", "source", "position"}
+    assert [r.position for r in mixed] == list(range(900))
+    assert all(sorted(r.source for r in mixed[i:i + 6]) == list("aabbbb") for i in range(0, 900, 6))
+
+
 def test_mixing_keeps_every_row(spark):
     rows = [(i % 90, "t", s, 1.0, 7) for i in range(100) for s in ("a", "b", None)]
     mixed = source_mix.mix_sources(spark.createDataFrame(rows, SCHEMA), {"a": 2, "b": 1}).orderBy("position").collect()
@@ -199,6 +232,27 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert len(found) == 150 and hits >= 0.9 * 150
 
 
+def test_phrases_equal_a_direct_search():
+    pick = random.Random(2)
+    for _ in range(500):
+        sample, text = ("".join(pick.choices(letters, k=pick.randint(0, 30))) for letters in ("abc", "abcde"))
+        phrases, at = 0, 0
+        while at < len(text):
+            length = 1
+            while at + length < len(text) and text[at:at + length + 1] in sample:
+                length += 1
+            phrases, at = phrases + 1, at + length
+        assert language_id.count_phrases(text, language_id.suffix_automaton(sample)) == phrases
+
+
+def test_samples_are_whole_texts_within_a_budget(spark):
+    rows = [(i, prose(i, 30), "x") for i in range(50)] + [(99, prose(99, 900), "x"), (100, prose(100, 900), "long only")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    samples = language_id.language_samples(docs, chars=1000)
+    assert set(samples["x"].split("\n")) < {t for _, t, _ in rows[:50]} and 600 < len(samples["x"]) < 1020
+    assert samples["long only"] == rows[-1][1]
+
+
 def test_languages_are_told_apart(spark):
     # made-up languages with letters of their own
     rows = [(i, prose(i, 20).translate(str.maketrans("abcd", letters)), lang)
