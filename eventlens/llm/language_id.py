@@ -7,6 +7,7 @@ of the sample, which accepts every substring, finds a phrase in one pass.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from math import log2
 
@@ -16,9 +17,14 @@ from pyspark.sql import functions as F
 
 from eventlens.session import ship_by_value
 
-SAMPLE_TEXTS = 200
-SAMPLE_CHARS = 300  # taken from each sample text
+SAMPLE_CHARS = 60_000  # of all sample texts of a language together
 UNKNOWN = "und"
+NO_LETTERS = re.compile(r"[\W\d_]+")
+
+
+def letters_of(text: str) -> str:
+    """The words in lower case; marks and digits say little about a language and much about a text's layout."""
+    return NO_LETTERS.sub(" ", text.lower())
 
 
 def suffix_automaton(text: str) -> dict:
@@ -54,41 +60,47 @@ def suffix_automaton(text: str) -> dict:
 
 
 def count_phrases(text: str, start: dict) -> int:
-    """Phrases that a text falls into, each the longest that the automaton accepts."""
+    """Phrases that a text falls into, each the longest that the automaton accepts.
+
+    A character that the sample lacks is a phrase by itself.
+    """
     phrases, node = 0, start
     for c in text:
         following = node.get(c)
         if following is None:
-            phrases += 1
-            following = start.get(c, start)
+            phrases += node is not start
+            following = start.get(c)
+            if following is None:
+                phrases += 1
+                following = start
         node = following
-    return phrases + 1
+    return phrases + (node is not start)
 
 
 def language_samples(documents: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                     id_col: str = "doc_id", texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, str]:
-    """Sample text per language: ``chars`` characters of about ``texts`` documents each.
+                     id_col: str = "doc_id", chars: int = SAMPLE_CHARS) -> dict[str, str]:
+    """Sample text per language: whole texts of up to ``chars`` characters together.
 
-    Documents, and the place in each, are picked by hashes of their id, since many
-    texts can open with the same words in another language. Rows with a null language or
-    without letters are left out. The driver holds the samples, whose size is
-    bounded per language.
+    Documents are picked by a hash of their id. Texts longer than ``chars`` are
+    picked only for a language that has no others, and then one of them. Rows with
+    a null language or without letters are left out. The driver holds the samples,
+    whose size is bounded per language.
     """
-    starts = F.greatest(F.length(text_col) - chars, F.lit(0)) + 1
-    start = F.pmod(F.xxhash64(F.lit("start"), F.col(id_col)), starts).cast("int") + 1
+    long = F.length("text") > chars
     known = documents.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
-        F.col(lang_col).alias("lang"), F.substring(text_col, start, F.lit(chars)).alias("text"),
-        F.xxhash64(F.col(id_col)).alias("draw"))
-    counts = known.groupBy("lang").agg(F.count("*").alias("rows"))
-    # twice as many as needed pass by their hash, so that the ranking below is small for any language
-    share = F.lit(2.0 * texts) / F.col("rows")
-    # the counts are one row per language, far less than the samples that the driver holds anyway
-    drawn = known.join(F.broadcast(counts), "lang").where(F.pmod(F.col("draw"), F.lit(1 << 32)) < share * (1 << 32))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    rows = drawn.withColumn("rank", rank).where(F.col("rank") <= texts).orderBy("lang", "rank").collect()
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col)).alias("draw"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"), F.sum(F.when(~long, F.length("text"))).alias("total"))
+    # several times as many as needed pass by their hash, so that the sum below is small for any language
+    share = F.greatest(F.lit(4.0 * chars) / F.col("total"), F.lit(64.0) / F.col("rows"))
+    # the sizes are one row per language, far less than the samples that the driver holds anyway
+    drawn = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.col("draw"), F.lit(1 << 32)) < share * (1 << 32))
+    in_order = Window.partitionBy("lang").orderBy(long, "draw", "text")
+    so_far = F.sum(F.length("text")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    rows = (drawn.select("lang", "text", F.row_number().over(in_order).alias("rank"), so_far.alias("so_far"))
+            .where((F.col("so_far") <= chars) | (F.col("rank") == 1)).orderBy("lang", "rank").collect())
     samples: dict[str, list[str]] = {}
     for row in rows:
-        samples.setdefault(row["lang"], []).append(row["text"].lower())
+        samples.setdefault(row["lang"], []).append(letters_of(row["text"]))
     return {lang: "\n".join(parts) for lang, parts in samples.items()}
 
 
@@ -110,7 +122,7 @@ def identify_language(text: Column, samples: dict[str, str]) -> Column:
                 if not models or text is None or not any(map(str.isalpha, text)):
                     rows.append((UNKNOWN, 0.0))
                     continue
-                small = text.lower()
+                small = letters_of(text)
                 costs = sorted((bits * count_phrases(small, start) / len(small), lang) for lang, bits, start in models)
                 second = costs[1][0] if len(costs) > 1 else float("inf")
                 rows.append((costs[0][1], 1 - costs[0][0] / (costs[0][0] + second)))
