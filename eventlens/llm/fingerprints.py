@@ -4,7 +4,7 @@ Every paragraph is hashed to a wide vector, and a document is the sum of its
 paragraphs' vectors modulo 2**32. So the order of paragraphs does not matter, and
 adding or subtracting a paragraph's vector inserts or deletes it.
 
-The first ``EXACT`` numbers come from a digest of the whole paragraph and tell
+The first ``EXACT`` numbers are the 512 bits of the paragraph's digest and tell
 whether two multisets are equal. The others count, over the runs of words in the
 paragraph, the bits that are set at each place of the runs' hashes; they tell how much two
 texts have in common.
@@ -53,9 +53,10 @@ def text_fingerprint(text: Column) -> Column:
     A null text counts as empty, which is one empty paragraph.
     """
     def of_paragraphs(paragraphs: Column) -> Column:
-        exact = _let(F.transform(paragraphs, lambda p: F.sha2(p, 256)), lambda digests: F.transform(
-            F.sequence(F.lit(1), F.lit(EXACT)), lambda lane: _sum(F.transform(
-                digests, lambda d: F.pmod(F.xxhash64(d, lane), F.lit(MODULUS))))))
+        # each number is a part of its own of the digest, eight hexadecimal digits long
+        exact = _let(F.transform(paragraphs, lambda p: F.sha2(p, 512)), lambda digests: F.transform(
+            F.sequence(F.lit(0), F.lit(EXACT - 1)), lambda lane: _sum(F.transform(
+                digests, lambda d: F.conv(F.substring(d, lane * 8 + 1, F.lit(8)), 16, 10).cast("bigint")))))
         return F.concat(exact, _let(F.flatten(F.transform(paragraphs, _run_hashes)), _bit_counts))
 
     return _let(F.split(F.coalesce(text, F.lit("")), "\n"), of_paragraphs)
