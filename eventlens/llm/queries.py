@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,10 +76,14 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest_neighbours(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
 
 
-def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: str = "change me") -> DataFrame:
-    """Every text with personal data and secrets replaced; ``key`` should be kept secret."""
+def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every text with personal data and secrets replaced.
+
+    The same secret ``key`` gives the same surrogates in every run. Without one, a
+    new key is drawn, which nobody can use to find out the originals.
+    """
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return surrogates.replace_personal_data(documents, key, count_col="replaced")
+    return surrogates.replace_personal_data(documents, key or uuid.uuid4().hex, count_col="replaced")
 
 
 def fuzzy_passages_between_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,10 @@
 A surrogate depends on a secret key and on the entity without its formatting, so
 every mention of an entity gets the same one, in any document and spelling.
 Different entities get different surrogates: where two draws meet, or a draw meets
-an entity that occurs in the texts, one of them is drawn again.
+an entity that occurs in the texts, one of them is drawn again. Surrogates of names,
+secrets and addresses leave more choice with every draw, so there are always enough.
+Given and family names are entities of their own: "Mr John Smith" and "Mr Smith"
+keep a family name in common.
 """
 
 from __future__ import annotations
@@ -40,6 +43,9 @@ TITLE_LEAD = {gender: r"(?:" + "|".join(titles) + r")\.?\s" for gender, titles i
 
 # one alternative per kind; the first that matches at a place wins
 PATTERNS = {
+    # in an address such as https://user:password@host
+    "address password": r"(?<=://[^\s/:@]{1,64}:)[^\s/@]+(?=@)",
+    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     # passwords can be short, and in quotes hold blanks
     "password": PASSWORD_LEAD + r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|[^\s\"']{3,}[^\s\"'.,;:!?)])",
@@ -57,7 +63,10 @@ ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
 
 
 def _mention(found: Column) -> Column:
-    """``lead, entity, kind, form`` of a match; the lead is a title or the name of a secret."""
+    """``lead, parts`` of a match; the lead is a title or the name of a secret.
+
+    A part is ``entity, kind, form``. Names have one for each word, all others have one.
+    """
     lead = F.regexp_extract(found, f"^(?:{SECRET_LEAD}|{'|'.join(TITLE_LEAD.values())})", 0)
     entity = F.substring(found, F.length(lead) + 1, F.length(found))
     script = F.when(entity.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin")
@@ -67,14 +76,24 @@ def _mention(found: Column) -> Column:
             .when(entity.contains("@"), "email")
             .when(entity.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
             .when(entity.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn")
+            .when(entity.rlike(f"^{PATTERNS['iban']}$") & ~entity.rlike("^A[KS]IA"), "iban")
             .when(entity.rlike(r"^\d[\d -]{12,}$") & (F.length(F.regexp_replace(entity, r"\D", "")) >= 13), "card")
             .when(entity.rlike(r"^[+(\d][+()\d .-]*$"), "phone").otherwise("secret"))
-    return F.struct(lead.alias("lead"), entity.alias("entity"), kind.alias("kind"), _form(entity, kind).alias("form"))
+
+    def part(entity: Column, kind: Column) -> Column:
+        return F.struct(entity.alias("entity"), kind.alias("kind"), _form(entity, kind).alias("form"))
+
+    words = F.split(entity, r"\s")
+    parts = F.when(kind.rlike(" [mf]$"), F.transform(words, lambda word, i: part(
+        word, F.when(i == F.size(words) - 1, F.concat(script, F.lit(" family"))).otherwise(kind)))
+    ).otherwise(F.array(part(entity, kind)))
+    return F.struct(lead.alias("lead"), parts.alias("parts"))
 
 
 def _form(entity: Column, kind: Column) -> Column:
     """An entity without its formatting: digits only, or in lower case where case means nothing."""
     return (F.when(kind.isin("card", "phone", "ssn"), F.regexp_replace(entity, r"\D", ""))
+            .when(kind == "iban", F.regexp_replace(entity, " ", ""))
             .when(kind.isin("secret", "ip"), entity).otherwise(F.lower(entity)))
 
 
@@ -118,38 +137,44 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(body, ((10 - total % 10) % 10).cast("string"))
 
 
-def _surrogate(entity: Column, kind: Column, draws: Column) -> Column:
-    """A replacement for a mention, in its format."""
+def _surrogate(entity: Column, kind: Column, draws: Column, attempt: Column) -> Column:
+    """A replacement for one part of a mention, in its format; later attempts have more to choose from."""
     number = F.regexp_replace(entity, r"\D", "")
-    names = []
-    for group, given in GIVEN.items():
-        script = group.split()[0]
-        family = F.initcap(F.concat(*(F.element_at(F.array(*map(F.lit, SYLLABLES[script])), F.element_at(
-            draws, k) % 16 + 1) for k in range(2, 6))))
-        first = F.element_at(F.array(*map(F.lit, given)), F.element_at(draws, 1) % len(given) + 1)
-        names.append((group, F.when(entity.rlike(r"\s"), F.concat(first, F.lit(" "), family)).otherwise(family)))
+
+    def syllables(script: str, count: Column) -> Column:
+        of_script = F.array(*map(F.lit, SYLLABLES[script]))
+        return F.array_join(F.transform(F.slice(draws, F.lit(2), F.least(count, F.lit(60))),
+                                        lambda draw: F.element_at(of_script, draw % 16 + 1)), "")
+
     local, domain = F.substring_index(entity, "@", 1), F.transform(F.slice(draws, 33, 8), lambda d: F.substring(
         F.lit("abcdefghijklmnopqrstuvwxyz"), d % 26 + 1, F.lit(1)))
     out = (F.when(kind == "email", F.concat(_like(F.lower(local), draws), F.lit("@"), F.array_join(domain, ""), F.lit(".example")))
-           # 240.0.0.0 and up is assigned to nobody
+           # 240.0.0.0 and up is assigned to nobody, and neither is 2001:db8::, which has room for all
+           .when((kind == "ip") & (attempt > 8), F.concat(F.lit("2001:db8:"), F.array_join(F.transform(
+               F.slice(draws, 1, 6), lambda d: F.lower(F.hex(d))), ":")))
            .when(kind == "ip", F.concat_ws(".", 240 + F.element_at(draws, 1) % 16, *(
                F.element_at(draws, k) % 256 for k in (2, 3, 4))))
            .when(kind == "card", _digits_into(entity, _with_check_digit(_like(number, draws, fixed=1))))
            .when(kind == "phone", _digits_into(entity, _like(number, draws, fixed=1)))
            .when(kind == "ssn", _digits_into(entity, _like(number, draws)))
+           .when(kind == "iban", _like(entity, draws, fixed=2))
            .when(entity.rlike("^A[KS]IA"), _like(entity, draws, fixed=4)))
-    for group, name in names:
-        out = out.when(kind == group, name)
+    for group, given in GIVEN.items():
+        first = F.element_at(F.array(*map(F.lit, given)), F.element_at(draws, 1) % len(given) + 1)
+        out = out.when(kind == group, F.concat(first, syllables(group.split()[0], attempt)))
+    for script in SYLLABLES:
+        out = out.when(kind == f"{script} family", F.initcap(syllables(script, attempt + 4)))
     # a short secret, or one of hardly anything but symbols, would have too few surrogates in its own format
-    few = (F.length(F.regexp_replace(entity, r"[^\p{L}0-9]", "")) < 6) | (F.length(entity) < 8)
-    wide = F.rpad(F.regexp_replace(entity, r"[^\p{L}0-9]", "x"), F.greatest(F.length(entity), F.lit(8)), F.lit("x"))
+    few = (F.length(F.regexp_replace(entity, r"[^\p{L}0-9]", "")) < 6) | (F.length(entity) < 8) | (attempt > 3)
+    wide = F.rpad(F.regexp_replace(entity, r"[^\p{L}0-9]", "x"),
+                  F.greatest(F.length(entity), F.lit(8)) + F.greatest(attempt - 3, F.lit(0)), F.lit("x"))
     return out.otherwise(_like(F.when(few, wide).otherwise(entity), draws))
 
 
 def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text",
                           count_col: str | None = None) -> DataFrame:
-    """``documents`` with e-mail and IP addresses, phone, card and social security numbers,
-    secrets, access keys and names after a title replaced in the text.
+    """``documents`` with e-mail and IP addresses, phone, card, account and social security numbers,
+    secrets, access keys, passwords in addresses and names after a title replaced in the text.
 
     Everything else stays as it is; ``count_col`` names a column to add with the
     number of replacements. The same ``key`` gives the same surrogates again,
@@ -160,20 +185,22 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
         "row", F.xxhash64(F.col("row").getField(id_col), text).alias("of"),
         F.regexp_extract_all(text, F.lit(ANY), 0).alias("found"))
     entities = checkpointed(rows.where(F.size("found") > 0).select("of", F.explode("found").alias("m"))
-                            .select("of", _mention(F.col("m")).alias("m")).select("of", "m.kind", "m.form").distinct())
+                            .select("of", F.explode(_mention(F.col("m"))["parts"]).alias("m"))
+                            .select("of", "m.kind", "m.form").distinct())
     # only documents with an entity that was drawn again find an entry here
     attempts = (entities.join(_redrawn(entities, key), ["kind", "form"])
                 .groupBy("of").agg(F.map_from_entries(F.collect_list(F.struct(
                     F.concat_ws(" ", "kind", "form"), "attempt"))).alias("attempts")))
 
-    def replaced(m: Column) -> Column:
-        attempt = F.coalesce(F.element_at("attempts", F.concat_ws(" ", m["kind"], m["form"])), F.lit(0))
-        return F.concat(m["lead"], F.transform(F.array(_draws(key, m["kind"], m["form"], attempt)),
-                                               lambda draws: _surrogate(m["entity"], m["kind"], draws))[0])
+    def replaced(part: Column) -> Column:
+        attempt = F.coalesce(F.element_at("attempts", F.concat_ws(" ", part["kind"], part["form"])), F.lit(0))
+        return F.transform(F.array(_draws(key, part["kind"], part["form"], attempt)),
+                           lambda draws: _surrogate(part["entity"], part["kind"], draws, attempt))[0]
 
     # an entity stands after each part of the text but the last
     new = F.array_join(F.zip_with(
-        F.split(text, ANY, -1), F.transform(F.transform("found", _mention), replaced),
+        F.split(text, ANY, -1), F.transform(F.transform("found", _mention), lambda m: F.concat(
+            m["lead"], F.array_join(F.transform(m["parts"], replaced), " "))),
         lambda part, surrogate: F.concat(part, F.coalesce(surrogate, F.lit("")))), "")
     edited = F.when(F.size("found") > 0, new).otherwise(text)
     count = F.when(F.size("found") > 0, F.size("found")).otherwise(0).cast("bigint")
@@ -185,10 +212,11 @@ def _redrawn(mentions: DataFrame, key: str) -> DataFrame:
     """``kind, form, attempt`` of the entities whose first surrogate was taken."""
     def draw(df: DataFrame) -> DataFrame:
         drawn = F.transform(F.array(_draws(key, F.col("kind"), F.col("form"), F.col("attempt"))),
-                            lambda draws: _surrogate(F.col("form"), F.col("kind"), draws))[0]
-        return checkpointed(df.withColumn("drawn", _form(drawn, F.col("kind"))))
+                            lambda draws: _surrogate(F.col("form"), F.col("kind"), draws, F.col("attempt")))[0]
+        # drawing costs far more than its few bytes tell, so it is spread over as many tasks as a shuffle
+        spread = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "kind", "form")
+        return checkpointed(spread.withColumn("drawn", _form(drawn, F.col("kind"))))
 
-    # names are compared in their full form, others without formatting
     entities = draw(mentions.groupBy("kind", "form").agg(F.lit(0).alias("attempt")))
     real = entities.select("kind", F.col("form").alias("drawn")).distinct()
     while True:

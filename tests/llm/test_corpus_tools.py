@@ -296,6 +296,27 @@ def test_surrogates_keep_format_and_coreference(spark):
     assert [r.text for r in new[1:]] == [None, ""]
 
 
+def test_people_keep_their_names_apart_and_in_common(spark, monkeypatch):
+    # invented people, more of them than there are first surrogates
+    monkeypatch.setattr(surrogates, "GIVEN", {group: ["Solo"] for group in surrogates.GIVEN})
+    monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ["ba", "do"] * 8, "cyrillic": ["ба", "до"] * 8})
+    people = [(given, family) for given in ("John", "Jack", "Jim") for family in ("Smith", "Jones", *(f"Q{c}x" for c in "abcdefghijklmnopqrst"))]
+    rows = [(i, f"Mr {given} {family} and Mr. {family}") for i, (given, family) in enumerate(people)]
+    new = [re.fullmatch(r"Mr (\w+) (\w+) and Mr\. (\w+)", r.text)
+           for r in surrogates.replace_personal_data(frame(spark, rows), "key").orderBy("doc_id").collect()]
+    assert all(m[2] == m[3] for m in new)
+    assert len({(old, m[2]) for (_, old), m in zip(people, new, strict=True)}) == len({m[2] for m in new}) == 22
+    assert len({(old, m[1]) for (old, _), m in zip(people, new, strict=True)}) == len({m[1] for m in new}) == 3
+
+
+def test_account_numbers_and_passwords_in_addresses_are_replaced(spark):
+    # an invented account and login
+    text = "pay to DE89 3704 0044 0532 0130 00, see https://ann:hunter2x@db.example.org/a"
+    new = surrogates.replace_personal_data(frame(spark, [(1, text)]), "key").first().text
+    found = re.fullmatch(r"pay to DE(\d\d(?: \d{4}){4} \d\d), see https://ann:(\w{8})@db\.example\.org/a", new)
+    assert found and found[1] != "89 3704 0044 0532 0130 00" and found[2] != "hunter2x"
+
+
 def test_secrets_of_symbols_get_surrogates_too(spark):
     # invented secrets; one is masked already
     rows = [(1, "password=**********"), (2, "token: --a--------"), (3, "password=**********")]
