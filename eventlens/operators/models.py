@@ -58,20 +58,27 @@ def cart_examples(logs: DataFrame, slice_micros: int = MINUTE_MICROS) -> DataFra
                            F.coalesce(F.sum("sp").over(before), F.lit(0)).alias("p_prev"),
                            F.coalesce(F.sum("sn").over(before), F.lit(0)).alias("n_prev"))
     in_slice = Window.partitionBy("session_id", "slice").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
-    same_item = Window.partitionBy("session_id", "product_id").orderBy("t").rangeBetween(
+    # the same for the views of each product
+    item_before = Window.partitionBy("session_id", "product_id").orderBy("slice").rowsBetween(
+        Window.unboundedPreceding, -1)
+    item_slices = (rows.where(F.col("product_id").isNotNull()).groupBy("session_id", "product_id", "slice")
+                   .agg(F.sum(is_v).alias("sv"))
+                   .select("session_id", "product_id", "slice", F.coalesce(F.sum("sv").over(item_before), F.lit(0)).alias("v_prev")))
+    same_item = Window.partitionBy("session_id", "product_id", "slice").orderBy("t").rangeBetween(
         Window.unboundedPreceding, -1)
     feats = (rows.withColumn("p_in", F.coalesce(F.sum(is_p).over(in_slice), F.lit(0)))
              .withColumn("n_in", F.coalesce(F.count(F.lit(1)).over(in_slice), F.lit(0)))
-             .withColumn("views_before", F.coalesce(F.sum(is_v).over(same_item), F.lit(0))))
+             .withColumn("v_in", F.coalesce(F.sum(is_v).over(same_item), F.lit(0))))
 
     carted = feats.where(F.col("product_id").isNotNull() & et.isin("cart", "purchase"))
     first_cart = F.min(F.when(et == "cart", F.struct(
-        "t", "slice", "day", "user_id", "price", "referrer", "user_metadata", "p_in", "n_in", "views_before")))
+        "t", "slice", "day", "user_id", "price", "referrer", "user_metadata", "p_in", "n_in", "v_in")))
     ex = carted.groupBy("session_id", "product_id").agg(
         first_cart.alias("c"), F.max(et == "purchase").alias("label")).where(F.col("c").isNotNull())
     ex = ex.select("session_id", "product_id", "label", "c.*")
     spans = rows.groupBy("session_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    ex = ex.join(slices, ["session_id", "slice"], "left").join(spans, "session_id")
+    ex = (ex.join(slices, ["session_id", "slice"], "left").join(spans, "session_id")
+          .join(item_slices, ["session_id", "product_id", "slice"], "left"))
 
     of_user = _earlier_sessions(rows, spans, "user_id").select(
         "user_id", "first_day", F.col("purchases").alias("user_hist"))
@@ -85,7 +92,7 @@ def cart_examples(logs: DataFrame, slice_micros: int = MINUTE_MICROS) -> DataFra
         _clean_price(F.col("price")).alias("log_price"),
         F.log1p(F.col("p_prev") + F.col("p_in")).alias("log_session_purchases"),
         F.log1p(F.col("n_prev") + F.col("n_in")).alias("log_session_events"),
-        F.log1p("views_before").alias("log_views_before"),
+        F.log1p(F.col("v_prev") + F.col("v_in")).alias("log_views_before"),
         F.log1p(F.coalesce(F.col("user_hist"), F.lit(0))).alias("log_user_purchases"),
         F.coalesce(F.col("item_rate"), F.lit(0.5)).alias("item_rate"),
     )

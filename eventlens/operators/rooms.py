@@ -24,7 +24,8 @@ ROOM_TTL_SECONDS = 7200
 WAITING = "waiting"
 
 
-def _bucket(ts: Column, ttl_seconds: int) -> Column:
+def life_bucket(ts: Column, ttl_seconds: int) -> Column:
+    """Number of the room lifetime that a moment falls in; a join belongs to a creation of its own or the one before."""
     return F.floor(F.unix_micros(ts) / F.lit(ttl_seconds * 1_000_000)).cast("bigint")
 
 
@@ -56,9 +57,9 @@ def admit_room_joins(joins: DataFrame, creates: DataFrame,
     split a hot room's side of the join across tasks.
     """
     births = (creates.select("room_id", "created_at").distinct()
-              .withColumn("_b", _bucket(F.col("created_at"), ttl_seconds))
+              .withColumn("_b", life_bucket(F.col("created_at"), ttl_seconds))
               .withColumn("_b", F.explode(F.array(F.col("_b"), F.col("_b") + 1))))
-    asks = joins.withColumn("_b", _bucket(F.col("joined_at"), ttl_seconds))
+    asks = joins.withColumn("_b", life_bucket(F.col("joined_at"), ttl_seconds))
     live = ((F.col("created_at") <= F.col("joined_at"))
             & (F.col("joined_at") < expires(F.col("created_at"), ttl_seconds)))
     matched = asks.join(births, ["room_id", "_b"], "left").withColumn(

@@ -19,7 +19,7 @@ from eventlens.functions.game_json import decode_events
 from eventlens.functions.dates import utc_date
 from eventlens.operators.game import player_totals
 from eventlens.operators.ranking import leaderboard_order
-from eventlens.operators.rooms import ROOM_TTL_SECONDS, expires
+from eventlens.operators.rooms import ROOM_TTL_SECONDS, expires, life_bucket
 from eventlens.sources import keyed_tables
 from eventlens.streaming.feed import leaderboard_updates
 from eventlens.streaming.runner import start
@@ -160,9 +160,10 @@ def room_admission_stream(joins: DataFrame, creates: DataFrame, path: str, check
                           ttl_seconds: int = ROOM_TTL_SECONDS, watermark: str | None = None, **trigger):
     """Admit joins while creations and joins arrive on two streams.
 
-    A stream-stream inner join on room id and the room's lifetime keeps pending
+    A stream-stream inner join on room id, time bucket and the room's lifetime keeps pending
     joins and known rooms in state, so a join that arrives before its room's
-    creation is admitted when the creation arrives. Every join request is also
+    creation is admitted when the creation arrives. The bucket, one lifetime wide, spreads the requests of a room
+    whose id is used over and over. Every join request is also
     recorded as seen; the accepted flag of a request is true once any match
     has been emitted for it.
 
@@ -175,9 +176,13 @@ def room_admission_stream(joins: DataFrame, creates: DataFrame, path: str, check
     if watermark:
         joins = joins.withWatermark("joined_at", watermark)
         c = c.withWatermark("created_at", watermark)
-    live = ((F.col("room_id") == F.col("c_room_id")) & (F.col("created_at") <= F.col("joined_at"))
+    own = life_bucket(F.col("created_at"), ttl_seconds)
+    c = c.withColumn("c_bucket", F.explode(F.array(own, own + 1)))
+    asks = joins.withColumn("bucket", life_bucket(F.col("joined_at"), ttl_seconds))
+    live = ((F.col("room_id") == F.col("c_room_id")) & (F.col("bucket") == F.col("c_bucket"))
+            & (F.col("created_at") <= F.col("joined_at"))
             & (F.col("joined_at") < expires(F.col("created_at"), ttl_seconds)))
-    matched = joins.join(c, live, "inner").select("seq", "room_id", "player_id", "joined_at",
+    matched = asks.join(c, live, "inner").select("seq", "room_id", "player_id", "joined_at",
                                                   F.lit(True).alias("accepted"))
     seen = joins.select("seq", "room_id", "player_id", "joined_at", F.lit(False).alias("accepted"))
     writer = (seen.unionByName(matched).writeStream.format("parquet").option("path", path)
