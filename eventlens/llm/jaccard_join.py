@@ -5,8 +5,9 @@ Documents with the same rare shingles and the same size form a group; groups
 are matched first, their members are compared after that.
 
 Only the classes of linked documents are wanted, so a bucket of m documents that
-share a shingle is first compared with one of them, which takes m pairs. Pairs
-inside a class found that way cannot change the result. All other pairs follow.
+share a shingle is first compared with one of them, which takes m pairs, and then
+with a few others. Pairs inside a class found that way cannot change the result.
+All other pairs follow, so no link is lost.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from eventlens.session import checkpointed, ship_by_value
 
 BITS = 256  # length of the parity sketch of a set
 SKETCH = [f"sketch{i}" for i in range(BITS // 64)]
+HUBS = 4  # with so many of its sets a bucket is compared before all pairs between classes
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -86,21 +88,21 @@ def _signatures(documents: DataFrame, id_col: str, text_col: str, width: int, pe
     return source.mapInPandas(rows, schema)
 
 
-def _may_link(left: str, right: str, percent: int) -> Column:
+def _may_link(a: Column, b: Column, percent: int) -> Column:
     """Bounds that hold for every linked pair: on the sizes, and on the bits that differ."""
-    a, b = F.col(f"{left}.size"), F.col(f"{right}.size")
-    differ = sum((F.bit_count(F.col(f"{left}.{s}").bitwiseXOR(F.col(f"{right}.{s}"))) for s in SKETCH), F.lit(0))
-    return ((100 * F.least(a, b) >= percent * F.greatest(a, b))
-            & (differ * (100 + percent) <= (100 - percent) * (a + b)))
+    differ = sum((F.bit_count(a[s].bitwiseXOR(b[s])) for s in SKETCH), F.lit(0))
+    return ((100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
+            & (differ * (100 + percent) <= (100 - percent) * (a["size"] + b["size"])))
 
 
 def _rare_prefixes(sets: DataFrame) -> DataFrame:
-    """``set_id, size, prefix``: the shingles by which each set can be found.
+    """``set_id, size, prefix, apart``: the shingles by which each set can be found.
 
     Regions of similar sets have at least ``shared`` shingles in common. With the
     rarest first, one of those comes before the last ``shared - 1`` of either
     region. Shingles that only one set has come first of all and match nothing,
-    so they are left out.
+    so they are left out. ``apart`` is their share: a text that others were made
+    from by edits has fewer of them than its edited copies.
     """
     places = sets.select("set_id", F.explode("region").alias("shingle"))
     shared = places.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
@@ -108,7 +110,8 @@ def _rare_prefixes(sets: DataFrame) -> DataFrame:
              .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("found")))
     room = F.size("found") - F.col("shared") + 1
     return (sets.join(found, "set_id").where(room > 0)
-            .select("set_id", "size", F.slice("found.shingle", F.lit(1), room.cast("int")).alias("prefix")))
+            .select("set_id", "size", F.slice("found.shingle", F.lit(1), room.cast("int")).alias("prefix"),
+                    (1 - F.size("found") / F.size("region")).alias("apart")))
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, signatures: DataFrame, id_col: str, text_col: str,
@@ -145,10 +148,11 @@ def _classes(documents: DataFrame, id_col: str, text_col: str, width: int, perce
     verify = lambda pairs: _verified(pairs, documents, signatures, id_col, text_col, width, percent)
 
     # groups: same size, same rare shingles. One member stands for all
-    groups = prefixes.groupBy("size", "prefix").agg(F.min("set_id").alias("leader"))
-    members = prefixes.join(groups, ["size", "prefix"]).select("set_id", "leader", "prefix")
-    index = groups.select("leader", F.explode("prefix").alias("shingle"))
-    hubs = index.groupBy("shingle").agg(F.min("leader").alias("hub"))
+    groups = (prefixes.groupBy("size", "prefix").agg(F.min(F.struct("apart", "set_id")).alias("first"))
+              .select("size", "prefix", "first.apart", F.col("first.set_id").alias("leader")))
+    members = prefixes.join(groups.drop("apart"), ["size", "prefix"]).select("set_id", "leader", "prefix", "apart")
+    index = groups.select("leader", "apart", F.explode("prefix").alias("shingle"))
+    hubs = index.groupBy("shingle").agg(F.min(F.struct("apart", "leader"))["leader"].alias("hub"))
     near = (members.select(F.col("leader").alias("a"), F.col("set_id").alias("b"))
             .unionByName(index.join(hubs, "shingle").select(F.col("hub").alias("a"), F.col("leader").alias("b")))
             .where("a <> b").distinct())
@@ -156,19 +160,12 @@ def _classes(documents: DataFrame, id_col: str, text_col: str, width: int, perce
     first_links = checkpointed(verify(first_pairs))
     found = connected_components(first_links)
 
-    # members that share a shingle with the hub's class but are not in it, against all others
-    placed = (members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")).join(sketches, "set_id"))
-    entries = checkpointed(placed.select("set_id", "component", "size", *SKETCH, F.explode("prefix").alias("shingle")))
-    main = entries.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last"))
-    split = entries.join(main.where("main <> last"), "shingle")
-    left, right = split.where("component <> main").alias("l"), split.alias("r")
-    rest = (left.join(right, (F.col("l.shingle") == F.col("r.shingle"))
-                      & (F.col("l.component") != F.col("r.component")) & _may_link("l", "r", percent)
-                      & ((F.col("r.component") == F.col("r.main")) | (F.col("l.set_id") < F.col("r.set_id"))))
-            .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).distinct())
-    rest_links = verify(checkpointed(rest))
-    classes = connected_components(first_links.unionByName(rest_links))
+    # the same again with other hubs, then all pairs between what is still apart
+    members = members.join(sketches.select("set_id", F.struct("set_id", "size", *SKETCH).alias("own")), "set_id")
+    near = checkpointed(_pairs_with_hubs(_mixed_buckets(members, found), percent))
+    links = checkpointed(first_links.unionByName(verify(near)))
+    rest = checkpointed(_pairs_between_classes(_mixed_buckets(members, connected_components(links)), percent))
+    classes = connected_components(links.unionByName(verify(rest)))
 
     return (signatures.select("id", "version", "size", "set_id")
             .join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -178,7 +175,40 @@ def _classes(documents: DataFrame, id_col: str, text_col: str, width: int, perce
 def _filtered(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return (pairs.join(sketches.select(F.col("set_id").alias("a"), F.struct("size", *SKETCH).alias("l")), "a")
             .join(sketches.select(F.col("set_id").alias("b"), F.struct("size", *SKETCH).alias("r")), "b")
-            .where(_may_link("l", "r", percent)).select("a", "b"))
+            .where(_may_link(F.col("l"), F.col("r"), percent)).select("a", "b"))
+
+
+def _mixed_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``shingle, component, main, own``: the sets of every shingle that sets of several classes share.
+
+    ``main`` is the class with most sets there.
+    """
+    entries = (members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+               .select(F.explode("prefix").alias("shingle"), F.coalesce("component", "set_id").alias("component"), "apart", "own"))
+    main = (entries.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
+            .groupBy("shingle").agg(F.max(F.struct("sets", "component"))["component"].alias("main"), F.count("*").alias("classes"))
+            .where("classes > 1").select("shingle", "main"))
+    return checkpointed(entries.join(main, "shingle"))
+
+
+def _pairs_with_hubs(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each set with the few of its bucket that have most in common with others, where classes differ."""
+    # each hub comes from its own part of the sets; similar buckets choose the same ones
+    part = F.pmod(F.xxhash64("own.set_id"), F.lit(HUBS))
+    hubs = entries.groupBy("shingle").agg(F.array(*(
+        F.min(F.when(part == i, F.struct("apart", "own", "component"))) for i in range(HUBS))).alias("hubs"))
+    near = F.filter("hubs", lambda hub: (hub["component"] != F.col("component")) & _may_link(hub["own"], F.col("own"), percent))
+    return (entries.join(hubs, "shingle").select("own.set_id", F.explode(near).alias("hub"))
+            .select(F.least("set_id", "hub.own.set_id").alias("a"), F.greatest("set_id", "hub.own.set_id").alias("b")).distinct())
+
+
+def _pairs_between_classes(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a bucket whose classes differ."""
+    left, right = entries.where("component <> main").alias("l"), entries.alias("r")
+    return (left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.component") != F.col("r.component"))
+                      & _may_link(F.col("l.own"), F.col("r.own"), percent)
+                      & ((F.col("r.component") == F.col("r.main")) | (F.col("l.own.set_id") < F.col("r.own.set_id"))))
+            .select(F.least("l.own.set_id", "r.own.set_id").alias("a"), F.greatest("l.own.set_id", "r.own.set_id").alias("b")).distinct())
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
