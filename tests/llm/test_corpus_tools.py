@@ -349,6 +349,21 @@ def test_shared_passages_with_edits_are_found(spark):
     assert {(r.doc_id, r.start, r.end, r.other_doc_id) for r in found} == {(1, 40, 120, 2), (2, 0, 80, 1)}
 
 
+def test_passages_with_many_changed_words_are_found(spark):
+    # made-up passages of 80 words, of which up to a fifth is replaced in the second text
+    pick, rows = random.Random(6), []
+    for i in range(160):
+        passage = prose(5000 + i, 80).split()
+        edited = passage[:]
+        for at in pick.sample(range(80), (4, 8, 12, 15)[i % 4]):
+            edited[at] = "changed"
+        rows += [(2 * i, f"{prose(6000 + i, 60)} {' '.join(passage)}"), (2 * i + 1, f"{' '.join(edited)} {prose(7000 + i, 60)}")]
+    found = {(r.doc_id, r.other_doc_id) for r in fuzzy_passages.shared_passages(frame(spark, rows)).collect()}
+    assert all(a // 2 == b // 2 for a, b in found)
+    for level in range(4):
+        assert sum((2 * i, 2 * i + 1) in found for i in range(level, 160, 4)) >= (40, 39, 37, 34)[level]
+
+
 def test_copies_are_matched_with_the_first_document(spark):
     text, short = prose(11, 70), prose(12, 20)
     rows = [(4, text), (2, text), (7, text), (7, text), (5, short), (6, short), (8, "a " * 3000), (9, "a " * 2000), (3, text + " " + prose(13, 9))]
