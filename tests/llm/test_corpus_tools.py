@@ -69,6 +69,17 @@ def test_near_duplicates_match_brute_force(spark, width, percent):
     assert sorted(map(tuple, found.collect())) == brute_classes(rows, width, percent)
 
 
+def test_near_duplicates_take_few_shuffles(spark):
+    # every shuffle leaves files of each task on disk, however few rows there are
+    words = prose(3, 120).split()
+    rows = [(i, " ".join(words[i:i + 60])) for i in range(40)]
+    new_shuffle = spark.sparkContext._jsc.sc().newShuffleId
+    first = new_shuffle()
+    found = jaccard_join.near_duplicates(frame(spark, rows)).collect()
+    assert new_shuffle() - first < 60
+    assert {r.component_id for r in found} == {0}
+
+
 def test_one_document_of_each_class_is_kept(spark):
     kept = jaccard_join.keep_one_per_class(frame(spark, ODD + [(6, "a  B c")]))
     assert kept.columns == ["doc_id", "text", "source", "score", "id"]
