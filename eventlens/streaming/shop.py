@@ -13,6 +13,7 @@ create; each batch adds those increments to the pair table.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,15 +70,14 @@ def _session_pair_increments(key, batches: Iterator[pd.DataFrame], state) -> Ite
     products: small sessions use plain dictionaries, large ones numpy slices
     so a big session never builds one huge frame.
     """
-    new: dict = {}
+    new: Counter = Counter()  # for the few rows of most sessions much faster than value_counts
     for batch in batches:
-        for product, n in batch["product_id"].value_counts().items():
-            new[product] = new.get(product, 0) + int(n)
+        new.update(batch["product_id"].tolist())
     old = dict(zip(*state.get)) if state.exists else {}
     total = dict(old)
     for product, n in new.items():
         total[product] = total.get(product, 0) + n
-    state.update((list(total), [int(v) for v in total.values()]))
+    state.update((list(total), list(total.values())))
     if len(total) < 2:
         return
     if len(new) * len(total) <= SMALL_SESSION_CELLS:
