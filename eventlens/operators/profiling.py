@@ -43,9 +43,10 @@ def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     """Rows occurring more than once, identical in every column, with their copy count.
 
     Grouping treats null as equal to null and NaN as equal to NaN. Row hashes are
-    counted first, so that whole rows are only held in memory where a hash repeats.
+    counted first, so that whole rows are only held in memory where a hash repeats:
+    a hash join lets the others pass, where a merge join would sort them all.
     """
     cols, key = df.columns, F.xxhash64(*df.columns)
     repeated = df.select(key.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows >= 2")
-    return (df.join(repeated, key == F.col("_hash"), "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
-            .where(F.col(name) >= 2).select(*cols, name))
+    return (df.join(repeated.hint("shuffle_hash"), key == F.col("_hash"), "left_semi")
+            .groupBy(*cols).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) >= 2).select(*cols, name))

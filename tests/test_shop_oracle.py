@@ -48,3 +48,14 @@ def test_hot_session_split_matches_sql(spark, sf001):
     split = (basket.session_pair_weights(counts, hot_products=3).groupBy("item1", "item2")
              .agg(F.sum("weight").cast("bigint").alias("frequency")))
     assert_same(split, sf001, shop.MARKET_BASKET_SQL)
+
+
+def test_repeated_rows_do_not_sort_whole_rows(spark, sf001):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as for a log with many repeats
+    try:
+        plan = shop.repeated_log_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
