@@ -8,7 +8,9 @@ every row counts however late it arrives; state holds one row per key.
 Pairs need per-session memory: a session's purchases may arrive in different
 micro-batches. ``applyInPandasWithState`` keeps, per session, how often each
 product was bought so far and emits only the pair increments the new rows
-create; each batch adds those increments to the pair table.
+create; each batch adds those increments to the pair table. Sessions are kept in
+buckets, since a call for each of very many small sessions costs far more than
+its pairs.
 """
 
 from __future__ import annotations
@@ -32,7 +34,9 @@ from eventlens.streaming.runner import start
 ship_by_value(__name__)
 
 PAIR_DELTA_SCHEMA = "item1 string, item2 string, frequency bigint"
-SESSION_STATE_SCHEMA = "products array<string>, counts array<bigint>"
+SESSION_STATE_SCHEMA = "sessions array<string>, products array<array<string>>, counts array<array<bigint>>"
+# Sessions are dealt into so many buckets; a batch rewrites the state of those it touches.
+SESSION_BUCKETS = 2 ** 16
 # Upper bound on (new product, product) cells handled at once for one session.
 PAIR_SLICE_CELLS = 2_000_000
 # Sessions with at most this many (new product, product) cells take the dictionary path.
@@ -61,40 +65,54 @@ def user_affinity_stream(events: DataFrame, table: str, checkpoint: str, **trigg
 
 
 def _session_pair_increments(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Pair increments created by one session's new purchases.
+    """Pair increments created by the new purchases of one bucket of sessions."""
+    rows: Counter = Counter()  # for the few rows of most buckets much faster than value_counts
+    for batch in batches:
+        rows.update(zip(batch["session_id"].tolist(), batch["product_id"].tolist()))
+    fresh: dict[str, dict[str, int]] = {}
+    for (session, product), n in rows.items():
+        fresh.setdefault(session, {})[product] = n
+    bought = {}
+    if state.exists:
+        sessions, products, counts = state.get
+        bought = {s: dict(zip(p, n)) for s, p, n in zip(sessions, products, counts)}
+    inc: Counter = Counter()
+    for session, new in fresh.items():
+        old = bought.get(session, {})
+        total = dict(old)
+        for product, n in new.items():
+            total[product] = total.get(product, 0) + n
+        bought[session] = total
+        if len(new) * len(total) <= SMALL_SESSION_CELLS:
+            _add_small_session(inc, old, new)
+        else:
+            yield from _large_session(old, new, total)
+    state.update((list(bought), [list(t) for t in bought.values()], [list(t.values()) for t in bought.values()]))
+    if inc:
+        first, second = zip(*inc)
+        yield pd.DataFrame({"item1": first, "item2": second,
+                            "frequency": np.fromiter(inc.values(), dtype=np.int64, count=len(inc))})
+
+
+def _add_small_session(inc: Counter, old: dict[str, int], new: dict[str, int]) -> None:
+    """Add one session's increments to ``inc``.
 
     With old counts ``o`` and new counts ``d`` per product, the pair {p, q}
     grows by ``d_p*o_q + o_p*d_q + d_p*d_q``. Seen from each new product p
     towards every other product q, ``d_p*o_q`` covers the first two terms and
-    ``d_p*d_q`` is taken only when p < q. Work is new products times all
-    products: small sessions use plain dictionaries, large ones numpy slices
-    so a big session never builds one huge frame.
+    ``d_p*d_q`` is taken only when p < q.
     """
-    new: Counter = Counter()  # for the few rows of most sessions much faster than value_counts
-    for batch in batches:
-        new.update(batch["product_id"].tolist())
-    old = dict(zip(*state.get)) if state.exists else {}
-    total = dict(old)
-    for product, n in new.items():
-        total[product] = total.get(product, 0) + n
-    state.update((list(total), list(total.values())))
-    if len(total) < 2:
-        return
-    if len(new) * len(total) <= SMALL_SESSION_CELLS:
-        inc: dict = {}
-        for p, d in new.items():
-            for q, o in old.items():
-                if q != p and o:
-                    k = (p, q) if p < q else (q, p)
-                    inc[k] = inc.get(k, 0) + d * o
-            for q, dq in new.items():
-                if p < q:
-                    inc[(p, q)] = inc.get((p, q), 0) + d * dq
-        if inc:
-            keys = list(inc)
-            yield pd.DataFrame({"item1": [k[0] for k in keys], "item2": [k[1] for k in keys],
-                                "frequency": np.fromiter(inc.values(), dtype=np.int64, count=len(inc))})
-        return
+    for p, d in new.items():
+        for q, o in old.items():
+            if q != p:
+                inc[(p, q) if p < q else (q, p)] += d * o
+        for q, dq in new.items():
+            if p < q:
+                inc[(p, q)] += d * dq
+
+
+def _large_session(old: dict[str, int], new: dict[str, int], total: dict[str, int]) -> Iterator[pd.DataFrame]:
+    """The same increments in numpy slices, so that a big session never builds one huge frame."""
     names = np.array(sorted(total), dtype=object)
     o = np.array([old.get(n, 0) for n in names], dtype=np.int64)
     d = np.array([new.get(n, 0) for n in names], dtype=np.int64)
@@ -116,7 +134,8 @@ def _session_pair_increments(key, batches: Iterator[pd.DataFrame], state) -> Ite
 def market_basket_stream(events: DataFrame, table: str, checkpoint: str, **trigger):
     """Keep ``item1, item2, frequency`` current while purchases stream in."""
     items = purchase_items(events).where(F.col("session_id").isNotNull() & F.col("product_id").isNotNull())
-    increments = items.groupBy("session_id").applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64("session_id"), F.lit(SESSION_BUCKETS))
+    increments = items.withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
         _session_pair_increments, PAIR_DELTA_SCHEMA, SESSION_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
     writer = increments.writeStream.outputMode("append").foreachBatch(

@@ -193,6 +193,20 @@ def test_session_increments_add_up_to_pair_counts(monkeypatch, small_cells):
     assert totals == want
 
 
+@pytest.mark.parametrize("small_cells", [0, 10_000])
+def test_sessions_of_one_bucket_are_counted_apart(monkeypatch, small_cells):
+    import pandas as pd
+
+    monkeypatch.setattr(shop_streams, "SMALL_SESSION_CELLS", small_cells)
+    state, totals = _State(), {}
+    for rows in ([("s", "A"), ("t", "B"), ("t", "C")], [("s", "B"), ("t", "B"), ("u", "A")]):
+        batch = pd.DataFrame(rows, columns=["session_id", "product_id"])
+        for frame in shop_streams._session_pair_increments((1,), iter([batch]), state):
+            for a, b, f in frame.itertuples(index=False):
+                totals[(a, b)] = totals.get((a, b), 0) + f
+    assert totals == {("A", "B"): 1, ("B", "C"): 2}
+
+
 def test_leaderboard_survives_drops(spark, work):
     # made-up writes: the leaders drop below all others, a few or many at a time
     src_dir = tempfile.mkdtemp(prefix="lb-src-")
