@@ -80,6 +80,39 @@ def test_near_duplicates_take_few_shuffles(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def joined_rows(found):
+    """Rows that the joins of a query's plan put out."""
+    found.collect()
+    plans, rows = [found._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            plans.append(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            plans.append(plan.plan())
+        elif name.endswith("Join"):
+            rows += plan.metrics().apply("numOutputRows").value()
+        children = plan.children()
+        plans += [children.apply(i) for i in range(children.size())]
+    return rows
+
+
+def test_long_texts_are_not_paired_once_per_common_shingle(spark):
+    # made-up copies with so many edits that hardly any two link, though they share hundreds of shingles
+    pick, original, rows = random.Random(2), prose(4, 2000).split(), []
+    for i in range(12):
+        rows.append((i, " ".join(w if pick.random() < 0.975 else str(pick.random()) for w in original)))
+    docs = frame(spark, rows)
+    regions = jaccard_join._signatures(docs, "doc_id", "text", 5, 80)
+    prefixes = jaccard_join._rare_prefixes(regions, regions.drop("id", "version", "region"))
+    unlinked = spark.createDataFrame([], "node bigint, component bigint")
+    pairs = jaccard_join._pairs_between_classes(jaccard_join._mixed_buckets(prefixes, unlinked), 80)
+    assert pairs.count() == 66
+    assert joined_rows(pairs) < 3 * 66
+    assert sorted(map(tuple, jaccard_join.near_duplicates(docs).collect())) == brute_classes(rows, 5, 80)
+
+
 def test_one_document_of_each_class_is_kept(spark):
     kept = jaccard_join.keep_one_per_class(frame(spark, ODD + [(6, "a  B c")]))
     assert kept.columns == ["doc_id", "text", "source", "score", "id"]
