@@ -195,6 +195,29 @@ def test_piece_ids_equal_the_library_and_decode_exactly():
         assert codec.decode(ids) == text or not text
 
 
+def test_short_words_take_few_steps():
+    codec = piece_codec.PieceCodec(piece_codec.read_pieces())
+    pick, steps = random.Random(5), []
+    known = codec._fits
+
+    def counted(before, piece):
+        steps.append(piece)
+        return known(before, piece)
+
+    codec._fits = counted
+    syllables = ["tion", "er", "the", "ing", "ou", "ß", "heit", "é", "\n", "世", "x", "."]
+    words = [piece_codec.SPACE + "".join(pick.choices(syllables, k=pick.randint(1, 6))) for _ in range(2000)]
+    plain = [codec.search(word) for word in words]
+    searched = len(steps)
+    codec.neighbours.clear()
+    assert [list(codec.search_word(word)) for word in words] == plain
+    assert len(steps) - searched < searched
+    codec.neighbours.clear()
+    steps.clear()
+    codec.encode("".join(words).replace(piece_codec.SPACE, " ")[1:])
+    assert len(steps) < searched
+
+
 def test_texts_are_encoded_and_decoded_in_one_step(spark, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], piece_codec.MODEL_FILE)
     pieces = piece_codec.read_pieces(path)
