@@ -312,6 +312,18 @@ def test_phrases_equal_a_direct_search():
         assert language_id.count_phrases(text, language_id.suffix_automaton(sample)) == phrases
 
 
+def test_texts_parsed_together_have_the_same_phrases(monkeypatch):
+    pick = random.Random(3)
+    samples = ["".join(pick.choices(letters, k=size)) for letters, size in (("abc", 400), ("bcdé世", 300), ("a", 1), ("xyz", 0))]
+    texts = ["".join(pick.choices("abcdé世?", k=pick.randint(0, 80))) for _ in range(300)]
+    starts = [language_id.suffix_automaton(sample) for sample in samples]
+    expected = [[language_id.count_phrases(text, start) for start in starts] for text in texts]
+    one_by_one, count = [], language_id.count_phrases
+    monkeypatch.setattr(language_id, "count_phrases", lambda text, start: one_by_one.append(text) or count(text, start))
+    assert language_id.PhraseCounter(samples).count(texts).tolist() == expected
+    assert len(one_by_one) == language_id.ALONE * len(samples)
+
+
 def test_samples_are_whole_texts_within_a_budget(spark):
     rows = [(i, prose(i, 30), "x") for i in range(50)] + [(99, prose(99, 900), "x"), (100, prose(100, 900), "long only")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
