Surrogates (op4_pii_surrogates): only texts with personal data are shuffled

Symptom: the query shuffled every text, although about one in ten holds anything to replace.
Evidence: on 0.10 GB it wrote 116 MB and read 115 MB of shuffle, 114 MB of it for the left join of all texts with the few surrogates that were drawn again.
Fix: texts with entities are set apart and stored once, and only they are joined; all others go straight from the scan to the result. Nothing is broadcast by hint, and results are the same for the same key.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1197 -> 919 s, shuffle 0.71 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 9480 -> 6193 s, shuffle 7.11 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 101 -> 59 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 606 -> 499 s, shuffle 0.22 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -178,13 +178,18 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
 
     Everything else stays as it is; ``count_col`` names a column to add with the
     number of replacements. The same ``key`` gives the same surrogates again,
-    unless one had to be drawn anew. Null and empty texts stay.
+    unless one had to be drawn anew. Null and empty texts stay. ``documents`` is
+    read twice and has to give the same rows both times.
     """
     text = F.col("row").getField(text_col)
-    rows = documents.select(F.struct("*").alias("row")).select(
+    rows = documents.select(F.struct("*").alias("row"))
+    has_entities = F.coalesce(text.rlike(ANY), F.lit(False))
+    # only texts with entities are stored and joined; all others pass through where they are read
+    rest = rows.where(~has_entities)
+    rows = checkpointed(rows.where(has_entities).select(
         "row", F.xxhash64(F.col("row").getField(id_col), text).alias("of"),
-        F.regexp_extract_all(text, F.lit(ANY), 0).alias("found"))
-    entities = checkpointed(rows.where(F.size("found") > 0).select("of", F.explode("found").alias("m"))
+        F.regexp_extract_all(text, F.lit(ANY), 0).alias("found")))
+    entities = checkpointed(rows.select("of", F.explode("found").alias("m"))
                             .select("of", F.explode(_mention(F.col("m"))["parts"]).alias("m"))
                             .select("of", "m.kind", "m.form").distinct())
     # only documents with an entity that was drawn again find an entry here
@@ -202,10 +207,12 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
         F.split(text, ANY, -1), F.transform(F.transform("found", _mention), lambda m: F.concat(
             m["lead"], F.array_join(F.transform(m["parts"], replaced), " "))),
         lambda part, surrogate: F.concat(part, F.coalesce(surrogate, F.lit("")))), "")
-    edited = F.when(F.size("found") > 0, new).otherwise(text)
-    count = F.when(F.size("found") > 0, F.size("found")).otherwise(0).cast("bigint")
-    return (rows.join(attempts, "of", "left").withColumn("row", F.col("row").withField(f"`{text_col}`", edited))
-            .select("row.*", *([count.alias(count_col)] if count_col else [])))
+    edited = rows.join(attempts, "of", "left").withColumn("row", F.col("row").withField(f"`{text_col}`", new))
+
+    def counted(df: DataFrame, count: Column) -> DataFrame:
+        return df.select("row.*", *([count.cast("bigint").alias(count_col)] if count_col else []))
+
+    return counted(edited, F.size("found")).union(counted(rest, F.lit(0)))
 
 
 def _redrawn(mentions: DataFrame, key: str) -> DataFrame:

@@ -420,6 +420,18 @@ def test_words_like_keys_stay(spark):
     assert surrogates.replace_personal_data(frame(spark, [(1, text)]), "key").first().text == text
 
 
+def test_only_texts_with_entities_are_joined(spark):
+    # invented addresses; a document can come twice and without an id
+    rows = [(1, "to a.b@mail.example.com"), (1, "to a.b@mail.example.com"), (None, "a.b@mail.example.com"), (1, "plain"), (None, None), (2, "")]
+    new = surrogates.replace_personal_data(frame(spark, rows), "key", count_col="n")
+    edited, rest = (new._jdf.queryExecution().optimizedPlan().children().apply(i).toString() for i in range(2))
+    assert "Join" in edited and "Join" not in rest
+    assert new.columns == [*frame(spark, []).columns, "n"]
+    address = new.where("doc_id is null and n = 1").first().text
+    assert sorted(((r.doc_id, r.text, r.n) for r in new.collect()), key=repr) == sorted(
+        [(i, text and text.replace("a.b@mail.example.com", address), int("@" in (text or ""))) for i, text in rows], key=repr)
+
+
 def test_shared_passages_with_edits_are_found(spark):
     passage = prose(9, 80).split()
     edited = [*passage[:40], "changed", *passage[41:]]
