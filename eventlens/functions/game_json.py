@@ -27,7 +27,7 @@ from eventlens.session import ship_by_value
 STRING_FIELDS = ["type", "player_id", "question_id", "timestamp"]
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 # Event time text: 'YYYY-MM-DDTHH:MM:SS' with an optional fraction of up to six digits, read as UTC.
-EVENT_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+EVENT_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 PAYLOAD_FIELDS = [*STRING_FIELDS, "correct", "response_time_ms", "score_delta"]
 # Strict JSON: the defaults also accept single quotes and NaN.
@@ -69,7 +69,11 @@ def json_fields(text: Column, names: list[str], sql_type: str = "variant") -> Co
 
 def distinct_top_level_keys(text: Column) -> Column:
     """True when no key repeats at the top level of a JSON object text."""
-    keys = F.json_object_keys(text)
+    return all_distinct(F.json_object_keys(text))
+
+
+def all_distinct(keys: Column) -> Column:
+    """True when no key repeats in a list of keys; false for a null list."""
     return F.coalesce(F.size(F.array_distinct(keys)) == F.size(keys), F.lit(False))
 
 
@@ -80,24 +84,24 @@ def is_object_text(text: Column) -> Column:
 
 def parse_event_time(text: Column) -> Column:
     """Instant of a zone-less ISO text read as UTC, or null if it does not fit."""
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"))
-    return F.when(text.rlike(EVENT_TIME_TEXT), parsed)
+    return F.when(text.rlike(EVENT_TIME_TEXT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
-def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add typed event columns, ``valid`` and ``error`` to each raw record.
+def decode_events(raw: DataFrame, value_col: str = "value", columns: list[str] = DECODED_COLUMNS) -> DataFrame:
+    """Add typed event columns, ``valid`` and ``error`` to each raw record, or only some of these ``columns``.
 
     Invalid records keep null in every field column and a reason in ``error``;
     valid records have a null ``error`` and ``score_delta`` 0 when absent.
 
-    The text is parsed once per record. The decoded fields come out of a
-    one-row generator, which keeps later filters on ``valid`` above it: pushed
-    below, such a filter would repeat the parse for every field it checks.
+    The fields are parsed once per record. They come out of a one-row generator,
+    which keeps later filters on ``valid`` above it: pushed below, such a filter
+    would repeat the parse for every field it checks.
 
     Only a key repeated at the top level makes a record invalid; repeats inside
     the values of extra keys do not.
     """
-    parsed = raw.withColumn("_payload", json_fields(F.col(value_col), PAYLOAD_FIELDS))
+    text = F.col(value_col)
+    parsed = raw.withColumns({"_payload": json_fields(text, PAYLOAD_FIELDS), "_keys": F.json_object_keys(text)})
 
     def int_ok(name: str, null_ok: bool) -> Column:
         present = _field(name).isNotNull()
@@ -107,10 +111,12 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
     def typed_ok(name: str, kind: str) -> Column:
         return _field(name).isNull() | _kind(name).isin("VOID", kind)
 
-    error = F.when(F.col(value_col).isNull(), F.lit("null payload")) \
-        .when(~single_json_value(F.col(value_col)), F.lit("not one JSON value")) \
-        .when(~is_object_text(F.col(value_col)), F.lit("not a JSON object")) \
-        .when(~distinct_top_level_keys(F.col(value_col)), F.lit("repeated top-level key")) \
+    # nothing can follow an object whose only closing brace ends the text, so most texts need no other test
+    plain_object = text.startswith("{") & (F.instr(text, "}") == F.length(text)) & F.col("_keys").isNotNull()
+    error = F.when(text.isNull(), F.lit("null payload")) \
+        .when(~(plain_object | single_json_value(text)), F.lit("not one JSON value")) \
+        .when(~is_object_text(text), F.lit("not a JSON object")) \
+        .when(~all_distinct(F.col("_keys")), F.lit("repeated top-level key")) \
         .when(F.col("_payload._broken").isNotNull(), F.lit("not JSON")) \
         .when(~int_ok("score_delta", null_ok=False), F.lit("score_delta is not an integer"))
     for name in STRING_FIELDS:
@@ -123,19 +129,19 @@ def decode_events(raw: DataFrame, value_col: str = "value") -> DataFrame:
     def get(name: str, sql_type: str) -> Column:
         return F.when(ok, F.expr(f"variant_get(_payload.{name}, '$', '{sql_type}')"))
 
-    fields = F.struct(
-        ok.alias("valid"),
-        get("type", "string").alias("type"),
-        get("player_id", "string").alias("player_id"),
-        get("question_id", "string").alias("question_id"),
-        get("correct", "boolean").alias("correct"),
-        get("response_time_ms", "bigint").alias("response_time_ms"),
-        F.when(ok, F.coalesce(F.expr("variant_get(_payload.score_delta, '$', 'bigint')"),
-                              F.lit(0).cast("bigint"))).alias("score_delta"),
-        F.when(ok, parse_event_time(F.expr("variant_get(_payload.timestamp, '$', 'string')"))).alias("event_time"),
-        F.col("_error").alias("error"),
-    )
-    return checked.select(*raw.columns, F.inline(F.array(fields)))
+    fields = {
+        "valid": ok,
+        "type": get("type", "string"),
+        "player_id": get("player_id", "string"),
+        "question_id": get("question_id", "string"),
+        "correct": get("correct", "boolean"),
+        "response_time_ms": get("response_time_ms", "bigint"),
+        "score_delta": F.when(ok, F.coalesce(F.expr("variant_get(_payload.score_delta, '$', 'bigint')"),
+                                             F.lit(0).cast("bigint"))),
+        "event_time": F.when(ok, parse_event_time(F.expr("variant_get(_payload.timestamp, '$', 'string')"))),
+        "error": F.col("_error"),
+    }
+    return checked.select(*raw.columns, F.inline(F.array(F.struct(*(fields[c].alias(c) for c in columns)))))
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:

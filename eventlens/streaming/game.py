@@ -92,7 +92,8 @@ def feed_stream(messages: DataFrame, path: str, checkpoint: str, **trigger):
 
 def hourly_counts_stream(messages: DataFrame, table: str, checkpoint: str, **trigger):
     """Additive hourly measures, upserted for the windows each batch changes."""
-    ev = decode_events(messages).where(F.col("valid") & F.col("event_time").isNotNull())
+    needed = ["valid", "type", "correct", "score_delta", "event_time"]
+    ev = decode_events(messages, columns=needed).where(F.col("valid") & F.col("event_time").isNotNull())
     counts = ev.groupBy(F.window("event_time", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("type") == "answer").cast("bigint").alias("answers"),
@@ -109,8 +110,8 @@ def hourly_players_stream(messages: DataFrame, table: str, checkpoint: str, **tr
     A streaming distinct count is kept exact by deduplicating (hour, player)
     in state and adding each batch's first sightings to the hour's count.
     """
-    ev = decode_events(messages).where(F.col("valid") & F.col("event_time").isNotNull()
-                                       & F.col("player_id").isNotNull())
+    ev = decode_events(messages, columns=["valid", "player_id", "event_time"]).where(
+        F.col("valid") & F.col("event_time").isNotNull() & F.col("player_id").isNotNull())
     firsts = ev.select(F.window("event_time", "1 hour").start.alias("window_start"), "player_id") \
         .dropDuplicates(["window_start", "player_id"])
     writer = firsts.writeStream.outputMode("append").foreachBatch(

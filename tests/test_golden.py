@@ -157,6 +157,24 @@ PAYLOADS = [
 ]
 
 
+def test_decode_gives_only_the_columns_asked_for(spark):
+    # invented payloads: braces inside and after the object, and event times that do not exist
+    stamped = '{"timestamp": "%s"}'
+    payloads = {
+        '{"player_id": "a"}': (None, None), '{"player_id": "}"}': (None, None), ' {"x": {"y": []}} ': (None, None), "{}": (None, None),
+        '{"x": 1}}': ("not one JSON value", None), '{"x": 1},{"y": 2}': ("not one JSON value", None), '{"x": 1},{"y": 2}]': ("not one JSON value", None),
+        '{"x": }': ("not one JSON value", None), "{": ("not one JSON value", None), "": ("not one JSON value", None), '["}"]': ("not a JSON object", None),
+        '{"x": 1, "x": 2}': ("repeated top-level key", None), None: ("null payload", None),
+        stamped % "2024-02-29T23:59:59.5": (None, 1709251199500000), stamped % "2023-02-29T00:00:00": (None, None),
+        stamped % "2024-01-01T24:00:00": (None, None), stamped % "0000-01-01T00:00:00": (None, -62167219200000000), stamped % "2024-01-01T00:00:00\\n": (None, None),
+        stamped % "2024-01-01 00:00:00": (None, None), stamped % "2024-01-01T00:00:00.1234567": (None, None),
+    }
+    found = decode_events(spark.createDataFrame([(p,) for p in payloads], "value string"), columns=["error", "event_time"])
+    assert found.columns == ["value", "error", "event_time"]
+    got = {r["value"]: (r["error"], r["at"]) for r in found.select("value", "error", F.unix_micros("event_time").alias("at")).collect()}
+    assert got == payloads
+
+
 def test_decode_flags_bad_payloads(spark):
     # a key repeated inside a nested value is allowed; only top-level repeats are invalid
     cases = PAYLOADS + [('  {"score_delta":5}  ', True), ('{"player_id":"p","extra":{"k":1,"k":2}}', True),
