Nearest neighbours (op10_nearest_neighbours): vectors are hashed only as far as needed

Symptom: the query spent most of its CPU time in Python, on searching the shards.
Evidence: in one shard of 12,800 vectors and 2,565 queries, 3.3 of 8.9 CPU seconds went into writing strings of six symbols in 64 trees for the rows alone, though nearly all queries use only the first symbol. The rest was mostly multiplying and sorting all rows that a query met.
Fix: strings grow by one symbol at a time, only for queries that still meet enough rows and for the rows they share a prefix with. Rows are first scored by a matrix product; only those that can be among the nearest within rounding are scored row by row and sorted. Candidates, scores and ties are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 247 -> 224 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 6816 -> 3146 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 447 -> 215 s, peak JVM execution memory of a task 275 -> 275 MB; with hot keys, at 0.6 GB of input CPU 234 -> 181 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -3,9 +3,9 @@
 Every tree rotates the vectors at random and writes down, symbol by symbol, the
 axis that a rotated vector is closest to. Vectors that start with the same
 symbols lie in similar directions. The rows are dealt to shards; each shard holds
-one sorted array of strings per tree. A query descends to its longest common
-prefixes and then ascends in all trees at once, one symbol at a time, until it
-has met enough rows. These are compared exactly.
+one sorted array of strings per tree. A query descends in all trees at once, one
+symbol at a time, as long as enough rows share its prefixes. These are compared
+exactly. Strings are only written as far as some query descends.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from eventlens.session import checkpointed, ship_by_value
 
 TREES = 64
 SYMBOLS = 6               # length of the strings; a symbol takes up to ten bits
-CANDIDATES = 0.25         # share of a shard, counted once per tree, at which the ascent stops
+CANDIDATES = 0.25         # share of a shard, counted once per tree, below which the descent stops
 LEAST_CANDIDATES = 2_048  # the same in rows, for small shards
 SHARD_ROWS = 16_384
 QUERY_BLOCK = 50_000
@@ -32,18 +32,18 @@ def _usable(vector: Column) -> Column:
         vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
 
 
-def _strings(unit: np.ndarray, trees: int, seed: int) -> Iterator[np.ndarray]:
-    """Per tree, the hash strings of unit vectors as integers, first symbol in the highest bits."""
-    rng, size = np.random.default_rng(seed), unit.shape[1]
-    bits = int(2 * size - 1).bit_length()
+def _rotations(size: int, trees: int, symbols: int, at: int, seed: int) -> Iterator[np.ndarray]:
+    """Per tree, the random rotation that gives the symbol at one place of its strings."""
+    rng = np.random.default_rng(seed)
     for _ in range(trees):
-        strings = np.zeros(len(unit), np.uint64)
-        for _ in range(min(SYMBOLS, 63 // bits)):
-            turned = unit @ np.linalg.qr(rng.standard_normal((size, size)))[0]
-            axis = np.abs(turned).argmax(axis=1)
-            symbol = 2 * axis + (turned[np.arange(len(unit)), axis] < 0)
-            strings = strings << np.uint64(bits) | symbol.astype(np.uint64)
-        yield strings
+        yield np.linalg.qr([rng.standard_normal((size, size)) for _ in range(symbols)][at])[0]
+
+
+def _symbols(unit: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    """The axis that each rotated unit vector is closest to; both directions of an axis count."""
+    turned = unit @ rotation
+    axis = np.abs(turned).argmax(axis=1)
+    return (2 * axis + (turned[np.arange(len(unit)), axis] < 0)).astype(np.uint64)
 
 
 def _raised(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -59,32 +59,46 @@ def search_shard(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queri
     size = rows.shape[1]
     bits = int(2 * size + 1).bit_length()
     depth = min(SYMBOLS, 63 // bits)
-    asked = np.hstack([queries / np.linalg.norm(queries, axis=1)[:, None], np.zeros((len(queries), 1))])
-    orders, starts, stops = [], [], []
-    for own, wanted in zip(_strings(_raised(rows, longest), trees, seed), _strings(asked, trees, seed),
-                           strict=True):
-        order = own.argsort(kind="stable")
-        own = own[order]
-        # where the rows begin and end that share the first ``depth``, ..., 1, 0 symbols
-        cuts = [np.uint64(bits * level) for level in range(depth + 1)]
-        orders.append(order)
-        starts.append([np.searchsorted(own, wanted >> cut << cut, "left") for cut in cuts])
-        stops.append([np.searchsorted(own, (wanted >> cut) + np.uint64(1) << cut, "left") for cut in cuts])
-    starts, stops = np.array(starts), np.array(stops)  # (trees, levels, queries)
-    enough = (stops - starts).sum(axis=0) >= max(share * len(rows), LEAST_CANDIDATES, 4 * k)
-    enough[-1] = True
-    levels = enough.argmax(axis=0)
-    for q, level in enumerate(levels):
-        if level == depth:
-            met = np.arange(len(rows))
-        else:
-            seen = np.zeros(len(rows), bool)
-            for order, start, stop in zip(orders, starts[:, level, q], stops[:, level, q], strict=True):
+    norms = np.linalg.norm(queries, axis=1)
+    unit, asked = _raised(rows, longest), np.hstack([queries / norms[:, None], np.zeros((len(queries), 1))])
+    # per tree the strings in order; per length and tree the rows in that order
+    own = [np.zeros(len(rows), np.uint64)] * trees
+    orders = [[np.arange(len(rows))] * trees]
+    wanted = np.zeros((trees, len(queries)), np.uint64)
+    # the length of each query's prefix, and where the rows that share it begin and end
+    starts, stops = np.zeros(wanted.shape, np.int64), np.full(wanted.shape, len(rows))
+    lengths, active = np.zeros(len(queries), np.int64), np.arange(len(queries))
+    for at in range(depth):
+        orders.append([])
+        first, last = np.empty((2, trees, len(active)), np.int64)
+        for tree, rotation in enumerate(_rotations(size + 1, trees, depth, at, seed)):
+            # only rows that share all symbols so far can share one more
+            near = np.isin(own[tree], wanted[tree, active])
+            order = orders[at][tree][near]
+            strings = own[tree][near] << np.uint64(bits) | _symbols(unit[order], rotation)
+            asked_for = wanted[tree, active] << np.uint64(bits) | _symbols(asked[active], rotation)
+            by_string = strings.argsort(kind="stable")
+            own[tree], wanted[tree, active] = strings[by_string], asked_for
+            orders[-1].append(order[by_string])
+            first[tree], last[tree] = (np.searchsorted(own[tree], asked_for, side) for side in ("left", "right"))
+        enough = (last - first).sum(axis=0) >= max(share * len(rows), LEAST_CANDIDATES, 4 * k)
+        active = active[enough]
+        if not len(active):
+            break
+        starts[:, active], stops[:, active], lengths[active] = first[:, enough], last[:, enough], at + 1
+    # more than two ways to add up an inner product can differ by
+    slack = 4 * size * np.finfo(float).eps * longest * norms + np.finfo(float).tiny
+    for q, query in enumerate(queries):
+        seen = np.full(len(rows), lengths[q] == 0)
+        if lengths[q]:
+            for order, start, stop in zip(orders[lengths[q]], starts[:, q], stops[:, q], strict=True):
                 seen[order[start:stop]] = True
-            met = seen.nonzero()[0]
-        met = met[ids[met] != query_ids[q]]
+        met = (seen & (ids != query_ids[q])).nonzero()[0]
+        if len(met) > k:
+            rough = rows[met] @ query
+            met = met[~(rough < np.partition(rough, -k)[-k] - slack[q])]
         # row by row, so that equal vectors get equal scores
-        scores = (rows[met] * queries[q]).sum(axis=1)
+        scores = (rows[met] * query).sum(axis=1)
         best = np.lexsort((ids[met], -scores))[:k]
         yield int(query_ids[q]), ids[met][best], scores[best]
 
@@ -116,10 +130,11 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, id_col:
     def search(own: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         if own.empty or wanted.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        results = [pd.DataFrame({"query_id": q, "vec_id": ids, "score": scores}) for q, ids, scores in search_shard(
+        asked_by, ids, scores = zip(*search_shard(
             own["id"].to_numpy(), np.stack(own["vector"]), wanted["id"].to_numpy(), np.stack(wanted["vector"]),
-            k, longest, trees, share)]
-        return pd.concat(results)
+            k, longest, trees, share), strict=True)
+        return pd.DataFrame({"query_id": np.repeat(asked_by, [len(x) for x in ids]), "vec_id": np.concatenate(ids),
+                             "score": np.concatenate(scores)})
 
     # every block of queries meets every shard once
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

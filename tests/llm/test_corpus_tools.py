@@ -299,6 +299,36 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert len(found) == 150 and hits >= 0.9 * 150
 
 
+def neighbours_by_whole_strings(ids, rows, query_ids, queries, k, longest, trees, share, seed=7):
+    """What the forest leads to, from strings of full length for all vectors."""
+    size = rows.shape[1] + 1
+    spots = nearest._raised(rows, longest), np.hstack([queries / np.linalg.norm(queries, axis=1)[:, None], np.zeros((len(queries), 1))])
+    own, asked = (np.array([[nearest._symbols(x, r) for r in nearest._rotations(size, trees, nearest.SYMBOLS, at, seed)]
+                            for at in range(nearest.SYMBOLS)]) for x in spots)
+    for q, query in enumerate(queries):
+        shared = np.logical_and.accumulate(own == asked[:, :, q, None])
+        least = max(share * len(rows), nearest.LEAST_CANDIDATES, 4 * k)
+        seen = next((s.any(axis=0) for s in shared[::-1] if s.sum() >= least), np.full(len(rows), True))
+        met = (seen & (ids != query_ids[q])).nonzero()[0]
+        scores = (rows[met] * query).sum(axis=1)
+        best = np.lexsort((ids[met], -scores))[:k]
+        yield int(query_ids[q]), ids[met][best].tolist(), scores[best].tolist()
+
+
+def test_strings_are_written_only_as_far_as_queries_descend(monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = rng.standard_normal((3000, 8))
+    rows[:200] = rows[0] + rng.standard_normal((200, 8)) / 50  # one dense group
+    rows[200:230] = rows[200]                                  # equal vectors
+    ids, asked = rng.permutation(3000), np.arange(0, 3000, 40)
+    args = ids, rows, ids[asked], rows[asked], 5, np.linalg.norm(rows, axis=1).max(), 16, 0.1
+    monkeypatch.setattr(nearest, "LEAST_CANDIDATES", 100)
+    expected, written, symbols = list(neighbours_by_whole_strings(*args)), [], nearest._symbols
+    monkeypatch.setattr(nearest, "_symbols", lambda unit, rotation: written.append(len(unit)) or symbols(unit, rotation))
+    assert [(q, i.tolist(), s.tolist()) for q, i, s in nearest.search_shard(*args)] == expected
+    assert 16 * 3075 < sum(written) < 3 * 16 * 3075
+
+
 def test_phrases_equal_a_direct_search():
     pick = random.Random(2)
     for _ in range(500):
