Surrogates (op4_pii_surrogates): passwords in addresses are looked for after a colon only

Symptom: nearly all CPU time of the query went into one search pattern.
Evidence: of the eleven kinds of entity, passwords in addresses took the longest by far: 3.4 of 7.4 seconds on 12,000 texts, because up to 64 characters before every word were looked at.
Fix: the pattern tests the one character before the password first, which has to be a colon anyway. It matches the same places, and results are the same for the same key.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1197 -> 919 s, shuffle 0.71 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 9480 -> 6193 s, shuffle 7.11 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 101 -> 59 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 606 -> 499 s, shuffle 0.22 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -43,8 +43,8 @@ TITLE_LEAD = {gender: r"(?:" + "|".join(titles) + r")\.?\s" for gender, titles i
 
 # one alternative per kind; the first that matches at a place wins
 PATTERNS = {
-    # in an address such as https://user:password@host
-    "address password": r"(?<=://[^\s/:@]{1,64}:)[^\s/@]+(?=@)",
+    # in an address such as https://user:password@host; most places fail at the colon, before the long look back
+    "address password": r"(?<=:)(?<=://[^\s/:@]{1,64}:)[^\s/@]+(?=@)",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     # passwords can be short, and in quotes hold blanks

@@ -426,6 +426,13 @@ def test_account_numbers_and_passwords_in_addresses_are_replaced(spark):
     assert found and found[1] != "89 3704 0044 0532 0130 00" and found[2] != "hunter2x"
 
 
+def test_passwords_in_addresses_are_found_after_a_user_of_any_usual_length(spark):
+    # invented logins; the last three are none
+    texts = ["s3://a:pw@h", f"x://{'u' * 64}:pw@h", "ftp://é.b:1-2@h", f"x://{'u' * 65}:pw@h", "x:pw@h", "x://:pw@h"]
+    found = frame(spark, list(enumerate(texts))).select(F.regexp_extract_all("text", F.lit(surrogates.ANY), 0).alias("found"))
+    assert [r.found for r in found.collect()] == [["pw"], ["pw"], ["1-2"], [], [], []]
+
+
 def test_secrets_of_symbols_get_surrogates_too(spark):
     # invented secrets; one is masked already
     rows = [(1, "password=**********"), (2, "token: --a--------"), (3, "password=**********")]
